@@ -21,9 +21,27 @@ def ntz_literal(value: str | datetime) -> Column:
     return F.lit(parse_instant(value).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+_EPOCH = datetime(1970, 1, 1)
+
+
 def utc_literal(value: str | datetime) -> Column:
-    """A TIMESTAMP literal for an instant given as UTC wall time."""
-    return F.to_utc_timestamp(ntz_literal(value).cast("timestamp"), "UTC")
+    """A TIMESTAMP literal for an instant given as UTC wall time (session zone ignored)."""
+    delta = parse_instant(value) - _EPOCH
+    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))
+
+
+def utc_wall(col: str | Column) -> Column:
+    """UTC wall time (TIMESTAMP_NTZ) of an instant, whatever the session time zone."""
+    column = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("MICROSECOND", F.unix_micros(column), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def instant_of_utc_wall(col: str | Column) -> Column:
+    """The instant (TIMESTAMP) whose UTC wall time is the given TIMESTAMP_NTZ."""
+    column = F.col(col) if isinstance(col, str) else col
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, column))
 
 
 def midnight_days_before(as_of: str | datetime, days: int) -> datetime:

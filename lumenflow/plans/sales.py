@@ -80,5 +80,5 @@ def sales_analytics(
         record = run_record(spark, run_id, as_of, records)
     except Exception as exc:  # a failed run is reported in the run log
         record = run_record(spark, run_id, as_of, None, f"{type(exc).__name__}: {exc}")
-    append_run_log(record, f"{out}/analytics/etl_run_log")
+    append_run_log(record, f"{out}/ops/etl_run_log")
     return record

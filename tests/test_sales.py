@@ -43,7 +43,7 @@ def test_sales_job_writes_four_equal_summaries(spark, sf001, scratch):
     assert spark_rows(written) == spark_rows(sales.sales_by_category(spark, sf001))
     # a rerun replaces the tables and appends a second run record
     sales.sales_analytics(spark, sf001, out_root=out)
-    assert spark.read.parquet(f"{out}/analytics/etl_run_log").count() == 2
+    assert spark.read.parquet(f"{out}/ops/etl_run_log").count() == 2
 
 
 def test_sales_by_date_groups_hours_of_one_day(spark):
