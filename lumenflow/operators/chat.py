@@ -115,7 +115,11 @@ def message_receipts(messages: DataFrame, accounts: DataFrame, receipts: DataFra
     """Per message: readers (user id, username, read time) by read time then id; [] if none."""
     named = receipts.join(
         accounts.select(F.col("id").alias("user_id"), "username"), "user_id", "left"
-    ).select("message_id", F.struct("read_at", "user_id", "username").alias("r"))
+    ).select(
+        "message_id",
+        # NULL read times sort last, as in SQL's default ascending order
+        F.struct(F.col("read_at").isNull().alias("_late"), "read_at", "user_id", "username").alias("r"),
+    )
     grouped = named.groupBy("message_id").agg(F.sort_array(F.collect_list("r")).alias("rs"))
     read_by = F.transform("rs", lambda r: F.struct(r["user_id"].alias("user_id"), r["username"].alias("username"),
                                                    r["read_at"].alias("read_at")))
