@@ -109,11 +109,21 @@ def event_type_counters(valid: DataFrame, at: str, ttl_hours: int = 24) -> DataF
     """
     at_ts = utc_literal(at)
     events = valid.where(F.col("timestamp").isNotNull() & (F.col("timestamp") <= at_ts))
-    buckets = _minute_buckets(events, ["event_type"])
+    return counters_from_buckets(_minute_buckets(events, ["event_type"]), at, ttl_hours)
+
+
+def counters_from_buckets(buckets: DataFrame, at: str | None = None, ttl_hours: int = 24) -> DataFrame:
+    """Event-type counters from per-(type, minute) first/last/count buckets.
+
+    Gaps longer than a minute only fall between buckets, so restarts are
+    found on this small table. Without ``at`` the counters are evaluated at
+    the latest event time.
+    """
+    at_ts = utc_literal(at) if at is not None else buckets.agg(F.max("last_time")).scalar()
     by_time = Window.partitionBy("event_type").orderBy("bucket")
-    gap = F.col("first_time") - F.lag("last_time").over(by_time)
+    previous = F.lag("last_time").over(by_time)
     ttl = F.expr(f"INTERVAL {int(ttl_hours)} HOURS")
-    marked = buckets.withColumn("restart", F.lag("last_time").over(by_time).isNull() | (gap > ttl))
+    marked = buckets.withColumn("restart", previous.isNull() | ((F.col("first_time") - previous) > ttl))
     last_restart = F.max(F.when(F.col("restart"), F.col("bucket"))).over(Window.partitionBy("event_type"))
     tail = marked.withColumn("since", last_restart).where(F.col("bucket") >= F.col("since"))
     counters = tail.groupBy("event_type").agg(

@@ -79,3 +79,33 @@ def popular_products(spark: SparkSession, root: str) -> DataFrame:
 def forwarded_events(spark: SparkSession, root: str) -> DataFrame:
     """Outbound JSON messages for every valid event (one batch, id 0)."""
     return ops.forwarded_events(_valid(spark, root))
+
+
+def _stream_dirs(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Output and checkpoint folders of the activity job for one input folder."""
+    from lumenflow.session import state_root, warehouse_root
+
+    tag = "".join(ch if ch.isalnum() else "_" for ch in root.rstrip("/"))[-80:]
+    return (f"{warehouse_root(spark)}/lumenflow/activity/{tag}", f"{state_root(spark)}/activity/{tag}")
+
+
+def activity_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole activity stream job until it has caught up; returns the raw events table.
+
+    Rerunning resumes from the checkpoints: already committed messages are
+    neither lost nor written twice.
+    """
+    from lumenflow.sources.tables import table_path
+    from lumenflow.streaming.activity import run_until_caught_up, start_activity_stream
+
+    out, ckpt = _stream_dirs(spark, root)
+    run_until_caught_up(start_activity_stream(spark, table_path(root, "activity_messages"), out, ckpt))
+    return spark.read.parquet(f"{out}/events/user_activity_events")
+
+
+def micro_batch_fan_out(spark: SparkSession, root: str) -> DataFrame:
+    """Run the activity job and return the per-batch log of the fan-out sinks
+    (batch id, sink, events handed over)."""
+    out, _ = _stream_dirs(spark, root)
+    activity_stream(spark, root)
+    return spark.read.parquet(f"{out}/live/_batches")
