@@ -127,3 +127,9 @@ def cascade_delete(spark: SparkSession, root: str, account_id: int = 1) -> DataF
         _t(spark, root, "chat_messages"), _receipts(spark, root), account_id,
     )
     return tables["chats"].select(F.col("id").alias("chat_id"), "group_admin_id", "last_message_id")
+
+
+def patch_profiles(spark: SparkSession, root: str) -> DataFrame:
+    from lumenflow.operators.profiles import patch_profiles as patch
+
+    return patch(_t(spark, root, "chat_requests"), _t(spark, root, "chat_accounts"))
