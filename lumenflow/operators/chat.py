@@ -324,3 +324,28 @@ def authorize_admins(requests: DataFrame, chats: DataFrame) -> DataFrame:
     joined = asks.join(admins, "chat_id", "left")
     accepted = F.coalesce(F.col("actor_id") == F.col("group_admin_id"), F.lit(False))
     return joined.select("seq", "kind", "chat_id", "actor_id", accepted.alias("accepted"), "payload", "received_at")
+
+
+def resolve_sessions(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Map each request's session cookie to a user, or give the reason it fails.
+
+    ``sessions`` has ``sid, sess`` (JSON with ``userId`` and ``username``) and
+    ``expire``. Reasons: ``missing_session`` (no cookie), ``unknown_session``
+    (no such session) and ``no_user`` (a session without a user). ``expire``
+    is returned for callers that filter on it.
+    """
+    s = sessions.select(
+        "sid", "expire", F.from_json("sess", "userId bigint, username string").alias("_s"), F.lit(True).alias("_known")
+    )
+    joined = requests.select("seq", "sid", "kind").join(s, "sid", "left")
+    reason = (
+        F.when(F.col("sid").isNull(), "missing_session")
+        .when(F.col("_known").isNull(), "unknown_session")
+        .when(F.col("_s.userId").isNull(), "no_user")
+    )
+    return joined.select(
+        "seq", "sid", "kind",
+        F.when(reason.isNull(), F.col("_s.userId")).alias("user_id"),
+        F.when(reason.isNull(), F.col("_s.username")).alias("username"),
+        "expire", reason.alias("reason"),
+    )

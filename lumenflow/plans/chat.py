@@ -133,3 +133,31 @@ def patch_profiles(spark: SparkSession, root: str) -> DataFrame:
     from lumenflow.operators.profiles import patch_profiles as patch
 
     return patch(_t(spark, root, "chat_requests"), _t(spark, root, "chat_accounts"))
+
+
+def chat_state_replay(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Apply the whole request log and publish the new chat tables.
+
+    Tables are written into a snapshot folder named after the last applied
+    ``seq``; the returned inventory (table, rows) is read back from the
+    written files, after every table has been written.
+    """
+    from lumenflow.operators.chat_replay import replay_requests
+    from lumenflow.session import warehouse_root
+
+    requests = _t(spark, root, "chat_requests")
+    tables = replay_requests(
+        _t(spark, root, "chat_accounts"), _t(spark, root, "chats"), _t(spark, root, "chat_members"),
+        _t(spark, root, "chat_messages"), requests,
+    )
+    last_seq = requests.agg(F.max("seq")).first()[0]
+    tag = "".join(ch if ch.isalnum() else "_" for ch in root.rstrip("/"))[-60:]
+    out = f"{(out_root or warehouse_root(spark) + '/lumenflow').rstrip('/')}/chat/{tag}/upto_seq={last_seq}"
+    inventory = None
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    for name in tables:
+        counted = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows")
+        inventory = counted if inventory is None else inventory.unionByName(counted)
+    return inventory
