@@ -67,3 +67,60 @@ def product_dim_upsert(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -
     """The product dimension after upserting the run's product extract (keeps created_at)."""
     products = read_table(spark, root, "products")
     return merge_upsert(products, staged_products(products, as_of), "product_id", preserve=["created_at"])
+
+
+def create_warehouse(spark: SparkSession, location: str, prefix: str = "lf") -> dict[str, str]:
+    """Create the schemas, tables and views if absent; returns schema name by role."""
+    from lumenflow.plans.warehouse_ddl import CUSTOMER_360_VIEW, SALES_TREND_VIEW, TABLES
+
+    names = {role: f"{prefix}_{role}" for role in TABLES}
+    for role, tables in TABLES.items():
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {names[role]} LOCATION '{location.rstrip('/')}/{names[role]}'")
+        for table, columns in tables.items():
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {names[role]}.{table} ({columns}) USING parquet")
+    w = names["warehouse"]
+    spark.sql(f"CREATE OR REPLACE VIEW {names['analytics']}.customer_360 AS {CUSTOMER_360_VIEW.format(w=w)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {names['analytics']}.sales_trend AS {SALES_TREND_VIEW.format(w=w)}")
+    return names
+
+
+def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, location: str | None = None) -> DataFrame:
+    """Create the warehouse, load it from the input tables, and list what exists.
+
+    Staging takes the raw sales and product extracts (stamped), the warehouse
+    takes the customer and product dimensions, the calendar and the fact, and
+    the chat schema takes the chat tables. Returns one row per table or view
+    with its schema, kind and row count.
+    """
+    from lumenflow.session import warehouse_root
+
+    names = create_warehouse(spark, location or warehouse_root(spark) + "/lumenflow_sql")
+    run_id = make_execution_id("warehouse", as_of)
+
+    def load(role: str, table: str, df: DataFrame) -> None:
+        target = f"{names[role]}.{table}"
+        df.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
+
+    def t(name: str) -> DataFrame:
+        return read_table(spark, root, name)
+
+    load("staging", "sales_transactions", stamp_run(t("sales_transactions"), run_id, as_of))
+    load("staging", "sales_transaction_items", stamp_run(t("transaction_items"), run_id, as_of))
+    load("staging", "products", t("products"))
+    load("warehouse", "dim_customer", t("customer_dim"))
+    load("warehouse", "dim_product", t("products"))
+    load("warehouse", "dim_date", date_dimension(spark))
+    load("warehouse", "fact_sales", sales_fact(spark, root, as_of))
+    load("chat", "users", t("chat_accounts"))
+    load("chat", "chats", t("chats"))
+    load("chat", "chat_users", t("chat_members"))
+    load("chat", "messages", t("chat_messages"))
+    inventory = None
+    for role, schema in names.items():
+        for row in spark.sql(f"SHOW TABLES IN {schema}").collect():
+            counted = spark.table(f"{schema}.{row['tableName']}").agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(schema).alias("schema_name"), F.lit(row["tableName"]).alias("table_name"),
+                F.lit("view" if row["tableName"] in ("customer_360", "sales_trend") else "table").alias("kind"),
+                "rows")
+            inventory = counted if inventory is None else inventory.unionByName(counted)
+    return inventory
