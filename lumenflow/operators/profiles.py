@@ -5,9 +5,8 @@ accepted, each field is simply its last non-NULL value among an account's
 accepted requests. Only requests that set an email can be rejected (when
 another account holds that email at that moment), and holding depends on
 earlier decisions, so email requests are decided in rounds: a request is
-ready when it is the lowest undecided one of its actor and of its target
-email, and no account that may hold that email still has an earlier
-undecided request. The lowest undecided request is always ready, so every
+ready when it is the lowest undecided claim on its target email and no
+account that may hold that email still has an earlier undecided request. The lowest undecided request is always ready, so every
 round makes progress; in practice one or two rounds settle everything.
 """
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenflow.operators.chat import requests_of
-from lumenflow.session import ensure_checkpoint_dir
+from lumenflow.session import cut_lineage, ensure_checkpoint_dir
 
 FIELDS = {
     "firstName": "first_name",
@@ -49,12 +48,25 @@ def _email_at(history: DataFrame, originals: DataFrame, probes: DataFrame, who:
 
 
 def decide_email_requests(email_requests: DataFrame, accounts: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``seq, accepted`` for every request that sets an email."""
+    """``seq, accepted`` for every request that sets an email.
+
+    A request is rejected when another account holds its email at that
+    moment. While an email has at most one holder (true for every email held
+    by one account at the start, since later claims on a held email are
+    rejected), an actor's own earlier requests cannot change that answer, so
+    such a request only waits for earlier claims on the same email and for
+    earlier requests of accounts that may hold it. Only emails shared by
+    several accounts at the start also wait for the actor's own history,
+    because there "it is already my email" decides.
+    """
     spark = email_requests.sparkSession
     ensure_checkpoint_dir(spark)
     originals = accounts.select("id", F.col("email").alias("orig"))
+    shared = originals.groupBy(F.col("orig").alias("target")).agg(F.count(F.lit(1)).alias("_holders")).where(
+        F.col("_holders") > 1).select("target", F.lit(True).alias("_shared"))
     holders0 = originals.select(F.col("orig").alias("target"), F.col("id").alias("holder"))
-    undecided = email_requests.select("seq", "actor_id", "target").checkpoint()
+    undecided = cut_lineage(email_requests.select("seq", "actor_id", "target").join(shared, "target", "left")
+                            .withColumn("_shared", F.coalesce("_shared", F.lit(False))))
     decided = spark.createDataFrame([], "seq bigint, actor_id bigint, target string, accepted boolean")
     for _ in range(max_rounds):
         if undecided.isEmpty():
@@ -62,24 +74,27 @@ def decide_email_requests(email_requests: DataFrame, accounts: DataFrame, max_ro
         by_actor = undecided.groupBy("actor_id").agg(F.min("seq").alias("_a"))
         by_target = undecided.groupBy("target").agg(F.min("seq").alias("_e"))
         cand = (undecided.join(by_actor, "actor_id").join(by_target, "target")
-                .where((F.col("seq") == F.col("_a")) & (F.col("seq") == F.col("_e"))).select("seq", "actor_id", "target"))
+                .where((F.col("seq") == F.col("_e")) & (~F.col("_shared") | (F.col("seq") == F.col("_a"))))
+                .select("seq", "actor_id", "target", "_shared"))
         accepted_hist = decided.where("accepted").select("seq", "actor_id", "target")
         holders = holders0.unionByName(accepted_hist.select("target", F.col("actor_id").alias("holder"))).distinct()
         potential = cand.join(holders, "target").where(F.col("holder") != F.col("actor_id"))
         blocked = (potential.join(by_actor.withColumnRenamed("actor_id", "holder"), "holder")
                    .where(F.col("_a") < F.col("seq")).select("seq").distinct())
-        ready = cand.join(blocked, "seq", "left_anti").checkpoint()
-        own = _email_at(accepted_hist, originals, ready.select("seq", "actor_id"), "actor_id")
+        ready = cut_lineage(cand.join(blocked, "seq", "left_anti"))
+        own = _email_at(accepted_hist, originals, ready.where("_shared").select("seq", "actor_id"), "actor_id")
         probes = ready.join(holders, "target").where(F.col("holder") != F.col("actor_id")).select("seq", "holder", "target")
         theirs = _email_at(accepted_hist, originals, probes.select("seq", "holder"), "holder").join(
             probes, ["seq", "holder"])
-        taken = theirs.where(F.col("holder_email") == F.col("target")).select("seq").distinct().withColumn("_taken", F.lit(True))
+        taken = theirs.where(F.col("holder_email") == F.col("target")).select("seq").distinct().withColumn(
+            "_taken", F.lit(True))
         verdict = ready.join(own, ["seq", "actor_id"], "left").join(taken, "seq", "left").select(
             "seq", "actor_id", "target",
-            ((F.col("target") == F.col("actor_id_email")) | F.col("_taken").isNull()).alias("accepted"),
+            (F.coalesce(F.col("target") == F.col("actor_id_email"), F.lit(False)) | F.col("_taken").isNull()).alias(
+                "accepted"),
         )
-        decided = decided.unionByName(verdict).checkpoint()
-        undecided = undecided.join(ready.select("seq"), "seq", "left_anti").checkpoint()
+        decided = cut_lineage(decided.unionByName(verdict))
+        undecided = cut_lineage(undecided.join(ready.select("seq"), "seq", "left_anti"))
     return decided.select("seq", "accepted")
 
 

@@ -59,3 +59,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = state_root(spark) + "/rdd"
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def cut_lineage(df):
+    """Reliable checkpoint that computes the plan once.
+
+    The rows are cached while the checkpoint files are written (so the
+    checkpoint does not recompute the plan), then released; the result reads
+    only the checkpoint files in the shared checkpoint directory.
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

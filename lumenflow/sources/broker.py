@@ -21,6 +21,19 @@ def iso_instant(col: Column) -> Column:
     return F.when(col.rlike(ISO_INSTANT), F.try_to_timestamp(col))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON decoding) at least one task per core.
+
+    A topic landed as a few large files scans as a few tasks; only then are
+    the rows dealt round-robin over the cores. With the many files of a real
+    landing area the scan already has enough tasks and nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_events(messages: DataFrame) -> DataFrame:
     """Decode message values as UTF-8 JSON into the 13 event fields.
 
@@ -29,7 +42,7 @@ def parse_events(messages: DataFrame) -> DataFrame:
     Adds ``partition``, ``offset`` and ``broker_time`` for ordering.
     """
     text = F.col("value").cast("string")
-    parsed = messages.select(
+    parsed = spread(messages).select(
         "partition", "offset", F.col("timestamp").alias("broker_time"),
         text.alias("_text"),
         F.from_json(text, EVENT_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("e"),
