@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lumenflow.operators import chat_changes as changes
 from lumenflow.operators.chat import record_receipts, user_presence
 from lumenflow.operators.profiles import patch_profiles
+from lumenflow.session import cut_lineage
 
 ACCOUNT_COLUMNS = ["id", "username", "email", "password", "first_name", "last_name", "avatar", "status",
                    "last_seen", "bio", "phone_number", "created_at", "updated_at"]
@@ -28,7 +29,9 @@ def replay_requests(
 ) -> dict[str, DataFrame]:
     """The six chat tables after applying ``requests``."""
     signups = changes.register_users(requests, accounts)
-    accounts1 = accounts.select(*ACCOUNT_COLUMNS).unionByName(changes.new_accounts(signups, accounts))
+    # Each intermediate table is read by several later steps: materialize it
+    # once instead of recomputing its numbering in every consumer.
+    accounts1 = cut_lineage(accounts.select(*ACCOUNT_COLUMNS).unionByName(changes.new_accounts(signups, accounts)))
     patched = patch_profiles(requests, accounts1).select(
         "id", *[F.col(c).alias(f"_p_{c}") for c in ["first_name", "last_name", "email", "bio", "phone_number",
                                                      "updated_at"]], F.lit(True).alias("_patched"))
@@ -47,14 +50,14 @@ def replay_requests(
 
     created = changes.create_chats(requests, accounts1)
     new_chats, new_members = changes.created_chat_rows(created, changes.chat_participants(requests), chats)
-    chats1 = chats.select(*CHAT_COLUMNS).unionByName(new_chats)
+    chats1 = cut_lineage(chats.select(*CHAT_COLUMNS).unionByName(new_chats))
     members1 = changes.apply_membership(requests, chats1, members.unionByName(new_members), accounts1)
     renamed = changes.rename_groups(requests, chats1).select(
         F.col("chat_id").alias("id"), F.col("name").alias("_name"), F.col("updated_at").alias("_renamed_at"))
 
     sends = changes.accepted_sends(requests, chats1, accounts1)
     new_messages, _ = changes.append_messages(sends, messages)
-    messages1 = messages.select(*new_messages.columns).unionByName(new_messages)
+    messages1 = cut_lineage(messages.select(*new_messages.columns).unionByName(new_messages))
     pointers = changes.last_message_pointer(
         chats1.join(renamed, "id").select("id", F.col("_renamed_at").alias("updated_at")), messages1
     ).select(F.col("chat_id").alias("id"), F.col("last_message_id").alias("_last"), F.col("updated_at").alias("_at"))
