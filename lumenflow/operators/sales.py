@@ -42,20 +42,38 @@ def recent_sales_lines(transactions: DataFrame, items: DataFrame, as_of: str, da
     return sales_lines(transactions, items, midnight_days_before(as_of, days))
 
 
-def enrich_sales(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def enrich_sales(
+    lines: DataFrame, products: DataFrame | None, customers: DataFrame | None
+) -> DataFrame:
     """Add product and customer attributes with left joins; unmatched lines keep NULLs.
 
     Both dimensions are narrowed before the join so their audit columns do
     not collide. Adaptive execution turns either join into a broadcast when
     the dimension's measured size is small, and splits the partition of a hot
-    product or customer otherwise.
+    product or customer otherwise. Because ``product_id`` and ``customer_id``
+    are keys of their dimensions, a left join never multiplies lines; a
+    summary that needs no attribute of a dimension passes ``None`` and skips
+    that join (and its shuffle of every line) entirely.
     """
-    product_cols = products.select("product_id", *PRODUCT_ATTRIBUTES)
-    customer_cols = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
+    if products is not None:
+        product_cols = products.select("product_id", *PRODUCT_ATTRIBUTES)
+    else:
+        product_cols = None
+    if customers is not None:
+        customer_cols = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
+    else:
+        customer_cols = None
+    enriched = lines.drop("total_amount")
+    if product_cols is not None:
+        enriched = enriched.join(product_cols, "product_id", "left")
+    else:
+        enriched = enriched.select("*", *[F.lit(None).cast("string").alias(c) for c in PRODUCT_ATTRIBUTES])
+    if customer_cols is not None:
+        enriched = enriched.join(customer_cols, "customer_id", "left")
+    else:
+        enriched = enriched.select("*", *[F.lit(None).cast("string").alias(c) for c in CUSTOMER_ATTRIBUTES])
     return (
-        lines.drop("total_amount")
-        .join(product_cols, "product_id", "left")
-        .join(customer_cols, "customer_id", "left")
+        enriched
         .select(
             "transaction_id", "customer_id", "transaction_date", "payment_method", "store_id", "product_id",
             "quantity", "unit_price", "discount", "line_total", *PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES,

@@ -20,29 +20,37 @@ def recent_sales_lines(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, d
     )
 
 
-def enriched_sales(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, days: int = 30) -> DataFrame:
-    """Recent lines with product and customer attributes (left joins)."""
+def enriched_sales(
+    spark: SparkSession, root: str, as_of: str = RUN_AS_OF, days: int = 30,
+    products: bool = True, customers: bool = True,
+) -> DataFrame:
+    """Recent lines with product and customer attributes (left joins).
+
+    ``products=False`` / ``customers=False`` leave that dimension's columns
+    NULL without joining it; the summaries use this to join only what they
+    group or measure by.
+    """
     return ops.enrich_sales(
         recent_sales_lines(spark, root, as_of, days),
-        read_table(spark, root, "products"),
-        read_table(spark, root, "customer_dim"),
+        read_table(spark, root, "products") if products else None,
+        read_table(spark, root, "customer_dim") if customers else None,
     )
 
 
 def sales_by_category(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    return ops.sales_by_category(enriched_sales(spark, root, as_of))
+    return ops.sales_by_category(enriched_sales(spark, root, as_of, customers=False))
 
 
 def sales_by_segment(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    return ops.sales_by_segment(enriched_sales(spark, root, as_of))
+    return ops.sales_by_segment(enriched_sales(spark, root, as_of, products=False))
 
 
 def sales_by_date(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    return ops.sales_by_date(enriched_sales(spark, root, as_of))
+    return ops.sales_by_date(enriched_sales(spark, root, as_of, products=False, customers=False))
 
 
 def customer_purchase_frequency(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    return ops.customer_frequency(enriched_sales(spark, root, as_of))
+    return ops.customer_frequency(enriched_sales(spark, root, as_of, products=False))
 
 
 def top_categories_30d(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
