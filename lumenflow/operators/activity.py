@@ -18,20 +18,26 @@ def _seconds(col: str | Column) -> Column:
     return F.unix_micros(c)
 
 
-def on_time(events: DataFrame, delay_minutes: int = 10, chunk_seconds: int = 10) -> DataFrame:
+def on_time(events: DataFrame, delay_minutes: int = 10, chunk_seconds: int = 10, horizon: str | None = None) -> DataFrame:
     """Apply the watermark rule in broker order (broker time, partition, offset).
 
     For each event, W = greatest event time among earlier events of the same
     input minus ``delay_minutes``; events with a NULL time or a time at or
     before W are dropped as late. The running maximum is a parallel prefix
-    scan over ``chunk_seconds`` slots of broker time.
+    scan over ``chunk_seconds`` slots of broker time. ``horizon`` optionally
+    names a column with the input's final watermark (greatest time minus the
+    delay), which decides which windows are closed.
     """
     order = [F.col(c) for c in BROKER_ORDER]
     chunk = F.floor(F.unix_micros("broker_time") / F.lit(chunk_seconds * 1_000_000))
-    with_max = max_before(events, "timestamp", order, chunk, "_seen_max")
-    watermark = F.col("_seen_max") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+    delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+    with_max = max_before(events, "timestamp", order, chunk, "_seen_max", overall="_greatest" if horizon else None)
+    watermark = F.col("_seen_max") - delay
     kept = F.col("timestamp").isNotNull() & (F.col("_seen_max").isNull() | (F.col("timestamp") > watermark))
-    return with_max.where(kept).drop("_seen_max")
+    out = with_max.where(kept).drop("_seen_max")
+    if horizon:
+        out = out.withColumn(horizon, F.col("_greatest") - delay).drop("_greatest")
+    return out
 
 
 def closed_window_counts(
@@ -44,16 +50,16 @@ def closed_window_counts(
 ) -> DataFrame:
     """Counts per half-open tumbling window and ``key`` over on-time events.
 
-    A window is emitted only once the branch's watermark (its greatest event
-    time minus the delay) has passed the window's end. The greatest time is a
-    scalar subquery: one number, evaluated once, no join.
+    A window is emitted only once the branch's final watermark (its greatest
+    event time minus the delay) has passed the window's end. That value comes
+    from the same per-chunk table as the running maximum, so the events are
+    read and decoded once.
     """
-    kept = on_time(branch, delay_minutes)
+    kept = on_time(branch, delay_minutes, horizon="_horizon")
     counts = kept.groupBy(F.window("timestamp", f"{size_minutes} minutes").alias("w"), key).agg(
-        measure.alias(measure_name)
+        measure.alias(measure_name), F.max("_horizon").alias("_horizon")
     )
-    horizon = branch.select(F.max("timestamp") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")).scalar()
-    closed = counts.where(F.col("w.end") <= horizon)
+    closed = counts.where(F.col("w.end") <= F.col("_horizon"))
     return closed.select(
         utc_wall("w.start").alias("window_start"),
         utc_wall("w.end").alias("window_end"),

@@ -28,6 +28,8 @@ def spread(df: DataFrame) -> DataFrame:
     the rows dealt round-robin over the cores. With the many files of a real
     landing area the scan already has enough tasks and nothing is shuffled.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -42,19 +44,23 @@ def parse_events(messages: DataFrame) -> DataFrame:
     Adds ``partition``, ``offset`` and ``broker_time`` for ordering.
     """
     text = F.col("value").cast("string")
-    parsed = spread(messages).select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"),
-        text.alias("_text"),
-        F.from_json(text, EVENT_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("e"),
+    # Decoding sits inside a generator (inline of a one-element array): later
+    # filters on event fields cannot be pushed below it, so each message is
+    # decoded exactly once instead of once per predicate that reads a field.
+    decoded = spread(messages).select(
+        "partition", "offset", F.col("timestamp").alias("broker_time"), text.alias("_text"),
+        F.inline(F.array(F.from_json(
+            text, EVENT_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+        ))),
     )
-    complete = F.col("e._corrupt").isNull() & F.trim(F.col("_text")).endswith("}")
+    complete = F.col("_corrupt").isNull() & F.trim(F.col("_text")).endswith("}")
     fields = []
     for name in EVENT_FIELDS:
-        value = F.col(f"e.`{name}`")
+        value = F.col(f"`{name}`")
         if name == "timestamp":
             value = iso_instant(value)
         fields.append(F.when(complete, value).alias(name))
-    return parsed.select("partition", "offset", "broker_time", *fields)
+    return decoded.select("partition", "offset", "broker_time", *fields)
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
