@@ -193,3 +193,11 @@ def split_summary(sets: DataFrame, name: str) -> DataFrame:
                            F.col("line_n").alias("transaction_count"), total.alias("total_spent"),
                            mean_value.alias("avg_transaction_value"))
     raise ValueError(f"unknown summary {name!r}")
+
+
+def order_report(summary: DataFrame, by: str, descending: bool = True, key: str | None = None) -> DataFrame:
+    """A summary with a display ``position``: ``by`` descending (or ascending),
+    NULLs last, ties broken by the group ``key`` so the order is total."""
+    lead = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_last()
+    tie = [F.col(key).asc_nulls_last()] if key else []
+    return global_position(summary, [lead, *tie])
