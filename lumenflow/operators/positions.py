@@ -14,14 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenflow.session import cut_lineage
+
 
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n following ``order`` over the whole DataFrame.
 
     ``order`` must be a total order (end it with a unique key) so that the
-    numbering is reproducible when a task is retried.
+    numbering is reproducible when a task is retried. The sorted rows are
+    checkpointed first: the slice sizes and the numbered rows then read the
+    very same slices, whatever adaptive execution would have coalesced in two
+    separate evaluations of the sort.
     """
-    ordered = df.orderBy(*order)
+    ordered = cut_lineage(df.orderBy(*order))
     tagged = ordered.withColumn("_slice", F.spark_partition_id()).withColumn(
         "_row", F.monotonically_increasing_id()
     )
