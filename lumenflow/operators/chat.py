@@ -152,13 +152,14 @@ def chat_inbox(
     last = messages.select(
         F.col("id").alias("last_message_id"), F.col("content").alias("last_content"),
         F.col("sender_id").alias("last_sender_id"), F.col("created_at").alias("last_created_at"),
+        F.lit(True).alias("_found"),
     )
     senders = accounts.select(F.col("id").alias("last_sender_id"), F.col("username").alias("_sender_name"))
     last_receipts = receipts.join(last.select("last_message_id").withColumnRenamed("last_message_id", "message_id"),
                                   "message_id", "left_semi")
     per_chat = (
         c.join(last, "last_message_id", "left")
-        .withColumn("last_message_id", F.when(F.col("last_content").isNotNull(), F.col("last_message_id")))
+        .withColumn("last_message_id", F.when(F.col("_found"), F.col("last_message_id")))
         .join(senders, "last_sender_id", "left")
         .join(counts, "chat_id", "left")
         .join(receipt_counts(last_receipts).withColumnRenamed("message_id", "last_message_id"), "last_message_id", "left")
