@@ -12,10 +12,11 @@ Queries (each with its own checkpoint under ``checkpoint_root``):
   (event-type minute buckets, stream-wide minute buckets, per-user last
   seen, page and product popularity) and then to the forwarder.
 
-The live totals are written as whole totals per batch id (never increments)
-into a ``batch_id=N`` partition replaced on replay, so a batch re-run after a
-failure writes the same rows again instead of counting twice. Their size
-grows with keys and busy minutes, not with events.
+The live totals are sharded by a hash of their key. A micro-batch reads the
+latest version of only the shards its events touch, adds its own counts and
+writes those shards as version ``batch_id`` (never increments in place), so
+a batch re-run after a failure rewrites the same partitions instead of
+counting twice, and a batch costs in proportion to the keys it touches.
 """
 
 from __future__ import annotations
@@ -65,17 +66,17 @@ def _closed_windows(valid: DataFrame, event_type: str | None, key: str, measure:
     )
 
 
-def _latest(spark: SparkSession, path: str, schema: str, before: int) -> DataFrame:
-    """The totals written by the latest batch before ``before`` (empty when none)."""
-    try:
-        table = spark.read.schema(schema + ", batch_id bigint").parquet(path)
-        last = table.where(F.col("batch_id") < before).agg(F.max("batch_id")).scalar()
-        return table.where(F.col("batch_id") == last).drop("batch_id")
-    except Exception as exc:  # no batch has written this table yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+# Live totals are sharded by a hash of their key; a micro-batch rewrites only
+# the shards its events touch, as a new version named by the batch id.
+SHARDS = 64
 
+_TOTAL_KEYS = {
+    "event_type_buckets": ["event_type", "bucket"],
+    "stream_buckets": ["bucket"],
+    "user_last_seen": ["user_id"],
+    "page_totals": ["page"],
+    "product_totals": ["product_id"],
+}
 
 _TOTAL_SCHEMAS = {
     "event_type_buckets": "event_type string, bucket bigint, first_time timestamp, last_time timestamp, n bigint",
@@ -86,52 +87,89 @@ _TOTAL_SCHEMAS = {
 }
 
 
-def _merge_totals(name: str, previous: DataFrame, batch: DataFrame) -> DataFrame:
+def _shard(keys: list[str]) -> F.Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(SHARDS)).cast("int")
+
+
+def _versions(spark: SparkSession, path: str, name: str) -> DataFrame | None:
+    """The totals table with its ``shard`` and ``version`` columns, or None before the first write."""
+    try:
+        return spark.read.schema(_TOTAL_SCHEMAS[name] + ", shard int, version bigint").parquet(path)
+    except Exception as exc:  # no batch has written this table yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def _current(table: DataFrame, before: int | None = None) -> DataFrame:
+    """Per shard, the rows of its latest version (before ``before`` when given)."""
+    scoped = table if before is None else table.where(F.col("version") < before)
+    latest = scoped.groupBy("shard").agg(F.max("version").alias("version"))
+    return scoped.join(latest, ["shard", "version"], "left_semi")
+
+
+def _fresh_totals(name: str, batch: DataFrame) -> DataFrame:
+    """This batch's own contribution to one totals table."""
     timed = batch.where(F.col("timestamp").isNotNull())
     bucket = F.floor(F.unix_micros("timestamp") / F.lit(60_000_000)).cast("bigint")
     if name == "event_type_buckets":
-        fresh = timed.groupBy("event_type", bucket.alias("bucket")).agg(
+        return timed.groupBy("event_type", bucket.alias("bucket")).agg(
             F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"), F.count(F.lit(1)).alias("n"))
-        keys, sums = ["event_type", "bucket"], True
-    elif name == "stream_buckets":
-        fresh = timed.groupBy(bucket.alias("bucket")).agg(
+    if name == "stream_buckets":
+        return timed.groupBy(bucket.alias("bucket")).agg(
             F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"), F.count(F.lit(1)).alias("n"))
-        keys, sums = ["bucket"], True
-    elif name == "user_last_seen":
-        fresh = timed.groupBy("user_id").agg(F.max("timestamp").alias("last_time"))
-        return previous.unionByName(fresh).groupBy("user_id").agg(F.max("last_time").alias("last_time"))
-    else:
-        event_type, key = ("page_view", "page") if name == "page_totals" else ("product_view", "product_id")
-        fresh = batch.where((F.col("event_type") == event_type) & F.col(key).isNotNull()).groupBy(key).agg(
-            F.count(F.lit(1)).alias("view_count"))
-        return previous.unionByName(fresh).groupBy(key).agg(F.sum("view_count").cast("bigint").alias("view_count"))
-    if sums:
-        return previous.unionByName(fresh).groupBy(*keys).agg(
+    if name == "user_last_seen":
+        return timed.groupBy("user_id").agg(F.max("timestamp").alias("last_time"))
+    event_type, key = ("page_view", "page") if name == "page_totals" else ("product_view", "product_id")
+    return batch.where((F.col("event_type") == event_type) & F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("view_count"))
+
+
+def _combine(name: str, rows: DataFrame) -> DataFrame:
+    keys = _TOTAL_KEYS[name]
+    if name in ("event_type_buckets", "stream_buckets"):
+        return rows.groupBy(*keys, "shard").agg(
             F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
             F.sum("n").cast("bigint").alias("n"))
-    return fresh
+    if name == "user_last_seen":
+        return rows.groupBy(*keys, "shard").agg(F.max("last_time").alias("last_time"))
+    return rows.groupBy(*keys, "shard").agg(F.sum("view_count").cast("bigint").alias("view_count"))
+
+
+def _update_totals(spark: SparkSession, path: str, name: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch into the shards it touches and write them as version ``batch_id``.
+
+    Untouched shards are not read or written. Replaying the batch rewrites
+    the same ``(shard, version)`` partitions from the same earlier versions,
+    so it never counts twice.
+    """
+    fresh = _fresh_totals(name, batch).withColumn("shard", _shard(_TOTAL_KEYS[name]))
+    touched = fresh.select("shard").distinct()
+    table = _versions(spark, path, name)
+    rows = fresh
+    if table is not None:
+        previous = _current(table, batch_id).join(touched, "shard", "left_semi").drop("version")
+        rows = previous.unionByName(fresh)
+    merged = _combine(name, rows).withColumn("version", F.lit(batch_id).cast("bigint"))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("shard", "version").parquet(path))
 
 
 def fan_out_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     """Hand one micro-batch of valid events to the live totals, then the forwarder.
 
-    Every write replaces the ``batch_id`` partition it owns, so replaying a
-    batch is idempotent; totals are read from the latest earlier batch.
+    Every write replaces partitions owned by ``batch_id``, so replaying a
+    batch is idempotent.
     """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        written = []
         for name in TOTALS:
-            path = f"{out_root}/live/{name}"
-            merged = _merge_totals(name, _latest(spark, path, _TOTAL_SCHEMAS[name], batch_id), batch)
-            (merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-            written.append(name)
+            _update_totals(spark, f"{out_root}/live/{name}", name, batch, batch_id)
         outbound = ops.forwarded_events(batch, F.lit(str(batch_id))).withColumn("batch_id", F.lit(batch_id))
         (outbound.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{out_root}/outbound/user_activity_forwarded"))
-        log = spark.createDataFrame([(batch_id, n) for n in written + ["outbound"]], "batch_id bigint, sink string")
+        log = spark.createDataFrame([(batch_id, n) for n in TOTALS + ["outbound"]], "batch_id bigint, sink string")
         (log.withColumn("events", F.lit(batch.count())).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out_root}/live/_batches"))
     finally:
@@ -174,9 +212,11 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 
 def read_live(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """The latest totals of one live table."""
-    path = f"{out_root.rstrip('/')}/live/{name}"
-    return _latest(spark, path, _TOTAL_SCHEMAS[name], 1 << 62)
+    """The latest totals of one live table (each shard's newest version)."""
+    table = _versions(spark, f"{out_root.rstrip('/')}/live/{name}", name)
+    if table is None:
+        return spark.createDataFrame([], _TOTAL_SCHEMAS[name])
+    return _current(table).drop("shard", "version")
 
 
 def live_event_type_counters(spark: SparkSession, out_root: str, at: str | None = None, ttl_hours: int = 24) -> DataFrame:
