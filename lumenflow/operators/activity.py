@@ -202,3 +202,8 @@ def forwarded_events(valid: DataFrame, batch_id: Column | str | int = 0, process
         batch.cast("string").alias("batch_id"),
     )
     return valid.select("event_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("message"))
+
+
+def filter_by_type(df: DataFrame, column: str = "event_type", value: str | None = None) -> DataFrame:
+    """Case-sensitive equality on a type column; no value keeps every row."""
+    return df if value is None else df.where(F.col(column) == value)
