@@ -101,17 +101,18 @@ def read_crm_contacts(objects: DataFrame, as_of: str, hours: int = 24, keep_posi
 def newest_object(objects: DataFrame, source_system: str) -> DataFrame:
     """The single newest object of a source: greatest ``last_modified``, then key.
 
-    An aggregate (one partial row per task) rather than a sort, so a listing
-    of any size reduces to one row without an unpartitioned window.
+    The newest key is found from the listing columns only (an aggregate, no
+    sort) and returned to the driver as one string, the way a path would be;
+    the body is then read with a pushed-down equality filter on that key, so
+    only the chosen object's body is scanned.
     """
-    return (
-        objects.where(F.col("source_system") == source_system)
-        .agg(
-            F.max_by(F.struct("object_key", "body"), F.struct("last_modified", "object_key")).alias("o")
-        )
-        .where(F.col("o").isNotNull())
-        .select("o.object_key", "o.body")
-    )
+    listing = objects.where(F.col("source_system") == source_system).select("object_key", "last_modified")
+    newest = listing.agg(F.max_by("object_key", F.struct("last_modified", "object_key")).alias("k")).first()
+    if newest is None or newest["k"] is None:
+        return objects.where(F.lit(False)).select("object_key", "body")
+    return objects.where(
+        (F.col("source_system") == source_system) & (F.col("object_key") == F.lit(newest["k"]))
+    ).select("object_key", "body")
 
 
 def csv_lines(body_rows: DataFrame) -> DataFrame:
