@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenflow.session import cut_lineage, ensure_checkpoint_dir
+from lumenflow.session import cut_lineage, cut_lineage_counted, ensure_checkpoint_dir
 
 
 def first_claims(requests: DataFrame, seq: str, values: Sequence[str], max_rounds: int = 10_000) -> DataFrame:
@@ -30,24 +30,21 @@ def first_claims(requests: DataFrame, seq: str, values: Sequence[str], max_round
     """
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
-    undecided = cut_lineage(requests.select(seq, *values))
-    accepted_parts: list[DataFrame] = []
+    undecided, left = cut_lineage_counted(requests.select(seq, *values))
+    accepted = spark.createDataFrame([], requests.select(seq).schema)
     for _ in range(max_rounds):
-        if undecided.isEmpty():
+        if left == 0:
             break
         ready = undecided
         for v in values:
             lowest = undecided.groupBy(v).agg(F.min(seq).alias(f"_min_{v}"))
             ready = ready.join(lowest, v).where(F.col(seq) == F.col(f"_min_{v}")).drop(f"_min_{v}")
-        winners = cut_lineage(ready.select(seq, *values))
-        accepted_parts.append(winners.select(seq))
+        # used three times below; cached for the round, released after it
+        winners = ready.select(seq, *values).persist()
+        accepted = cut_lineage(accepted.unionByName(winners.select(seq)))
         remaining = undecided.join(winners.select(seq), seq, "left_anti")
         for v in values:
             remaining = remaining.join(winners.select(v), v, "left_anti")
-        undecided = cut_lineage(remaining)
-    if not accepted_parts:
-        return requests.select(seq).limit(0)
-    out = accepted_parts[0]
-    for part in accepted_parts[1:]:
-        out = out.unionByName(part)
-    return out
+        undecided, left = cut_lineage_counted(remaining)
+        winners.unpersist()
+    return accepted

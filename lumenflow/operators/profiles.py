@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenflow.operators.chat import requests_of
-from lumenflow.session import cut_lineage, ensure_checkpoint_dir
+from lumenflow.session import cut_lineage, cut_lineage_counted, ensure_checkpoint_dir
 
 FIELDS = {
     "firstName": "first_name",
@@ -65,11 +65,13 @@ def decide_email_requests(email_requests: DataFrame, accounts: DataFrame, max_ro
     shared = originals.groupBy(F.col("orig").alias("target")).agg(F.count(F.lit(1)).alias("_holders")).where(
         F.col("_holders") > 1).select("target", F.lit(True).alias("_shared"))
     holders0 = originals.select(F.col("orig").alias("target"), F.col("id").alias("holder"))
-    undecided = cut_lineage(email_requests.select("seq", "actor_id", "target").join(shared, "target", "left")
-                            .withColumn("_shared", F.coalesce("_shared", F.lit(False))))
+    undecided, left = cut_lineage_counted(
+        email_requests.select("seq", "actor_id", "target").join(shared, "target", "left")
+        .withColumn("_shared", F.coalesce("_shared", F.lit(False)))
+    )
     decided = spark.createDataFrame([], "seq bigint, actor_id bigint, target string, accepted boolean")
     for _ in range(max_rounds):
-        if undecided.isEmpty():
+        if left == 0:
             break
         by_actor = undecided.groupBy("actor_id").agg(F.min("seq").alias("_a"))
         by_target = undecided.groupBy("target").agg(F.min("seq").alias("_e"))
@@ -81,7 +83,8 @@ def decide_email_requests(email_requests: DataFrame, accounts: DataFrame, max_ro
         potential = cand.join(holders, "target").where(F.col("holder") != F.col("actor_id"))
         blocked = (potential.join(by_actor.withColumnRenamed("actor_id", "holder"), "holder")
                    .where(F.col("_a") < F.col("seq")).select("seq").distinct())
-        ready = cut_lineage(cand.join(blocked, "seq", "left_anti"))
+        # used several times in this round only: cached, released at its end
+        ready = cand.join(blocked, "seq", "left_anti").persist()
         own = _email_at(accepted_hist, originals, ready.where("_shared").select("seq", "actor_id"), "actor_id")
         probes = ready.join(holders, "target").where(F.col("holder") != F.col("actor_id")).select("seq", "holder", "target")
         theirs = _email_at(accepted_hist, originals, probes.select("seq", "holder"), "holder").join(
@@ -94,7 +97,8 @@ def decide_email_requests(email_requests: DataFrame, accounts: DataFrame, max_ro
                 "accepted"),
         )
         decided = cut_lineage(decided.unionByName(verdict))
-        undecided = cut_lineage(undecided.join(ready.select("seq"), "seq", "left_anti"))
+        undecided, left = cut_lineage_counted(undecided.join(ready.select("seq"), "seq", "left_anti"))
+        ready.unpersist()
     return decided.select("seq", "accepted")
 
 

@@ -139,8 +139,10 @@ def chat_state_replay(spark: SparkSession, root: str, out_root: str | None = Non
     """Apply the whole request log and publish the new chat tables.
 
     Tables are written into a snapshot folder named after the last applied
-    ``seq``; the returned inventory (table, rows) is read back from the
-    written files, after every table has been written.
+    ``seq``. Only after every table is written is the inventory (table, rows,
+    counted from the written files) written as the snapshot's ``_manifest``:
+    readers treat a snapshot without a manifest as incomplete, which gives
+    the six tables one publication point without a cross-table transaction.
     """
     from lumenflow.operators.chat_replay import replay_requests
     from lumenflow.session import warehouse_root
@@ -160,4 +162,5 @@ def chat_state_replay(spark: SparkSession, root: str, out_root: str | None = Non
         counted = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
         inventory = counted if inventory is None else inventory.unionByName(counted)
-    return inventory
+    inventory.coalesce(1).write.mode("overwrite").parquet(f"{out}/_manifest")
+    return spark.read.parquet(f"{out}/_manifest")

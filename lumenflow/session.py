@@ -68,10 +68,16 @@ def cut_lineage(df):
     checkpoint does not recompute the plan), then released; the result reads
     only the checkpoint files in the shared checkpoint directory.
     """
+    return cut_lineage_counted(df)[0]
+
+
+def cut_lineage_counted(df):
+    """``cut_lineage`` that also returns the row count, taken while caching."""
     from pyspark import StorageLevel
 
     ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
     saved = cached.checkpoint(eager=True)
     cached.unpersist()
-    return saved
+    return saved, rows
