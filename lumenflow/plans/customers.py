@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lumenflow.config import RUN_AS_OF
 from lumenflow.functions.common import execution_id as make_execution_id
 from lumenflow.operators import customers as ops
-from lumenflow.schemas import CUSTOMER_COLUMNS
 from lumenflow.session import warehouse_root
 from lumenflow.sinks import append_run_log, replace_table, run_record
 from lumenflow.sources import customers as src
@@ -113,7 +112,7 @@ def customer_run_summary(spark: SparkSession, root: str, as_of: str = RUN_AS_OF)
 
 
 __all__ = [
-    "CUSTOMER_COLUMNS", "changed_db_customers", "crm_contacts_since", "latest_customer_file",
+    "changed_db_customers", "crm_contacts_since", "latest_customer_file",
     "conformed_customer_sources", "dedupe_customers", "customer_staging", "customer_dim_upsert",
     "run_customer_pipeline", "customer_integration", "customer_run_summary",
 ]

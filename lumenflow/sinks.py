@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from lumenflow.functions.common import ntz_literal
 
-RUN_LOG_SCHEMA = (
-    "status string, execution_id string, run_timestamp timestamp_ntz, records_processed bigint, error string"
-)
-
-
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``df`` (a truncate-and-load)."""
     df.write.mode("overwrite").parquet(path)
