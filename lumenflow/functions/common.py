@@ -37,13 +37,6 @@ def utc_wall(col: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(column), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
-def instant_of_utc_wall(col: str | Column) -> Column:
-    """The instant (TIMESTAMP) whose UTC wall time is the given TIMESTAMP_NTZ."""
-    column = F.col(col) if isinstance(col, str) else col
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, column))
-
-
 def midnight_days_before(as_of: str | datetime, days: int) -> datetime:
     """Midnight at the start of the calendar day ``days`` before ``as_of``."""
     moment = parse_instant(as_of)

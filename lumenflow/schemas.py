@@ -6,16 +6,12 @@ phones and postal codes always stay text and money stays exact.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 
 def _schema(ddl: str) -> str:
     # Kept as DDL text: readers accept it directly and no session is needed at import.
     return ddl
 
 
-MONEY = T.DecimalType(18, 2)
-
 RAW_SCHEMAS: dict[str, str] = {
     "customer_db": _schema(
         "customer_id string, first_name string, last_name string, email string, phone string, "
@@ -78,10 +74,4 @@ CUSTOMER_COLUMNS = [
     "postal_code", "country", "created_at", "updated_at",
 ]
 
-CUSTOMER_SOURCE_SCHEMA = _schema(
-    "customer_id string, first_name string, last_name string, email string, phone string, street string, "
-    "city string, state string, postal_code string, country string, created_at timestamp_ntz, "
-    "updated_at timestamp_ntz"
-)
-
 CUSTOMER_DIM_COLUMNS = [part.strip().split(" ")[0] for part in RAW_SCHEMAS["customer_dim"].split(",")]
