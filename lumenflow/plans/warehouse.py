@@ -88,8 +88,9 @@ def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, loca
     """Create the warehouse, load it from the input tables, and list what exists.
 
     Staging takes the raw sales and product extracts (stamped), the warehouse
-    takes the customer and product dimensions, the calendar and the fact, and
-    the chat schema takes the chat tables. Returns one row per table or view
+    takes the customer and product dimensions, the calendar and the fact, the
+    analytics schema the five summaries, the events schema the raw events and
+    closed windows, and the chat schema the chat tables. Returns one row per table or view
     with its schema, kind and row count.
     """
     from lumenflow.session import warehouse_root
@@ -111,6 +112,25 @@ def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, loca
     load("warehouse", "dim_product", t("products"))
     load("warehouse", "dim_date", date_dimension(spark))
     load("warehouse", "fact_sales", sales_fact(spark, root, as_of))
+    from lumenflow.operators import sales as sales_ops
+    from lumenflow.plans import activity, chat, customers, sales
+
+    enriched = sales.enriched_sales(spark, root, as_of)
+    sales_run = make_execution_id("sales", as_of)
+    for name, build in [("sales_by_category", sales_ops.sales_by_category),
+                        ("sales_by_segment", sales_ops.sales_by_segment),
+                        ("sales_by_date", sales_ops.sales_by_date),
+                        ("customer_purchase_frequency", sales_ops.customer_frequency)]:
+        load("analytics", name, stamp_run(build(enriched), sales_run, as_of))
+    load("analytics", "product_performance", stamp_run(product_performance(spark, root), sales_run, as_of))
+    processed = F.lit(as_of).cast("timestamp_ntz")
+    load("events", "user_activity_events", activity.raw_event_sink(spark, root))
+    load("events", "active_users_by_window",
+         activity.active_users_by_window(spark, root).withColumn("processed_at", processed))
+    load("events", "page_views_by_window",
+         activity.page_views_by_window(spark, root).withColumn("processed_at", processed))
+    load("staging", "customer_data", customers.customer_staging(spark, root, as_of))
+    load("chat", "message_reads", chat.record_receipts(spark, root))
     load("chat", "users", t("chat_accounts"))
     load("chat", "chats", t("chats"))
     load("chat", "chat_users", t("chat_members"))
