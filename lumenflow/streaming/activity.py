@@ -30,6 +30,10 @@ from lumenflow.operators import activity as ops
 from lumenflow.schemas import RAW_SCHEMAS
 from lumenflow.sources import broker
 
+# Version of the queries' shapes and output layout. Checkpoints only resume
+# queries of the same shape, so a change to either gets fresh folders.
+LAYOUT_VERSION = 2
+
 WINDOW_BRANCHES = {
     "active_users_by_window": (None, "event_type", "active_users"),
     "page_views_by_window": ("page_view", "page", "view_count"),
