@@ -119,6 +119,7 @@ def test_membership_and_renames_are_admin_only(spark):
 
 
 def test_unknown_product_counts_under_null_category(spark):
+    # made-up sales lines and dimensions for the test
     lines = spark.createDataFrame(
         [("t1", "c1", T, "card", "S1", "p1", 1, 10, 0, 10), ("t1", "c1", T, "card", "S1", "p-unknown", 1, 30, 0, 30)],
         "transaction_id string, customer_id string, transaction_date timestamp_ntz, payment_method string, "
@@ -139,6 +140,7 @@ def test_unknown_product_counts_under_null_category(spark):
 
 
 def test_view_averages_per_line_and_per_transaction(spark):
+    # made-up fact lines and customers for the test
     fact = spark.createDataFrame(
         [("c1", "t1", T, "p1", 20260220, 10), ("c1", "t1", T, "p1", 20260220, 30)],
         "customer_id string, transaction_id string, transaction_date timestamp_ntz, product_id string, "

@@ -14,6 +14,7 @@ EVENTS = ("partition int, offset bigint, broker_time timestamp, event_id string,
 
 
 def _events(spark, rows):
+    # made-up broker events for the test
     base = dt.datetime(2026, 2, 28, 0, 0, tzinfo=dt.timezone.utc)
     out = []
     for i, (user, etype, minutes, page) in enumerate(rows):

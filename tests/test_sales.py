@@ -47,6 +47,7 @@ def test_sales_job_writes_four_equal_summaries(spark, sf001, scratch):
 
 
 def test_sales_by_date_groups_hours_of_one_day(spark):
+    # made-up sales lines for the test
     rows = [("t1", "2026-02-01 09:00:00", 10), ("t2", "2026-02-01 17:00:00", 30)]
     df = spark.createDataFrame(rows, "transaction_id string, ts string, amount int").select(
         "transaction_id", F.col("ts").cast("timestamp_ntz").alias("transaction_date"),
