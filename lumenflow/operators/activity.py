@@ -207,3 +207,30 @@ def forwarded_events(valid: DataFrame, batch_id: Column | str | int = 0, process
 def filter_by_type(df: DataFrame, column: str = "event_type", value: str | None = None) -> DataFrame:
     """Case-sensitive equality on a type column; no value keeps every row."""
     return df if value is None else df.where(F.col(column) == value)
+
+
+def late_events_by_window(branch: DataFrame, key: str = "event_type", size_minutes: int = 5,
+                          delay_minutes: int = 10) -> DataFrame:
+    """Events the watermark rule drops, per tumbling window and ``key``.
+
+    The windowed counts silently leave out events that arrive after the
+    watermark passed them; this report counts them per window they belong
+    to, so the loss is visible. Events without a time have no window and are
+    counted under a NULL window.
+    """
+    kept = on_time(branch, delay_minutes).select("partition", "offset")
+    late = branch.join(kept, ["partition", "offset"], "left_anti")
+    w = F.window("timestamp", f"{size_minutes} minutes")
+    timed = late.where(F.col("timestamp").isNotNull()).groupBy(w.alias("w"), key).agg(
+        F.count(F.lit(1)).alias("late_events")
+    ).select(
+        utc_wall("w.start").alias("window_start"), utc_wall("w.end").alias("window_end"), key,
+        F.col("late_events").cast("bigint"),
+    )
+    untimed = late.where(F.col("timestamp").isNull()).groupBy(key).agg(
+        F.count(F.lit(1)).cast("bigint").alias("late_events")
+    ).select(
+        F.lit(None).cast("timestamp_ntz").alias("window_start"), F.lit(None).cast("timestamp_ntz").alias("window_end"),
+        key, "late_events",
+    )
+    return timed.unionByName(untimed)

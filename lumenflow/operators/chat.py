@@ -350,3 +350,23 @@ def resolve_sessions(requests: DataFrame, sessions: DataFrame) -> DataFrame:
         F.when(reason.isNull(), F.col("_s.username")).alias("username"),
         "expire", reason.alias("reason"),
     )
+
+
+def unread_counts(members: DataFrame, messages: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per membership: messages in the chat and how many the member has not read.
+
+    unread = messages in the chat − the member's receipts for messages of that
+    chat. Both sides are aggregated first (per chat, per member and chat), so
+    a chat with a third of all members and messages is never expanded into a
+    member-by-message product.
+    """
+    per_chat = messages.groupBy("chat_id").agg(F.count(F.lit(1)).alias("messages"))
+    located = receipts.join(messages.select(F.col("id").alias("message_id"), "chat_id"), "message_id", "inner")
+    read = located.groupBy("user_id", "chat_id").agg(F.count(F.lit(1)).alias("read"))
+    rows = members.select(F.col("user_id").alias("viewer_id"), "chat_id").join(per_chat, "chat_id", "left").join(
+        read.withColumnRenamed("user_id", "viewer_id"), ["viewer_id", "chat_id"], "left")
+    total = F.coalesce("messages", F.lit(0))
+    return rows.select(
+        "viewer_id", "chat_id", total.cast("bigint").alias("messages"),
+        (total - F.coalesce("read", F.lit(0))).cast("bigint").alias("unread"),
+    )

@@ -111,3 +111,8 @@ def micro_batch_fan_out(spark: SparkSession, root: str) -> DataFrame:
     out, _ = _stream_dirs(spark, root)
     activity_stream(spark, root)
     return spark.read.parquet(f"{out}/live/_batches")
+
+
+def late_events_by_window(spark: SparkSession, root: str) -> DataFrame:
+    """Events dropped by the watermark rule, per 5-minute window and event type."""
+    return ops.late_events_by_window(_valid(spark, root))

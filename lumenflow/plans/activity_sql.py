@@ -98,3 +98,20 @@ SELECT user_id, CAST(max(t) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_seen
 FROM e, p WHERE e.t >= p.start AND {_AT} - p.last_t <= INTERVAL 1 HOUR
 GROUP BY user_id
 """
+
+LATE_EVENTS_BY_WINDOW_SQL = f"""
+WITH b AS (SELECT * FROM ({VALID_EVENTS_SQL_FULL}) v),
+w AS (
+  SELECT *, max("timestamp") OVER (ORDER BY broker_time, "partition", "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM b
+), late AS (
+  SELECT * FROM w WHERE NOT ("timestamp" IS NOT NULL
+                             AND (seen IS NULL OR "timestamp" > seen - INTERVAL 10 MINUTE))
+)
+SELECT CAST(time_bucket(INTERVAL 5 MINUTE, "timestamp") AT TIME ZONE 'UTC' AS TIMESTAMP) AS window_start,
+       CAST((time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 5 MINUTE) AT TIME ZONE 'UTC' AS TIMESTAMP)
+         AS window_end,
+       event_type, count(*) AS late_events
+FROM late GROUP BY ALL
+"""

@@ -164,3 +164,9 @@ def chat_state_replay(spark: SparkSession, root: str, out_root: str | None = Non
         inventory = counted if inventory is None else inventory.unionByName(counted)
     inventory.coalesce(1).write.mode("overwrite").parquet(f"{out}/_manifest")
     return spark.read.parquet(f"{out}/_manifest")
+
+
+def chat_unread_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per membership: messages in the chat and how many the member has not read."""
+    return ops.unread_counts(_t(spark, root, "chat_members"), _t(spark, root, "chat_messages"),
+                             _receipts(spark, root))

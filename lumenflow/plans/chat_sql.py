@@ -262,3 +262,14 @@ ORACLES = {
     "apply_membership": APPLY_MEMBERSHIP_SQL,
     "cascade_delete": CASCADE_DELETE_SQL,
 }
+
+CHAT_UNREAD_COUNTS_SQL = f"""
+WITH r AS ({RECORD_RECEIPTS_SQL})
+SELECT m.user_id AS viewer_id, m.chat_id,
+       (SELECT count(*) FROM chat_messages x WHERE x.chat_id = m.chat_id) AS messages,
+       (SELECT count(*) FROM chat_messages x WHERE x.chat_id = m.chat_id
+          AND NOT EXISTS (SELECT 1 FROM r WHERE r.message_id = x.id AND r.user_id = m.user_id)) AS unread
+FROM chat_members m
+"""
+
+ORACLES["chat_unread_counts"] = CHAT_UNREAD_COUNTS_SQL

@@ -19,6 +19,7 @@ CASES = [
     (activity.popular_products, activity_sql.POPULAR_PRODUCTS_SQL),
     (activity.event_type_counters, activity_sql.EVENT_TYPE_COUNTERS_SQL),
     (activity.active_user_set, activity_sql.ACTIVE_USER_SET_SQL),
+    (activity.late_events_by_window, activity_sql.LATE_EVENTS_BY_WINDOW_SQL),
 ]
 
 
