@@ -21,32 +21,36 @@ def merge_upsert(
     - key in both: every column takes the change's value, even NULL, except
       ``preserve`` columns, which keep the target's value;
     - key only in changes: the change row is inserted, with ``target_only``
-      columns (absent from the changes) NULL.
+      columns (and any column the changes lack) NULL.
 
-    Presence markers decide, not ``coalesce``, so a NULL in a change really
-    overwrites. One full outer join on a unique key: no row multiplies, and
-    the result has one row per key of either side. Applying the same changes
-    twice gives the same table as applying them once.
+    Presence decides, not ``coalesce``, so a NULL in a change really
+    overwrites. The plan never shuffles the target: a run's changes are
+    usually far smaller than the table, so the untouched rows are an anti
+    join against the change keys and the preserved values a semi join, both
+    of which adaptive execution broadcasts from the (measured) change side;
+    only the changed rows meet the preserved columns. Applying the same
+    changes twice gives the same table as applying them once.
     """
     columns = target.columns
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in columns], F.lit(True).alias("_in_t"))
     change_cols = set(changes.columns)
-    c = changes.select(
-        *[F.col(col).alias(f"c_{col}") for col in columns if col in change_cols], F.lit(True).alias("_in_c")
-    )
-    joined = t.join(c, F.col(f"t_{key}") == F.col(f"c_{key}"), "full_outer")
-    in_c = F.coalesce(F.col("_in_c"), F.lit(False))
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
+    change_keys = changes.select(key).distinct()
+    untouched = target.join(change_keys, key, "left_anti")
+    kept_cols = [c for c in columns if c != key and (c in preserve or c in target_only or c not in change_cols)]
+    previous = target.select(key, *[F.col(c).alias(f"_t_{c}") for c in kept_cols]).join(
+        change_keys, key, "left_semi"
+    ).withColumn("_in_t", F.lit(True))
+    changed = changes.join(previous, key, "left")
     out = []
     for col in columns:
-        tv = F.col(f"t_{col}")
         if col == key:
-            value = F.when(in_t, tv).otherwise(F.col(f"c_{col}"))
-        elif col in preserve:
-            value = F.when(in_t, tv).otherwise(F.col(f"c_{col}") if col in change_cols else F.lit(None))
-        elif col in target_only or col not in change_cols:
-            value = tv
+            value = F.col(key)
+        elif col in kept_cols:
+            tv = F.col(f"_t_{col}")
+            if col in preserve and col in change_cols:
+                value = F.when(F.col("_in_t"), tv).otherwise(F.col(col))
+            else:
+                value = tv
         else:
-            value = F.when(in_c, F.col(f"c_{col}")).otherwise(tv)
+            value = F.col(col)
         out.append(value.cast(target.schema[col].dataType).alias(col))
-    return joined.select(*out)
+    return untouched.select(*columns).unionByName(changed.select(*out))
