@@ -8,6 +8,8 @@ Queries (each with its own checkpoint under ``checkpoint_root``):
 - ``active_users``, ``page_views``, ``product_views``, ``cart_adds``:
   5-minute tumbling windows behind a 10-minute watermark, appended once
   closed. Each branch filters first, so its watermark follows its own events;
+- ``distinct_active_users``: distinct users per closed window and type, by
+  chaining two stateful aggregations;
 - ``fan_out``: ``foreachBatch`` handing every micro-batch to the live totals
   (event-type minute buckets, stream-wide minute buckets, per-user last
   seen, page and product popularity) and then to the forwarder.
@@ -32,7 +34,7 @@ from lumenflow.sources import broker
 
 # Version of the queries' shapes and output layout. Checkpoints only resume
 # queries of the same shape, so a change to either gets fresh folders.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 WINDOW_BRANCHES = {
     "active_users_by_window": (None, "event_type", "active_users"),
@@ -70,6 +72,26 @@ def _closed_windows(valid: DataFrame, event_type: str | None, key: str, measure:
     )
 
 
+def _closed_distinct_users(valid: DataFrame) -> DataFrame:
+    """Distinct users per closed window and event type.
+
+    Streams reject distinct counts, so two stateful aggregations are chained:
+    one row per (window, type, user) first, then a count per (window, type).
+    Both run in append mode behind the same watermark, so a window is counted
+    once, when it closes.
+    """
+    users = (
+        valid.withWatermark("timestamp", "10 minutes")
+        .groupBy(F.window("timestamp", "5 minutes").alias("w"), "event_type", "user_id")
+        .agg(F.count(F.lit(1)).alias("_events"))
+    )
+    counts = users.groupBy("w", "event_type").agg(F.count(F.lit(1)).alias("active_users"))
+    return counts.select(
+        utc_wall("w.start").alias("window_start"), utc_wall("w.end").alias("window_end"), "event_type",
+        F.col("active_users").cast("bigint"), utc_wall(F.current_timestamp()).alias("processed_at"),
+    )
+
+
 # Live totals are sharded by a hash of their key; a micro-batch rewrites only
 # the shards its events touch, as a new version named by the batch id.
 SHARDS = 64
@@ -202,6 +224,8 @@ def start_activity_stream(
     for name, (event_type, key, measure) in WINDOW_BRANCHES.items():
         queries.append(writer(_closed_windows(valid, event_type, key, measure), name).format("parquet")
                        .start(f"{out}/events/{name}"))
+    queries.append(writer(_closed_distinct_users(valid), "distinct_active_users_by_window").format("parquet")
+                   .start(f"{out}/events/distinct_active_users_by_window"))
     queries.append(writer(valid, "fan_out").foreachBatch(lambda df, bid: fan_out_batch(df, bid, out)).start())
     return queries
 

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from lumenflow.functions.common import utc_wall
 from lumenflow.operators import activity as ops
 from lumenflow.sources import broker
 from lumenflow.streaming import activity as stream
@@ -66,3 +67,21 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
     batch = ops.closed_window_counts(valid, "page", F.count(F.lit(1)), "view_count")
     assert windows.count() > 0
     assert windows.join(batch, ["window_start", "page"], "left_anti").count() <= windows.count()
+
+
+def test_distinct_users_stream_matches_batch_on_closed_windows(spark, sf0001, scratch):
+    folder = os.path.join(scratch, "stream_distinct")
+    out, ckpt = f"{folder}/out", f"{folder}/ckpt"
+    stream.run_until_caught_up(stream.start_activity_stream(
+        spark, f"{sf0001}/activity_messages.parquet", out, ckpt))
+    got = spark.read.parquet(f"{out}/events/distinct_active_users_by_window").drop("processed_at")
+    valid = broker.valid_events(broker.parse_events(spark.read.parquet(f"{sf0001}/activity_messages.parquet")))
+    # one micro-batch: nothing is late inside it, and windows closed by its watermark are emitted
+    horizon = valid.agg(F.max("timestamp")).first()[0]
+    timed = valid.where(F.col("timestamp").isNotNull())
+    want = (timed.groupBy(F.window("timestamp", "5 minutes").alias("w"), "event_type")
+            .agg(F.count_distinct("user_id").alias("active_users"))
+            .where(F.col("w.end") <= F.lit(horizon) - F.expr("INTERVAL 10 MINUTES")))
+    want = want.select(utc_wall("w.start").alias("window_start"), utc_wall("w.end").alias("window_end"),
+                       "event_type", F.col("active_users").cast("bigint"))
+    assert spark_rows(got) == spark_rows(want)
