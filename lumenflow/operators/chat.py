@@ -370,3 +370,28 @@ def unread_counts(members: DataFrame, messages: DataFrame, receipts: DataFrame)
         "viewer_id", "chat_id", total.cast("bigint").alias("messages"),
         (total - F.coalesce("read", F.lit(0))).cast("bigint").alias("unread"),
     )
+
+
+def chat_activity_by_day(messages: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per chat and calendar day: messages sent, distinct senders, receipts recorded.
+
+    Receipts are attributed to the chat of their message and to the day they
+    were read. Both sides are aggregated per (chat, day) before they meet, so
+    a busy chat is combined map-side in every task.
+    """
+    sent = messages.groupBy("chat_id", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("sender_id").alias("senders")
+    )
+    located = receipts.join(messages.select(F.col("id").alias("message_id"), "chat_id"), "message_id", "inner")
+    read = located.groupBy(F.col("chat_id").alias("r_chat"), F.to_date("read_at").alias("r_day")).agg(
+        F.count(F.lit(1)).alias("reads"))
+    # NULL chat ids and days are groups of their own on both sides: match null-safely
+    both = sent.join(read, F.col("chat_id").eqNullSafe(F.col("r_chat")) & F.col("day").eqNullSafe(F.col("r_day")),
+                     "full_outer")
+    return both.select(
+        F.when(F.col("messages").isNotNull(), F.col("chat_id")).otherwise(F.col("r_chat")).alias("chat_id"),
+        F.when(F.col("messages").isNotNull(), F.col("day")).otherwise(F.col("r_day")).alias("day"),
+        F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
+        F.coalesce("senders", F.lit(0)).cast("bigint").alias("senders"),
+        F.coalesce("reads", F.lit(0)).cast("bigint").alias("reads"),
+    )

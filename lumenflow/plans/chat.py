@@ -170,3 +170,8 @@ def chat_unread_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per membership: messages in the chat and how many the member has not read."""
     return ops.unread_counts(_t(spark, root, "chat_members"), _t(spark, root, "chat_messages"),
                              _receipts(spark, root))
+
+
+def chat_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per chat and day: messages, distinct senders and receipts."""
+    return ops.chat_activity_by_day(_t(spark, root, "chat_messages"), _receipts(spark, root))

@@ -273,3 +273,16 @@ FROM chat_members m
 """
 
 ORACLES["chat_unread_counts"] = CHAT_UNREAD_COUNTS_SQL
+
+CHAT_ACTIVITY_BY_DAY_SQL = f"""
+WITH r AS ({RECORD_RECEIPTS_SQL}),
+sent AS (SELECT chat_id, CAST(created_at AS DATE) AS day, count(*) AS messages, count(DISTINCT sender_id) AS senders
+         FROM chat_messages GROUP BY ALL),
+rd AS (SELECT m.chat_id, CAST(r.read_at AS DATE) AS day, count(*) AS reads
+       FROM r JOIN chat_messages m ON m.id = r.message_id GROUP BY ALL)
+SELECT coalesce(sent.chat_id, rd.chat_id) AS chat_id, coalesce(sent.day, rd.day) AS day,
+       coalesce(messages, 0) AS messages, coalesce(senders, 0) AS senders, coalesce(reads, 0) AS reads
+FROM sent FULL OUTER JOIN rd ON sent.chat_id IS NOT DISTINCT FROM rd.chat_id AND sent.day IS NOT DISTINCT FROM rd.day
+"""
+
+ORACLES["chat_activity_by_day"] = CHAT_ACTIVITY_BY_DAY_SQL
