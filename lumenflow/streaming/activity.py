@@ -51,8 +51,21 @@ def stream_glob(path: str) -> str:
     return path.rstrip("/") + "*"
 
 
-def read_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker messages as a stream from landed Parquet files (same columns as the broker source)."""
+def read_messages(
+    spark: SparkSession,
+    path: str | None = None,
+    max_files_per_trigger: int | None = None,
+    kafka_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Broker messages as a stream.
+
+    With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe``,
+    ``startingOffsets``, ...) the topic is read directly with Spark's Kafka
+    source, whose columns are the ones used here; otherwise landed Parquet
+    files with the same columns are read from ``path``.
+    """
+    if kafka_options:
+        return spark.readStream.format("kafka").options(**kafka_options).load()
     reader = spark.readStream.schema(RAW_SCHEMAS["activity_messages"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -209,11 +222,17 @@ def start_activity_stream(
     checkpoint_root: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    kafka_options: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
-    """Start every query of the activity job; returns the running queries."""
+    """Start every query of the activity job; returns the running queries.
+
+    ``available_now`` processes what is there and stops (batch-like runs and
+    tests); otherwise the queries run with the default trigger until stopped.
+    """
     out = out_root.rstrip("/")
     ckpt = checkpoint_root.rstrip("/")
-    valid = broker.valid_events(broker.parse_events(read_messages(spark, source_path, max_files_per_trigger)))
+    messages = read_messages(spark, source_path, max_files_per_trigger, kafka_options)
+    valid = broker.valid_events(broker.parse_events(messages))
 
     def writer(df: DataFrame, name: str, mode: str = "append"):
         w = df.writeStream.outputMode(mode).option("checkpointLocation", f"{ckpt}/{name}").queryName(
