@@ -45,19 +45,29 @@ def state_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = _context_checkpoint_dir(spark)
     if not configured:
         configured = warehouse_root(spark) + "/_lumenflow_state"
     return configured.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext manage this server-side
+        return None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     """Make ``DataFrame.checkpoint()`` usable, keeping a directory already set."""
-    current = spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark)
     if current:
         return current
     root = state_root(spark) + "/rdd"
-    spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:  # sessions without a local SparkContext use the server's setting
+        return None
     return root
 
 

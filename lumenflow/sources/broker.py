@@ -30,8 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        slices = df.rdd.getNumPartitions()
+    except Exception:  # sessions without direct access to the scan's partitions
+        return df
+    if slices < cores:
         return df.repartition(cores)
     return df
 
