@@ -96,3 +96,31 @@ def upsert_customers(dimension: DataFrame, staged: DataFrame) -> DataFrame:
     return merge_upsert(
         dimension.select(*CUSTOMER_DIM_COLUMNS), staged, "customer_id", preserve=["created_at", "segment"]
     )
+
+
+def source_overlap(conformed: DataFrame) -> DataFrame:
+    """Per customer: how many extract rows competed, from which sources, which won,
+    and whether the competing rows disagree on email or phone.
+
+    An audit of the source precedence (file beats CRM beats database): it
+    shows where a lower-ranked, possibly newer, value was overridden. One
+    aggregate per customer, combined map-side; the source list holds at most
+    the three source names.
+    """
+    rank = F.create_map(*[x for k, v in SOURCE_RANK.items() for x in (F.lit(k), F.lit(v))])[F.col("source")]
+    precedence = F.struct(
+        F.coalesce(rank, F.lit(0)), F.col("updated_at").isNotNull(),
+        F.coalesce(F.col("updated_at"), F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")),
+        F.coalesce(F.col("_pos_object"), F.lit("")), F.coalesce(F.col("_pos_row"), F.lit(-1)),
+    )
+    grouped = conformed.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.array_sort(F.collect_set("source")).alias("sources"),
+        F.max_by("source", precedence).alias("survivor"),
+        F.count_distinct(F.coalesce("email", F.lit("\u0000"))).alias("_emails"),
+        F.count_distinct(F.coalesce("phone", F.lit("\u0000"))).alias("_phones"),
+    )
+    return grouped.select(
+        "customer_id", F.col("candidates").cast("bigint"), "sources", "survivor",
+        ((F.col("_emails") > 1) | (F.col("_phones") > 1)).alias("conflicting"),
+    )

@@ -116,3 +116,8 @@ __all__ = [
     "conformed_customer_sources", "dedupe_customers", "customer_staging", "customer_dim_upsert",
     "run_customer_pipeline", "customer_integration", "customer_run_summary",
 ]
+
+
+def customer_source_overlap(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Per customer in this run's extracts: competing rows, sources, survivor, conflicts."""
+    return ops.source_overlap(_conformed(spark, root, as_of))

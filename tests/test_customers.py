@@ -172,3 +172,21 @@ def test_pipeline_rerun_changes_nothing(spark, sf001, scratch):
                                               dimension_path=f"{out}/warehouse/customer_dim/"
                                               "customer_pipeline_20260301_120000")
     assert spark_rows(dim2) == first
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_source_overlap_matches_brute_force(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    conformed = customers.conformed_customer_sources(spark, root).toPandas()
+    conformed = conformed[conformed.customer_id.notna()]
+    survivors = {r["customer_id"]: r["source"] for r in customers.dedupe_customers(spark, root).collect()}
+    got = {r["customer_id"]: r for r in customers.customer_source_overlap(spark, root).collect()}
+    assert set(got) == set(survivors)
+    for cid, rows in conformed.groupby("customer_id"):
+        r = got[cid]
+        assert r["candidates"] == len(rows)
+        assert r["sources"] == sorted(set(rows.source))
+        assert r["survivor"] == survivors[cid]
+        emails = set(rows.email.where(rows.email.notna(), "\0"))
+        phones = set(rows.phone.where(rows.phone.notna(), "\0"))
+        assert r["conflicting"] == (len(emails) > 1 or len(phones) > 1)

@@ -91,3 +91,15 @@ def test_active_set_ends_only_after_stream_wide_idle(spark):
     assert active_user_set(events, "2026-02-28 03:00:00").count() == 0
     gap = _events(spark, [("A", "login", 0, None), ("B", "login", 61, None)])
     assert [r["user_id"] for r in active_user_set(gap, "2026-02-28 01:30:00").collect()] == ["B"]
+
+
+def test_global_position_after_an_adaptive_join(spark):
+    # rows produced by a join whose shuffle adaptive execution coalesces
+    left = spark.range(0, 3000).select((F.col("id") % 997).alias("k"), F.col("id").alias("v"))
+    right = spark.range(0, 997).select(F.col("id").alias("k"), (F.col("id") * 7 % 13).alias("w"))
+    joined = left.join(right, "k").select("v", "w")
+    ranked = global_position(joined, [F.col("w").desc(), F.col("v")])
+    rows = ranked.select("position", "v", "w").collect()
+    assert sorted(r["position"] for r in rows) == list(range(1, 3001))
+    ordered = [r["v"] for r in sorted(rows, key=lambda r: r["position"])]
+    assert ordered == [v for v, _ in sorted(((r["v"], r["w"]) for r in rows), key=lambda t: (-t[1], t[0]))]
