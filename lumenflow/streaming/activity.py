@@ -34,7 +34,7 @@ from lumenflow.sources import broker
 
 # Version of the queries' shapes and output layout. Checkpoints only resume
 # queries of the same shape, so a change to either gets fresh folders.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 WINDOW_BRANCHES = {
     "active_users_by_window": (None, "event_type", "active_users"),
@@ -223,12 +223,22 @@ def start_activity_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     kafka_options: dict[str, str] | None = None,
+    rocksdb_state: bool = True,
 ) -> list[StreamingQuery]:
     """Start every query of the activity job; returns the running queries.
 
     ``available_now`` processes what is there and stops (batch-like runs and
     tests); otherwise the queries run with the default trigger until stopped.
+    With ``rocksdb_state`` the window state lives in RocksDB on local disk
+    (checkpointed to the shared folder) instead of executor memory, so many
+    open windows and keys do not pressure the heap. The provider is a session
+    setting and must stay the same for the life of a checkpoint.
     """
+    if rocksdb_state:
+        spark.conf.set(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     out = out_root.rstrip("/")
     ckpt = checkpoint_root.rstrip("/")
     messages = read_messages(spark, source_path, max_files_per_trigger, kafka_options)
