@@ -282,10 +282,19 @@ def search_chats(chats: DataFrame, members: DataFrame, accounts: DataFrame, term
     return rows.where(hit).select("viewer_id", "chat_id")
 
 
+def lookup_profiles(keys: DataFrame, accounts: DataFrame, by: str = "id") -> DataFrame:
+    """Public profiles for a table of lookup keys, matched on ``by`` (``id`` or
+    ``username``); keys without an account give no row. The password column
+    is never selected, so it cannot leak through a later ``select("*")``."""
+    if by not in ("id", "username"):
+        raise ValueError("profiles are looked up by id or username")
+    return keys.join(accounts.select(*PUBLIC_ACCOUNT_COLUMNS), by, "inner")
+
+
 def lookup_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Profile lookups answered in bulk; the password column is never selected."""
+    """Profile lookups of ``get_user`` requests answered in bulk."""
     asks = requests.where(F.col("kind") == "get_user").select("seq", F.col("target_user_id").alias("id"))
-    return asks.join(accounts.select(*PUBLIC_ACCOUNT_COLUMNS), "id", "inner").select("seq", *PUBLIC_ACCOUNT_COLUMNS)
+    return lookup_profiles(asks, accounts, "id").select("seq", *PUBLIC_ACCOUNT_COLUMNS)
 
 
 PRESENCE_KINDS = {"login": "online", "connect": "online", "logout": "offline", "disconnect": "offline"}
