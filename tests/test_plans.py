@@ -39,3 +39,24 @@ def test_summaries_read_only_needed_columns(spark, sf0001):
     plan = _plan(sales.sales_by_date(spark, sf0001))
     assert "products.parquet" not in plan and "customer_dim.parquet" not in plan
     assert "ReadSchema: struct<transaction_id:string,line_total:decimal(18,2)>" in plan
+
+
+TZ_JOBS = [activity.active_users_by_window, activity.raw_event_sink, chat.chat_labels, customers.crm_contacts_since,
+           sales.sales_by_date, activity.event_type_counters]
+
+
+@pytest.mark.parametrize("job", TZ_JOBS, ids=[j.__name__ for j in TZ_JOBS])
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001, job):
+    from tests.oracle import spark_rows
+
+    def rows():
+        df = job(spark, sf0001)
+        return spark_rows(df.drop("processed_at") if "processed_at" in df.columns else df)
+
+    before = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after == before
