@@ -51,3 +51,29 @@ def test_patches_equal_sequential(spark, patches):
     got = sorted(tuple(r) for r in patch_profiles(req, acc).collect())
     want = [tuple(None if v != v else v for v in w) for w in patch_model(acc.toPandas(), req.toPandas())]
     assert got == want
+
+
+EVENTS = ("partition int, offset bigint, broker_time timestamp, event_id string, user_id string, event_type string, "
+          "page string, product_id string, timestamp timestamp")
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 3600), st.one_of(st.none(), st.integers(-1800, 3600))),
+                min_size=1, max_size=60))
+def test_watermark_equals_sequential_rule(spark, arrivals):
+    from lumenflow.operators.activity import on_time
+
+    base = dt.datetime(2026, 2, 28, tzinfo=dt.timezone.utc)
+    # made-up events: (broker arrival second, event time offset in seconds or None)
+    rows = [(i % 3, i, base + dt.timedelta(seconds=b), f"e{i}", "u", "t", None, None,
+             None if e is None else base + dt.timedelta(seconds=e)) for i, (b, e) in enumerate(arrivals)]
+    df = spark.createDataFrame(rows, EVENTS)
+    got = sorted(r["offset"] for r in on_time(df, chunk_seconds=10).collect())
+    kept, seen = [], None
+    for row in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
+        t = row[8]
+        if t is not None and (seen is None or t > seen - dt.timedelta(minutes=10)):
+            kept.append(row[1])
+        if t is not None:
+            seen = t if seen is None else max(seen, t)
+    assert got == sorted(kept)
