@@ -37,11 +37,15 @@ def profile_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _email_at(history: DataFrame, originals: DataFrame, probes: DataFrame, who: str) -> DataFrame:
     """Email of account ``who`` just before each probe's ``seq``: the target of its
-    last accepted email request before it, else its original email."""
-    earlier = probes.join(
-        history.withColumnRenamed("actor_id", who).withColumnRenamed("seq", "_hseq"), who, "left"
-    ).where(F.col("_hseq").isNull() | (F.col("_hseq") < F.col("seq")))
-    last = earlier.groupBy("seq", who).agg(F.max_by("target", "_hseq").alias("_last"), F.max("_hseq").alias("_any"))
+    last accepted email request before it, else its original email.
+
+    The "before" test sits in the join condition, so a probe whose account
+    has accepted requests only after it still keeps a row (and its original
+    email) instead of vanishing.
+    """
+    h = history.select(F.col("actor_id").alias("_hwho"), F.col("seq").alias("_hseq"), F.col("target").alias("_ht"))
+    earlier = probes.join(h, (F.col(who) == F.col("_hwho")) & (F.col("_hseq") < F.col("seq")), "left")
+    last = earlier.groupBy("seq", who).agg(F.max_by("_ht", "_hseq").alias("_last"), F.max("_hseq").alias("_any"))
     return last.join(originals.withColumnRenamed("id", who), who, "left").select(
         "seq", who, F.when(F.col("_any").isNotNull(), F.col("_last")).otherwise(F.col("orig")).alias(f"{who}_email")
     )

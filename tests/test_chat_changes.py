@@ -84,3 +84,17 @@ def test_email_freed_by_an_earlier_change_can_be_taken(spark):
     assert by_id[2][3] == "a@x" and by_id[2][5] == "222"
     assert by_id[3][3] == "c@x" and by_id[3][1] == "Cyd"
     assert by_id[1][4] == ""
+
+
+def test_later_decisions_do_not_hide_an_earlier_holder(spark):
+    accounts = _accounts(spark, [(1, "ann", "a@x", "A", "A", "1"), (2, "bob", "b@x", "B", "B", "2"),
+                                 (4, "dee", "d@x", "D", "D", "4")])
+    requests = _requests(spark, [
+        (3, "update_profile", 4, {"email": "b@x"}),   # rejected: bob holds it
+        (5, "update_profile", 1, {"email": "b@x"}),   # still rejected: bob only moves at seq 7
+        (7, "update_profile", 2, {"email": "c@x"}),   # accepted
+    ])
+    want = patch_model(accounts.toPandas(), requests.toPandas())
+    got = sorted(tuple(r) for r in patch_profiles(requests, accounts).collect())
+    assert got == [tuple(None if pd.isna(v) else v for v in w) for w in want]
+    assert {r[0]: r[3] for r in got} == {2: "c@x"}
