@@ -85,3 +85,41 @@ def test_distinct_users_stream_matches_batch_on_closed_windows(spark, sf0001, sc
     want = want.select(utc_wall("w.start").alias("window_start"), utc_wall("w.end").alias("window_end"),
                        "event_type", F.col("active_users").cast("bigint"))
     assert spark_rows(got) == spark_rows(want)
+
+
+def _land(spark, folder, name, times, start_offset):
+    """Write one landed broker file of page views at the given event times (made up for the test)."""
+    import datetime as dt
+    import json as js
+
+    base = dt.datetime(2026, 2, 28, 10, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for i, t in enumerate(times):
+        event = {"event_id": f"{name}-{i}", "user_id": "u1", "session_id": "s", "event_type": "page_view",
+                 "page": "/a", "product_id": None, "category_id": None,
+                 "timestamp": None if t is None else f"2026-02-28T{t}:00Z", "device": None, "browser": None,
+                 "ip_address": None, "country": None, "city": None}
+        rows.append((b"u1", js.dumps(event).encode(), "user-activity", 0, start_offset + i,
+                     base + dt.timedelta(minutes=start_offset + i), 0))
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, "
+                                     "timestamp timestamp, timestampType int")
+    df.coalesce(1).write.parquet(f"{folder}/staging/{name}")
+    (part,) = [f for f in os.listdir(f"{folder}/staging/{name}") if f.endswith(".parquet")]
+    os.rename(f"{folder}/staging/{name}/{part}", f"{folder}/source/{name}.parquet")
+
+
+def test_windows_close_with_the_watermark_across_batches(spark, scratch):
+    folder = os.path.join(scratch, "stream_late")
+    os.makedirs(f"{folder}/source")
+    out, ckpt = f"{folder}/out", f"{folder}/ckpt"
+    steps = [(["10:00", "10:04", None], []), (["10:05", "10:01"], []),
+             (["10:30"], [("10:00", 3), ("10:05", 1)]), (["10:02"], []), (["11:00"], [("10:30", 1)])]
+    seen = []
+    for n, (times, emitted) in enumerate(steps):
+        _land(spark, folder, f"f{n}", times, n * 10)
+        stream.run_until_caught_up(stream.start_activity_stream(spark, f"{folder}/source/", out, ckpt))
+        path = f"{out}/events/page_views_by_window"
+        rows = spark.read.parquet(path).collect() if os.path.exists(path) else []
+        now = sorted((r["window_start"].strftime("%H:%M"), r["view_count"]) for r in rows)
+        assert now == sorted(seen + emitted), (n, now)
+        seen = now
