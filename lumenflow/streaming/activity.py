@@ -280,3 +280,30 @@ def live_event_type_counters(spark: SparkSession, out_root: str, at: str | None
     """Event-type counters from the live minute buckets, at ``at`` or the latest event time."""
     buckets = read_live(spark, out_root, "event_type_buckets")
     return ops.counters_from_buckets(buckets, at, ttl_hours)
+
+
+def live_popular(spark: SparkSession, out_root: str, key: str = "page", k: int | None = None) -> DataFrame:
+    """Ranked live popularity (``page`` or ``product_id``); rows with position <= k when given."""
+    from lumenflow.operators.positions import global_position
+
+    name = "page_totals" if key == "page" else "product_totals"
+    ranked = global_position(read_live(spark, out_root, name), [F.col("view_count").desc(), F.col(key).asc()])
+    ranked = ranked.select(key, "view_count", "position")
+    return ranked if k is None else ranked.where(F.col("position") <= k)
+
+
+def live_active_user_set(spark: SparkSession, out_root: str, idle_hours: int = 1) -> DataFrame:
+    """Users seen since the stream was last idle for more than ``idle_hours``,
+    evaluated at the latest event time, from the live minute buckets and
+    per-user last-seen times."""
+    from pyspark.sql import Window
+
+    buckets = read_live(spark, out_root, "stream_buckets")
+    idle = F.expr(f"INTERVAL {int(idle_hours)} HOURS")
+    previous = F.lag("last_time").over(Window.orderBy("bucket"))  # one row per busy minute
+    starts = buckets.withColumn("_starts", previous.isNull() | ((F.col("first_time") - previous) > idle))
+    period_start = starts.where("_starts").agg(F.max("first_time")).scalar()
+    users = read_live(spark, out_root, "user_last_seen")
+    return users.where(F.col("last_time") >= period_start).select(
+        "user_id", utc_wall("last_time").alias("last_seen")
+    )

@@ -123,3 +123,16 @@ def test_windows_close_with_the_watermark_across_batches(spark, scratch):
         now = sorted((r["window_start"].strftime("%H:%M"), r["view_count"]) for r in rows)
         assert now == sorted(seen + emitted), (n, now)
         seen = now
+
+
+def test_live_reads_match_batch(spark, sf0001, scratch):
+    folder = os.path.join(scratch, "stream_live")
+    out, ckpt = f"{folder}/out", f"{folder}/ckpt"
+    stream.run_until_caught_up(stream.start_activity_stream(spark, f"{sf0001}/activity_messages.parquet", out, ckpt))
+    valid = broker.valid_events(broker.parse_events(spark.read.parquet(f"{sf0001}/activity_messages.parquet")))
+    assert spark_rows(stream.live_popular(spark, out, "product_id")) == spark_rows(
+        ops.popularity(valid, "product_view", "product_id"))
+    top = stream.live_popular(spark, out, "page", k=3).collect()
+    assert sorted(r["position"] for r in top) == [1, 2, 3]
+    latest = valid.agg(F.max("timestamp")).first()[0].strftime("%Y-%m-%d %H:%M:%S.%f")
+    assert spark_rows(stream.live_active_user_set(spark, out)) == spark_rows(ops.active_user_set(valid, latest))
