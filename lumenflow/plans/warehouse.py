@@ -114,14 +114,13 @@ def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, loca
     load("warehouse", "fact_sales", sales_fact(spark, root, as_of))
     from lumenflow.operators import sales as sales_ops
     from lumenflow.plans import activity, chat, customers, sales
+    from lumenflow.session import cut_lineage
 
-    enriched = sales.enriched_sales(spark, root, as_of)
+    # one grouping-sets pass over the enriched lines feeds all four summaries
+    sets = cut_lineage(sales_ops.summary_sets(sales.enriched_sales(spark, root, as_of)))
     sales_run = make_execution_id("sales", as_of)
-    for name, build in [("sales_by_category", sales_ops.sales_by_category),
-                        ("sales_by_segment", sales_ops.sales_by_segment),
-                        ("sales_by_date", sales_ops.sales_by_date),
-                        ("customer_purchase_frequency", sales_ops.customer_frequency)]:
-        load("analytics", name, stamp_run(build(enriched), sales_run, as_of))
+    for name in ["sales_by_category", "sales_by_segment", "sales_by_date", "customer_purchase_frequency"]:
+        load("analytics", name, stamp_run(sales_ops.split_summary(sets, name), sales_run, as_of))
     load("analytics", "product_performance", stamp_run(product_performance(spark, root), sales_run, as_of))
     processed = F.lit(as_of).cast("timestamp_ntz")
     load("events", "user_activity_events", activity.raw_event_sink(spark, root))

@@ -17,6 +17,9 @@ def test_warehouse_setup_creates_and_loads(spark, sf001, scratch):
     assert fact_rows == warehouse.sales_fact(spark, sf001).count()
     view = spark.table("lf_analytics.sales_trend")
     assert spark_rows(view) == spark_rows(warehouse.sales_trend(spark, sf001))
+    from lumenflow.plans import sales
+    loaded = spark.table("lf_analytics.sales_by_segment").drop("etl_execution_id", "etl_timestamp")
+    assert spark_rows(loaded) == spark_rows(sales.sales_by_segment(spark, sf001))
 
 
 def test_product_upsert_is_idempotent_and_keeps_created_at(spark, sf001):
