@@ -55,3 +55,11 @@ def test_sales_by_date_groups_hours_of_one_day(spark):
     from lumenflow.operators.sales import sales_by_date
     assert sales_by_date(df).count() == 1
     assert sales_by_date(df, grain="raw").count() == 2
+
+
+def test_failed_run_is_recorded_not_raised(spark, scratch):
+    out = f"{scratch}/sales_failed"
+    record = sales.sales_analytics(spark, f"{scratch}/no_such_tables", out_root=out).collect()[0]
+    assert record["status"] == "failed" and record["records_processed"] is None and record["error"]
+    logged = spark.read.parquet(f"{out}/ops/etl_run_log").collect()
+    assert [r["status"] for r in logged] == ["failed"]
