@@ -190,3 +190,15 @@ def test_source_overlap_matches_brute_force(spark, data_dir, folder):
         emails = set(rows.email.where(rows.email.notna(), "\0"))
         phones = set(rows.phone.where(rows.phone.notna(), "\0"))
         assert r["conflicting"] == (len(emails) > 1 or len(phones) > 1)
+
+
+def test_failed_customer_run_is_recorded(spark, sf0001, scratch, tmp_path):
+    # a dimension exists but the sources do not: the run fails and says so
+    root = str(tmp_path / "broken")
+    spark.read.parquet(f"{sf0001}/customer_dim.parquet").write.parquet(f"{root}/customer_dim.parquet")
+    out = f"{scratch}/customer_failed"
+    dim, record = customers.run_customer_pipeline(spark, root, out_root=out)
+    rec = record.first()
+    assert rec["status"] == "failed" and rec["records_processed"] is None and rec["error"]
+    assert dim.count() == spark.read.parquet(f"{sf0001}/customer_dim.parquet").count()
+    assert spark.read.parquet(f"{out}/ops/etl_run_log").count() == 1
