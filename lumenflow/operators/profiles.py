@@ -69,11 +69,21 @@ def decide_email_requests(email_requests: DataFrame, accounts: DataFrame, max_ro
     shared = originals.groupBy(F.col("orig").alias("target")).agg(F.count(F.lit(1)).alias("_holders")).where(
         F.col("_holders") > 1).select("target", F.lit(True).alias("_shared"))
     holders0 = originals.select(F.col("orig").alias("target"), F.col("id").alias("holder"))
-    undecided, left = cut_lineage_counted(
-        email_requests.select("seq", "actor_id", "target").join(shared, "target", "left")
-        .withColumn("_shared", F.coalesce("_shared", F.lit(False)))
-    )
-    decided = spark.createDataFrame([], "seq bigint, actor_id bigint, target string, accepted boolean")
+    claims = email_requests.select("seq", "actor_id", "target").join(shared, "target", "left").withColumn(
+        "_shared", F.coalesce("_shared", F.lit(False)))
+    # A claim is uncontested when no other account holds its email at the
+    # start and no other account ever claims it: nobody else can hold that
+    # email, so it is accepted whatever the order. Only contested claims need
+    # rounds; the uncontested ones enter them as already accepted history.
+    claimants = claims.groupBy("target").agg(F.count_distinct("actor_id").alias("_claimants"))
+    held_by_other = claims.join(holders0, "target").where(F.col("holder") != F.col("actor_id")).select(
+        "seq").distinct().withColumn("_held", F.lit(True))
+    flagged = claims.join(claimants, "target").join(held_by_other, "seq", "left").withColumn(
+        "_contested", (F.col("_claimants") > 1) | F.col("_held").isNotNull())
+    decided = cut_lineage(flagged.where(~F.col("_contested")).select(
+        "seq", "actor_id", "target", F.lit(True).alias("accepted")))
+    undecided, left = cut_lineage_counted(flagged.where(F.col("_contested")).select(
+        "seq", "actor_id", "target", "_shared"))
     for _ in range(max_rounds):
         if left == 0:
             break
