@@ -28,7 +28,7 @@ LEVELS = 8  # times a node may branch
 SKETCH = 128  # minwise values of which a sketch keeps one byte each
 NODE_LIMIT = 2000  # sets compared exhaustively in one place
 SETS_AT_ONCE = 1000  # full sets in one block
-# Rows of candidates (under 100 bytes each) that may be sent to every task.
+# Rows (under 100 bytes each) of a counted table that may be sent to every task.
 BROADCAST_ROWS = 500_000
 
 _ORDERS = random_words(23, SKETCH) | np.uint64(1)
@@ -85,30 +85,31 @@ def tree_nodes(sets: DataFrame, node_limit: int) -> DataFrame:
     done = None
     for depth in range(LEVELS + 1):
         large = checkpointed(level.groupBy("node").agg(F.count("*").alias("rows"), F.max("parent").alias("above")).where(F.col("rows") > node_limit))
-        if large.isEmpty():
+        found = large.count()
+        if not found:
             rest, level = level.withColumn("rows", F.lit(0).cast("long")), None
         else:
-            sized = level.join(large, "node", "left")
+            sized = level.join(F.broadcast(large) if found <= BROADCAST_ROWS else large, "node", "left")
             # Sets that stay together are alike: branching them on would only repeat them.
             splits = F.col("rows").isNotNull() & (F.col("above").isNull() | (F.col("rows") * 2 <= F.col("above"))) & F.lit(depth < LEVELS)
             rest = sized.where(~splits).withColumn("rows", F.coalesce("rows", F.lit(0)))
             chosen = F.array(*[F.struct(F.lit(k).alias("of"), F.element_at("tokens", TREES + 2 * depth + k).alias("token")) for k in (1, 2)]) if depth < LEVELS else F.array()
             level = sized.where(splits).withColumn("next", F.explode(chosen)).withColumns({"node": F.xxhash64("node", "next.of", "next.token"), "parent": F.col("rows")}).drop("next", "rows", "above") if depth < LEVELS else None
-        rest = rest.select("id", "sketch", "n_shingles", "node", "rows")
+        rest = rest.select("key", "sketch", "n_shingles", "node", "rows")
         done = rest if done is None else done.unionByName(rest)
         if level is None:
             break
     return done
 
 
-def in_blocks(df: DataFrame, key: str, rows: str, most: int) -> DataFrame:
-    """Add `group`, so that any two rows of a key share a group and groups stay near `most` rows.
+def in_blocks(df: DataFrame, family: str, member: str, rows: str, most: int) -> DataFrame:
+    """Add `group`, so that any two members of a family share a group and groups stay near `most` rows.
 
-    A key with more rows is cut into blocks of half that size, and each pair of blocks is a group.
+    A family with more `rows` is cut into blocks of half that size, and each pair of blocks is a group.
     """
     blocks = F.when(F.col(rows) > most, F.ceil(F.col(rows) * 2 / most)).otherwise(1).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("_blocks"))
-    group = F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))
+    own = F.pmod(F.xxhash64(member), F.col("_blocks"))
+    group = F.xxhash64(family, F.least("_own", "_other"), F.greatest("_own", "_other"))
     return df.withColumn("_blocks", blocks).withColumns({"_own": own, "_other": F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))}).withColumn("group", group).drop("_blocks", "_own", "_other")
 
 
@@ -151,7 +152,7 @@ def _alike(threshold: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups_together(batches):
             group, size = table["group"].to_numpy(), table["n_shingles"].to_numpy()
-            ids = table["id"].combine_chunks()
+            keys = table["key"].to_numpy()
             sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(group), -1).view(np.uint8)
             left, right = [], []
             at = np.arange(len(group))
@@ -168,7 +169,7 @@ def _alike(threshold: int):
                     right.append(same + apart)
             if left:
                 a, b = spanning_links(np.concatenate(left), np.concatenate(right), len(group))
-                yield pa.RecordBatch.from_pydict({"a": _take(ids, a), "b": _take(ids, b)})
+                yield pa.RecordBatch.from_pydict({"a": keys[a], "b": keys[b]})
 
     return compare
 
@@ -252,17 +253,18 @@ def find_near_duplicates(docs: DataFrame, *, shingle: int = 5, threshold: int =
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = checkpointed(map_batches(docs.select("doc_id", "text"), _describe(shingle), f"doc_id {kind}, n_shingles long, id binary, tokens array<int>, sketch binary"))
-    sets = checkpointed(rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")))
-    nodes = in_blocks(tree_nodes(sets, node_limit), "node", "rows", node_limit).select("group", "id", "sketch", "n_shingles")
-    looks = connected_components(nodes.repartition("group").sortWithinPartitions("group").mapInArrow(_alike(threshold), "a binary, b binary"))
+    sets = checkpointed(rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")).withColumn("key", F.xxhash64("id")))
+    # Short keys do here: two sets with one key would only be looked at together.
+    nodes = in_blocks(tree_nodes(sets, node_limit), "node", "key", "rows", node_limit).select("group", "key", "sketch", "n_shingles")
+    looks = connected_components(nodes.repartition("group").sortWithinPartitions("group", "key").mapInArrow(_alike(threshold), "a long, b long"))
     # Families of sets that look alike, each with the text of one document.
-    families = looks.withColumnRenamed("component", "look")
-    families = families.join(families.groupBy("look").agg(F.count("*").alias("rows")), "look").join(sets.select("id", "doc_id"), "id")
+    families = looks.select(F.col("id").alias("key"), F.col("component").alias("look"))
+    families = families.join(families.groupBy("look").agg(F.count("*").alias("rows")), "look").join(sets.select("key", "id", "doc_id"), "key").drop("key")
     families = checkpointed(families)
     found, largest = families.agg(F.count("*"), F.max("rows")).first()
     wanted = F.broadcast(families) if found <= BROADCAST_ROWS else families
     texts = docs.select("doc_id", "text").join(wanted, F.coalesce(docs["doc_id"].cast("string"), F.lit("")) == F.coalesce(families["doc_id"].cast("string"), F.lit(""))).select("id", "look", "rows", "text")
-    full = in_blocks(map_batches(texts, _full_sets(shingle), "id binary, look binary, rows long, shingles array<long>"), "look", "rows", sets_at_once).select("group", "id", "shingles")
+    full = in_blocks(map_batches(texts, _full_sets(shingle), "id binary, look long, rows long, shingles array<long>"), "look", "id", "rows", sets_at_once).select("group", "id", "shingles")
     links = full.repartition("group").sortWithinPartitions("group", "id").mapInArrow(_confirm(threshold), "a binary, b binary")
     if (largest or 0) > sets_at_once:
         linked = connected_components(links)
