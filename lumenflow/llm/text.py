@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 18
+PART_BYTES = 1 << 22
 BLANK = ord(" ")
 
 
@@ -153,11 +154,12 @@ def list_array(values: np.ndarray, first: np.ndarray, kind: pa.DataType) -> pa.A
 
 
 def map_batches(df: DataFrame, transform: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:
-    """Apply `transform` to each Arrow batch of `df`; tasks stay independent and nothing is shuffled."""
+    """Apply `transform` to the rows of `df`, a few megabytes at a time; tasks stay independent and nothing is shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield transform(batch)
+            rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, PART_BYTES))
+            for start in range(0, batch.num_rows, rows):
+                yield transform(batch.slice(start, rows))
 
     return df.mapInArrow(run, schema)
