@@ -81,7 +81,7 @@ def _table(docs: DataFrame, rows: list[dict], schema: str) -> DataFrame:
     return docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, *, block_chars: int = 65_536, rows_per_part: int = 20_000, cycle: int = CYCLE) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, *, block_chars: int = 65_536, rows_per_part: int = 2_000, cycle: int = CYCLE) -> DataFrame:
     """Place every document in a mixture in which each `source` keeps to its weight.
 
     Adds `block` (number of the source's block in which the document starts),
