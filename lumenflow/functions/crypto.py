@@ -2,8 +2,8 @@
 
 Values are stored as ``hex(iv):hex(ciphertext)``, AES-256-CBC with PKCS#7
 padding and a fresh random IV per value, which standard tools decrypt.
-The key is a caller-supplied 32-byte value with no default; its literal is
-added to Spark's redaction pattern so plans and logs show a placeholder.
+The key is a caller-supplied 32-byte value with no default, and it never
+becomes a literal or a setting, both of which Spark would log.
 """
 
 from __future__ import annotations
@@ -20,21 +20,17 @@ def _check_key(key: bytes) -> bytes:
     return bytes(key)
 
 
-def redact_key(spark: SparkSession, key: bytes) -> None:
-    """Make Spark redact the key's literal wherever it prints plans or settings."""
-    pattern = _check_key(key).hex()
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    if current and pattern in current:
-        return
-    combined = f"(?i){pattern}" if not current else f"{current}|(?i){pattern}"
-    spark.conf.set("spark.sql.redaction.string.regex", combined)
+def _key_column(key: bytes) -> Column:
+    """The key as a one-row subquery: plans, settings and event logs name its column but never hold its value."""
+    spark = SparkSession.active()
+    return spark.createDataFrame([(bytearray(_check_key(key)),)], "key binary").scalar()
 
 
 def encrypt_text(col: str | Column, key: bytes) -> Column:
     """AES-256-CBC of the UTF-8 text with a random IV; NULL for NULL or ''."""
     c = F.col(col) if isinstance(col, str) else col
     # Spark's CBC mode draws a random IV and returns IV || ciphertext.
-    sealed = F.lower(F.hex(F.aes_encrypt(c.cast("binary"), F.lit(_check_key(key)), F.lit("CBC"), F.lit("PKCS"))))
+    sealed = F.lower(F.hex(F.aes_encrypt(c.cast("binary"), _key_column(key), F.lit("CBC"), F.lit("PKCS"))))
     # The sealed value is referenced once, so one IV serves both halves.
     return F.when(c.isNull() | (c == ""), F.lit(None).cast("string")).otherwise(
         F.regexp_replace(sealed, "^([0-9a-f]{32})", "$1:")
@@ -45,5 +41,5 @@ def decrypt_text(col: str | Column, key: bytes) -> Column:
     """The inverse of ``encrypt_text``; any malformed value, bad padding or invalid UTF-8 gives NULL."""
     c = F.col(col) if isinstance(col, str) else col
     raw = F.unhex(F.regexp_replace(c, ":", ""))
-    opened = F.try_aes_decrypt(raw, F.lit(_check_key(key)), F.lit("CBC"), F.lit("PKCS")).cast("string")
+    opened = F.try_aes_decrypt(raw, _key_column(key), F.lit("CBC"), F.lit("PKCS")).cast("string")
     return F.when(c.rlike(CIPHER_TEXT) & F.is_valid_utf8(opened), opened)

@@ -70,7 +70,7 @@ def new_accounts(decisions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accepted signups as account rows (status ``online``), ids after the current maximum."""
     accepted = decisions.where("accepted")
     base = accounts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    numbered = global_position(accepted, [F.col("seq").asc()], "_n")
+    numbered = global_position(accepted, [F.col("seq").asc()], "_n", "bigint")
     return numbered.select(
         (base + F.col("_n")).cast("bigint").alias("id"), "username", "email", "password", "first_name", "last_name",
         F.lit(None).cast("string").alias("avatar"), F.lit("online").alias("status"),
@@ -123,7 +123,7 @@ def created_chat_rows(decisions: DataFrame, participants: DataFrame, chats: Data
     its members do.
     """
     base = chats.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    numbered = global_position(decisions.where("accepted"), [F.col("seq").asc()], "_n").withColumn(
+    numbered = global_position(decisions.where("accepted"), [F.col("seq").asc()], "_n", "bigint").withColumn(
         "id", (base + F.col("_n")).cast("bigint")
     )
     new_chats = numbered.select(
@@ -153,7 +153,7 @@ def append_messages(sends: DataFrame, messages: DataFrame) -> tuple[DataFrame, D
     """New message rows (ids after the current maximum, increasing with seq) and
     the sender's receipt for each."""
     base = messages.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
-    numbered = global_position(sends, [F.col("seq").asc()], "_n").withColumn("id", (base + F.col("_n")).cast("bigint"))
+    numbered = global_position(sends, [F.col("seq").asc()], "_n", "bigint").withColumn("id", (base + F.col("_n")).cast("bigint"))
     new_messages = numbered.select("id", "content", "sender_id", "chat_id", "created_at",
                                    F.col("created_at").alias("updated_at"))
     new_receipts = numbered.select(F.col("id").alias("message_id"), F.col("sender_id").alias("user_id"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lumenflow.session import cut_lineage, cut_lineage_counted, ensure_checkpoint_dir
 
 
-def first_claims(requests: DataFrame, seq: str, values: Sequence[str], max_rounds: int = 10_000) -> DataFrame:
+def first_claims(requests: DataFrame, seq: str, values: Sequence[str]) -> DataFrame:
     """Accepted ``seq`` values among ``requests`` (columns ``seq`` + ``values``).
 
     Rows must already exclude requests that clash with existing rows (those
@@ -32,9 +32,7 @@ def first_claims(requests: DataFrame, seq: str, values: Sequence[str], max_round
     ensure_checkpoint_dir(spark)
     undecided, left = cut_lineage_counted(requests.select(seq, *values))
     accepted = spark.createDataFrame([], requests.select(seq).schema)
-    for _ in range(max_rounds):
-        if left == 0:
-            break
+    while left:
         ready = undecided
         for v in values:
             lowest = undecided.groupBy(v).agg(F.min(seq).alias(f"_min_{v}"))
@@ -45,6 +43,9 @@ def first_claims(requests: DataFrame, seq: str, values: Sequence[str], max_round
         remaining = undecided.join(winners.select(seq), seq, "left_anti")
         for v in values:
             remaining = remaining.join(winners.select(v), v, "left_anti")
+        before = left
         undecided, left = cut_lineage_counted(remaining)
         winners.unpersist()
+        if left == before:
+            raise RuntimeError(f"{left} requests cannot be decided; is {seq} unique and never NULL?")
     return accepted

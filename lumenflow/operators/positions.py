@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lumenflow.session import cut_lineage
 
 
-def global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1..n following ``order`` over the whole DataFrame.
+def global_position(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1..n of type ``kind`` following ``order`` over the whole DataFrame.
 
     ``order`` must be a total order (end it with a unique key) so that the
     numbering is reproducible when a task is retried. The sorted rows are
@@ -38,7 +38,7 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     )
     numbered = tagged.join(F.broadcast(offsets), "_slice")
     return numbered.withColumn(
-        name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int")
+        name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast(kind)
     ).drop("_slice", "_row", "_first", "_offset")
 
 

@@ -51,7 +51,7 @@ def _email_at(history: DataFrame, originals: DataFrame, probes: DataFrame, who:
     )
 
 
-def decide_email_requests(email_requests: DataFrame, accounts: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def decide_email_requests(email_requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """``seq, accepted`` for every request that sets an email.
 
     A request is rejected when another account holds its email at that
@@ -84,9 +84,7 @@ def decide_email_requests(email_requests: DataFrame, accounts: DataFrame, max_ro
         "seq", "actor_id", "target", F.lit(True).alias("accepted")))
     undecided, left = cut_lineage_counted(flagged.where(F.col("_contested")).select(
         "seq", "actor_id", "target", "_shared"))
-    for _ in range(max_rounds):
-        if left == 0:
-            break
+    while left:
         by_actor = undecided.groupBy("actor_id").agg(F.min("seq").alias("_a"))
         by_target = undecided.groupBy("target").agg(F.min("seq").alias("_e"))
         cand = (undecided.join(by_actor, "actor_id").join(by_target, "target")
@@ -111,8 +109,11 @@ def decide_email_requests(email_requests: DataFrame, accounts: DataFrame, max_ro
                 "accepted"),
         )
         decided = cut_lineage(decided.unionByName(verdict))
+        before = left
         undecided, left = cut_lineage_counted(undecided.join(ready.select("seq"), "seq", "left_anti"))
         ready.unpersist()
+        if left == before:
+            raise RuntimeError(f"{left} email requests cannot be decided; is seq unique and never NULL?")
     return decided.select("seq", "accepted")
 
 

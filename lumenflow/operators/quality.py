@@ -63,7 +63,7 @@ def constraint_audit(
 
 
 # Email shape: one '@', a non-empty local part, a dotted domain, no white space.
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def customer_quality_scores(dim: DataFrame, as_of: str, fresh_days: int = 365) -> DataFrame:

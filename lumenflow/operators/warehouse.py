@@ -183,5 +183,5 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
         "product_id", "product_name", "category", F.col("quantity_sold").cast("bigint"),
         revenue.cast("decimal(18,2)").alias("total_revenue"),
         profit.cast("decimal(18,2)").alias("total_profit"),
-        margin.cast("decimal(10,4)").alias("profit_margin"),
+        margin.try_cast("decimal(10,4)").alias("profit_margin"),
     )

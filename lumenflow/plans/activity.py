@@ -83,11 +83,11 @@ def forwarded_events(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_dirs(spark: SparkSession, root: str) -> tuple[str, str]:
     """Output and checkpoint folders of the activity job for one input folder."""
-    from lumenflow.session import state_root, warehouse_root
+    from lumenflow.session import folder_name, state_root, warehouse_root
 
     from lumenflow.streaming.activity import LAYOUT_VERSION
 
-    tag = "".join(ch if ch.isalnum() else "_" for ch in root.rstrip("/"))[-80:] + f"_v{LAYOUT_VERSION}"
+    tag = f"{folder_name(root)}_v{LAYOUT_VERSION}"
     return (f"{warehouse_root(spark)}/lumenflow/activity/{tag}", f"{state_root(spark)}/activity/{tag}")
 
 

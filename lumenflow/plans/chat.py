@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,14 +140,14 @@ def patch_profiles(spark: SparkSession, root: str) -> DataFrame:
 def chat_state_replay(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Apply the whole request log and publish the new chat tables.
 
-    Tables are written into a snapshot folder named after the last applied
+    Tables are written into a new snapshot folder under the last applied
     ``seq``. Only after every table is written is the inventory (table, rows,
     counted from the written files) written as the snapshot's ``_manifest``:
     readers treat a snapshot without a manifest as incomplete, which gives
     the six tables one publication point without a cross-table transaction.
     """
     from lumenflow.operators.chat_replay import replay_requests
-    from lumenflow.session import warehouse_root
+    from lumenflow.session import folder_name, warehouse_root
 
     requests = _t(spark, root, "chat_requests")
     tables = replay_requests(
@@ -153,8 +155,9 @@ def chat_state_replay(spark: SparkSession, root: str, out_root: str | None = Non
         _t(spark, root, "chat_messages"), requests,
     )
     last_seq = requests.agg(F.max("seq")).first()[0]
-    tag = "".join(ch if ch.isalnum() else "_" for ch in root.rstrip("/"))[-60:]
-    out = f"{(out_root or warehouse_root(spark) + '/lumenflow').rstrip('/')}/chat/{tag}/upto_seq={last_seq}"
+    # Each run has a folder of its own, so a rerun never touches a finished snapshot.
+    run = f"upto_seq={last_seq}/run={uuid.uuid4().hex}"
+    out = f"{(out_root or warehouse_root(spark) + '/lumenflow').rstrip('/')}/chat/{folder_name(root)}/{run}"
     inventory = None
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")

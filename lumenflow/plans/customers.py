@@ -100,8 +100,10 @@ def run_customer_pipeline(
 
 
 def customer_integration(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """The whole customer job; returns the dimension after the run."""
-    dimension, _ = run_customer_pipeline(spark, root, as_of)
+    """The whole customer job; returns the dimension after the run, and raises if the run failed (once it is logged)."""
+    dimension, record = run_customer_pipeline(spark, root, as_of)
+    if error := record.first()["error"]:
+        raise RuntimeError(f"the customer run failed: {error}")
     return dimension
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall times and adaptive execution, which
@@ -51,6 +53,11 @@ def state_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def folder_name(path: str) -> str:
+    """A folder name for what belongs to ``path``: different paths never share one."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()
+
+
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     try:
         return spark.sparkContext.getCheckpointDir()

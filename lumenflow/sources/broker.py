@@ -9,11 +9,11 @@ from lumenflow.schemas import EVENT_FIELDS
 
 # Every field is read as text first; the event time is typed separately so a
 # bad time nulls only that field.
-EVENT_TEXT_SCHEMA = ", ".join(f"`{name}` string" for name in EVENT_FIELDS) + ", `_corrupt` string"
+EVENT_TEXT_SCHEMA = ", ".join(f"`{name}`: string" for name in EVENT_FIELDS)
 
 # ISO-8601 date-time with a 'T', optional fraction up to microseconds, and a
 # zone given as 'Z' or a numeric offset. Epoch seconds or zone-less text fail.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def iso_instant(col: Column) -> Column:
@@ -21,25 +21,6 @@ def iso_instant(col: Column) -> Column:
     return F.when(col.rlike(ISO_INSTANT), F.try_to_timestamp(col))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work (JSON decoding) at least one task per core.
-
-    A topic landed as a few large files scans as a few tasks; only then are
-    the rows dealt round-robin over the cores. With the many files of a real
-    landing area the scan already has enough tasks and nothing is shuffled.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        slices = df.rdd.getNumPartitions()
-    except Exception:  # sessions without direct access to the scan's partitions
-        return df
-    if slices < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_events(messages: DataFrame) -> DataFrame:
     """Decode message values as UTF-8 JSON into the 13 event fields.
 
@@ -48,19 +29,21 @@ def parse_events(messages: DataFrame) -> DataFrame:
     Adds ``partition``, ``offset`` and ``broker_time`` for ordering.
     """
     text = F.col("value").cast("string")
+    # The parser stops after the first complete value, so the text is read as
+    # the first element of an array that an empty object ends: only with one
+    # complete object and nothing else has the array two elements.
+    closed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{EVENT_TEXT_SCHEMA}>>")
     # Decoding sits inside a generator (inline of a one-element array): later
     # filters on event fields cannot be pushed below it, so each message is
     # decoded exactly once instead of once per predicate that reads a field.
-    decoded = spread(messages).select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"), text.alias("_text"),
-        F.inline(F.array(F.from_json(
-            text, EVENT_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
-        ))),
+    decoded = messages.select(
+        "partition", "offset", F.col("timestamp").alias("broker_time"),
+        F.inline(F.array(F.struct(closed.alias("_read")))),
     )
-    complete = F.col("_corrupt").isNull() & F.trim(F.col("_text")).endswith("}")
+    complete = (F.size("_read") == 2) & F.col("_read")[0].isNotNull()
     fields = []
     for name in EVENT_FIELDS:
-        value = F.col(f"`{name}`")
+        value = F.col("_read")[0][name]
         if name == "timestamp":
             value = iso_instant(value)
         fields.append(F.when(complete, value).alias(name))

@@ -126,7 +126,7 @@ def csv_lines(body_rows: DataFrame) -> DataFrame:
 def wall_time(col: str) -> F.Column:
     """``yyyy-MM-dd HH:mm:ss`` text as TIMESTAMP_NTZ; other text gives NULL."""
     c = F.col(col)
-    well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
     return F.when(well_formed, F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 

@@ -47,8 +47,13 @@ TOTALS = ["event_type_buckets", "stream_buckets", "user_last_seen", "page_totals
 
 
 def stream_glob(path: str) -> str:
-    """A glob that matches a table stored as one file or as a folder of files."""
-    return path.rstrip("/") + "*"
+    """A glob that matches exactly this table, be it one file or a folder of files.
+
+    The stream source lists what a glob matches but takes a plain path for a
+    folder; a last character in brackets makes a glob of a full name.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_messages(
