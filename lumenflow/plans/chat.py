@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lumenflow.operators import chat as ops
 from lumenflow.operators import chat_changes as changes
+from lumenflow.session import cut_lineage
+from lumenflow.sinks import publish_snapshot
 from lumenflow.sources.tables import read_table
 
 SEARCH_TERM = "Ka"
@@ -80,20 +82,30 @@ def authorize_admin_commands(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def register_users(spark: SparkSession, root: str) -> DataFrame:
-    return changes.register_users(_t(spark, root, "chat_requests"), _t(spark, root, "chat_accounts")).select(
-        "seq", "username", "email", "accepted", "reason"
-    )
+def register_users(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Decide every signup and write the accounts with the accepted ones; returns the decisions."""
+    accounts = _t(spark, root, "chat_accounts")
+    decisions = cut_lineage(changes.register_users(_t(spark, root, "chat_requests"), accounts))
+    added = changes.new_accounts(decisions, accounts)
+    publish_snapshot(spark, root, "register_users", {"chat_accounts": accounts.select(*added.columns).unionByName(added)}, out_root)
+    return decisions.select("seq", "username", "email", "accepted", "reason")
 
 
 def chat_participants(spark: SparkSession, root: str) -> DataFrame:
     return changes.chat_participants(_t(spark, root, "chat_requests"))
 
 
-def create_chats(spark: SparkSession, root: str) -> DataFrame:
-    return changes.create_chats(_t(spark, root, "chat_requests"), _t(spark, root, "chat_accounts")).drop(
-        "received_at"
-    )
+def create_chats(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Decide every chat creation and write the chats and members with the accepted ones; returns the decisions."""
+    requests, chats, members = (_t(spark, root, name) for name in ("chat_requests", "chats", "chat_members"))
+    decisions = cut_lineage(changes.create_chats(requests, _t(spark, root, "chat_accounts")))
+    new_chats, new_members = changes.created_chat_rows(decisions, changes.chat_participants(requests), chats)
+    tables = {
+        "chats": chats.select(*new_chats.columns).unionByName(new_chats),
+        "chat_members": members.select(*new_members.columns).unionByName(new_members),
+    }
+    publish_snapshot(spark, root, "create_chats", tables, out_root)
+    return decisions.drop("received_at")
 
 
 def _sends(spark: SparkSession, root: str) -> DataFrame:
@@ -101,8 +113,19 @@ def _sends(spark: SparkSession, root: str) -> DataFrame:
                                   _t(spark, root, "chat_accounts"))
 
 
-def append_messages(spark: SparkSession, root: str) -> DataFrame:
-    return _sends(spark, root).select("seq", "chat_id", "sender_id", "content", "created_at")
+def append_messages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the messages with the accepted new ones, their receipts and the chats' last messages; returns the new ones."""
+    messages, chats = _t(spark, root, "chat_messages"), _t(spark, root, "chats")
+    sends = cut_lineage(_sends(spark, root))
+    added, receipts = changes.append_messages(sends, messages)
+    written = publish_snapshot(spark, root, "append_messages", {
+        "chat_messages": messages.select(*added.columns).unionByName(added),
+        "message_reads": receipts,
+    }, out_root)
+    publish_snapshot(spark, root, "append_messages", {
+        "last_messages": changes.last_message_pointer(chats, written["chat_messages"]),
+    }, out_root)
+    return sends.select("seq", "chat_id", "sender_id", "content", "created_at")
 
 
 def message_fan_out(spark: SparkSession, root: str) -> DataFrame:
@@ -122,13 +145,14 @@ def apply_membership(spark: SparkSession, root: str) -> DataFrame:
                                     _t(spark, root, "chat_members"), _t(spark, root, "chat_accounts"))
 
 
-def cascade_delete(spark: SparkSession, root: str, account_id: int = 1) -> DataFrame:
-    """Delete one account and its dependents; returns the chats after the delete."""
+def cascade_delete(spark: SparkSession, root: str, account_id: int = 1, out_root: str | None = None) -> DataFrame:
+    """Delete one account and its dependents and write all tables without them; returns the chats after the delete."""
     tables = changes.cascade_delete_account(
         _t(spark, root, "chat_accounts"), _t(spark, root, "chats"), _t(spark, root, "chat_members"),
         _t(spark, root, "chat_messages"), _receipts(spark, root), account_id,
     )
-    return tables["chats"].select(F.col("id").alias("chat_id"), "group_admin_id", "last_message_id")
+    written = publish_snapshot(spark, root, "cascade_delete", tables, out_root)
+    return written["chats"].select(F.col("id").alias("chat_id"), "group_admin_id", "last_message_id")
 
 
 def patch_profiles(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from lumenflow.config import RUN_AS_OF
 from lumenflow.functions.common import execution_id as make_execution_id
 from lumenflow.operators import customers as ops
 from lumenflow.session import warehouse_root
-from lumenflow.sinks import append_run_log, replace_table, run_record
+from lumenflow.sinks import append_run_log, publish_snapshot, replace_table, run_record
 from lumenflow.sources import customers as src
 from lumenflow.sources.tables import read_table, table_path
 
@@ -53,9 +53,14 @@ def customer_staging(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) ->
     return ops.clean_customers(survivors, make_execution_id("customer", as_of), as_of).select(*ops.STAGING_COLUMNS)
 
 
-def customer_dim_upsert(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """The customer dimension after merging this run's staged customers."""
-    return ops.upsert_customers(read_table(spark, root, "customer_dim"), customer_staging(spark, root, as_of))
+def customer_dim_upsert(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Merge this run's staged customers into the dimension; returns the new snapshot as written.
+
+    The staged rows are written first, since the merge reads them several times.
+    """
+    staged = publish_snapshot(spark, root, "customer_staging", {"staged": customer_staging(spark, root, as_of)}, out_root)["staged"]
+    merged = ops.upsert_customers(read_table(spark, root, "customer_dim"), staged)
+    return publish_snapshot(spark, root, "customer_dim_upsert", {"customer_dim": merged}, out_root)["customer_dim"]
 
 
 def run_customer_pipeline(

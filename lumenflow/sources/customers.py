@@ -6,9 +6,10 @@ so identifiers, phones and postal codes keep leading zeros and layouts.
 
 from __future__ import annotations
 
+import csv
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenflow.functions.common import midnight_days_before, ntz_literal, parse_instant, utc_wall
@@ -41,8 +42,6 @@ CRM_PAGE_SCHEMA = (
     + ">>"
 )
 
-CSV_SCHEMA = ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS)
-
 
 def read_changed_since(db: DataFrame, as_of: str, days: int = 1) -> DataFrame:
     """Database rows with ``updated_at`` at or after midnight ``days`` before the run.
@@ -115,12 +114,20 @@ def newest_object(objects: DataFrame, source_system: str) -> DataFrame:
     ).select("object_key", "body")
 
 
-def csv_lines(body_rows: DataFrame) -> DataFrame:
-    """Split CSV bodies into data lines (CRLF or LF), dropping the header and blank lines."""
-    lines = body_rows.select(
-        "object_key", F.posexplode(F.split("body", "\r?\n")).alias("line_no", "line")
-    )
-    return lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
+def csv_records(body_rows: DataFrame) -> DataFrame:
+    """Split CSV bodies into records (CRLF or LF), the header included; blank lines are dropped.
+
+    A line break inside quotes belongs to its field: a line before which the
+    number of quotes is odd continues the record above it.
+    """
+    lines = body_rows.select("object_key", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
+    order = Window.partitionBy("object_key").orderBy("line_no")
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+    open_before = F.coalesce(F.sum(quotes).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    records = lines.withColumn("_starts", (open_before == 0).cast("int")).withColumn("_record", F.sum("_starts").over(order))
+    whole = records.groupBy("object_key", "_record").agg(F.min("line_no").alias("line_no"), F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+    text = F.regexp_replace(F.array_join(F.col("_lines.line"), "\n"), "\r\\z", "")
+    return whole.select("object_key", "line_no", text.alias("line")).where(F.col("line") != "")
 
 
 def wall_time(col: str) -> F.Column:
@@ -133,14 +140,20 @@ def wall_time(col: str) -> F.Column:
 def read_latest_csv(objects: DataFrame, source_system: str = "file", keep_position: bool = False) -> DataFrame:
     """Rows of the newest CSV export; no date filter; empty when there is none.
 
+    Columns are found by their names in the header line; others are ignored.
     Fields are parsed with double-quote quoting (doubled quotes inside) and
     kept as text exactly as written; an empty field is NULL. Only the two time
     columns are typed, from ``yyyy-MM-dd HH:mm:ss``.
     """
-    lines = csv_lines(newest_object(objects, source_system))
-    parsed = lines.select(
+    records = csv_records(newest_object(objects, source_system))
+    header = records.where("line_no = 0").first()
+    names = [n.strip().lower() for n in next(csv.reader([header["line"].lstrip("\ufeff")]))] if header else CUSTOMER_COLUMNS
+    if missing := set(CUSTOMER_COLUMNS) - set(names):
+        raise ValueError(f"the newest export has no column {', '.join(sorted(missing))}")
+    schema = ", ".join(f"`{n}` string" if n in CUSTOMER_COLUMNS else f"`_unused_{k}` string" for k, n in enumerate(names))
+    parsed = records.where("line_no > 0").select(
         "object_key", "line_no",
-        F.from_csv("line", CSV_SCHEMA, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("r"),
+        F.from_csv("line", schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("r"),
     )
     out = parsed.select(
         "object_key", "line_no",
