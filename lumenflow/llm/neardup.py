@@ -25,6 +25,7 @@ from lumenflow.llm.text import NON_SPACE, list_array, map_batches, mix, random_w
 
 TREES = 8
 LEVELS = 8  # times a node may branch
+CHOICE = 32  # further tokens, of which each node draws two to branch by
 SKETCH = 128  # minwise values of which a sketch keeps one byte each
 NODE_LIMIT = 2000  # sets compared exhaustively in one place
 SETS_AT_ONCE = 1000  # full sets in one block
@@ -65,7 +66,7 @@ def _describe(size: int):
                 continue
             least = minwise(own)
             ids.append(set_id(own))
-            tokens.append((least >> np.uint64(8)).astype(np.uint32).view(np.int32)[: TREES + 2 * LEVELS])
+            tokens.append((least >> np.uint64(8)).astype(np.uint32).view(np.int32)[: TREES + CHOICE])
             sketches.append((least >> np.uint64(16)).astype(np.uint8).tobytes())
         columns = {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(counts, pa.int64()), "id": pa.array(ids, pa.binary()), "tokens": pa.array(tokens, pa.list_(pa.int32())), "sketch": pa.array(sketches, pa.binary())}
         return pa.RecordBatch.from_pydict(columns)
@@ -93,8 +94,7 @@ def tree_nodes(sets: DataFrame, node_limit: int) -> DataFrame:
             # Sets that stay together are alike: branching them on would only repeat them.
             splits = F.col("rows").isNotNull() & (F.col("above").isNull() | (F.col("rows") * 2 <= F.col("above"))) & F.lit(depth < LEVELS)
             rest = sized.where(~splits).withColumn("rows", F.coalesce("rows", F.lit(0)))
-            chosen = F.array(*[F.struct(F.lit(k).alias("of"), F.element_at("tokens", TREES + 2 * depth + k).alias("token")) for k in (1, 2)]) if depth < LEVELS else F.array()
-            level = sized.where(splits).withColumn("next", F.explode(chosen)).withColumns({"node": F.xxhash64("node", "next.of", "next.token"), "parent": F.col("rows")}).drop("next", "rows", "above") if depth < LEVELS else None
+            level = sized.where(splits).withColumn("place", F.explode(_drawn_places())).withColumns({"node": F.xxhash64("node", "place", F.element_at("tokens", F.col("place"))), "parent": F.col("rows")}).drop("place", "rows", "above") if depth < LEVELS else None
         rest = rest.select("key", "sketch", "n_shingles", "node", "rows")
         done = rest if done is None else done.unionByName(rest)
         if level is None:
@@ -102,6 +102,13 @@ def tree_nodes(sets: DataFrame, node_limit: int) -> DataFrame:
     return done
 
 
+def _drawn_places():
+    """Two different places in `tokens`, drawn anew by each node, so that trees miss a pair independently."""
+    one = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(CHOICE))
+    two = F.pmod(one + 1 + F.pmod(F.xxhash64("node", F.lit(2)), F.lit(CHOICE - 1)), F.lit(CHOICE))
+    return F.array(*[(place + TREES + 1).cast("int") for place in (one, two)])
+
+
 def in_blocks(df: DataFrame, family: str, member: str, rows: str, most: int) -> DataFrame:
     """Add `group`, so that any two members of a family share a group and groups stay near `most` rows.
 
