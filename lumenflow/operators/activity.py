@@ -9,6 +9,7 @@ from lumenflow.functions.common import utc_literal, utc_wall
 from lumenflow.operators.positions import global_position
 from lumenflow.operators.prefix import max_before
 from lumenflow.schemas import EVENT_FIELDS
+from lumenflow.session import cut_lineage
 
 BROKER_ORDER = ["broker_time", "partition", "offset"]
 
@@ -234,3 +235,79 @@ def late_events_by_window(branch: DataFrame, key: str = "event_type", size_minut
         key, "late_events",
     )
     return timed.unionByName(untimed)
+
+
+def active_users_over_time(valid: DataFrame, start: str, end: str, idle_hours: int = 1) -> DataFrame:
+    """Size of the active-user set at every full hour from ``start`` to ``end``.
+
+    At each hour the set holds the users seen since the whole stream was last
+    idle for more than ``idle_hours``; once the stream has been quiet that
+    long it is empty. Each user counts once in a period, at their first
+    event, so the sizes are running totals over one row per busy minute.
+    """
+    minute = 60_000_000
+    # Minutes are numbered by their end, so an event at a full hour belongs to that hour.
+    seen = cut_lineage(
+        valid.where(F.col("timestamp").isNotNull())
+        .groupBy("user_id", F.ceil(F.unix_micros("timestamp") / F.lit(minute)).alias("minute"))
+        .agg(F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+    )
+    idle = F.expr(f"INTERVAL {int(idle_hours)} HOURS")
+    by_time = Window.orderBy("minute")  # one row per busy minute: bounded by the time span
+    busy = seen.groupBy("minute").agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+    previous = F.lag("last_time").over(by_time)
+    starts = previous.isNull() | ((F.col("first_time") - previous) > idle)
+    periods = busy.withColumn("starts", F.when(starts, F.col("first_time"))).select(
+        "minute", "last_time", F.max("starts").over(by_time).alias("since"))
+    joined = (
+        seen.select("user_id", "minute").join(periods.select("minute", "since"), "minute")
+        .groupBy("user_id", "since").agg(F.min("minute").alias("minute"))
+        .groupBy("minute").agg(F.count(F.lit(1)).alias("new_users"))
+    )
+    first, last = utc_literal(start), utc_literal(end)
+    hours = valid.sparkSession.range(1).select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("at"))
+    marks = hours.select("at", F.ceil(F.unix_micros("at") / F.lit(minute)).alias("minute"))
+    line = periods.join(joined, "minute", "left").unionByName(marks, allowMissingColumns=True)
+    line = line.withColumns({"latest": F.max("last_time").over(by_time), "since": F.max("since").over(by_time)})
+    total = F.sum("new_users").over(Window.partitionBy("since").orderBy("minute"))
+    active = (F.col("at") - F.col("latest")) <= idle
+    return line.withColumn("users", total).where(F.col("at").isNotNull()).select(
+        utc_wall("at").alias("at"),
+        F.when(active, F.col("users")).otherwise(0).cast("bigint").alias("active_users"),
+        F.when(active, utc_wall("since")).alias("active_since"),
+    )
+
+
+def product_funnel(valid: DataFrame, products: DataFrame) -> DataFrame:
+    """Per viewed product: users who viewed it, then put it in the cart, then bought it.
+
+    Each step counts only at or after the first time of the step before it.
+    The events are decoded once; every step is reduced per user and product
+    before it is shuffled.
+    """
+    steps = cut_lineage(
+        valid.where(F.col("timestamp").isNotNull() & F.col("product_id").isNotNull()
+                    & F.col("event_type").isin("product_view", "add_to_cart", "purchase"))
+        .select("product_id", "user_id", "event_type", "timestamp")
+    )
+    keys = ["product_id", "user_id"]
+
+    def reached(event_type: str, after: DataFrame, since: str, name: str) -> DataFrame:
+        events = steps.where(F.col("event_type") == event_type).join(after, keys)
+        return events.where(F.col("timestamp") >= F.col(since)).groupBy(*keys).agg(F.min("timestamp").alias(name))
+
+    viewers = steps.where(F.col("event_type") == "product_view").groupBy(*keys).agg(F.min("timestamp").alias("viewed"))
+    carters = reached("add_to_cart", viewers, "viewed", "carted")
+    buyers = reached("purchase", carters, "carted", "bought")
+    users = viewers.join(carters, keys, "left").join(buyers, keys, "left")
+    counts = users.groupBy("product_id").agg(
+        F.count("viewed").alias("viewers"), F.count("carted").alias("carters"), F.count("bought").alias("buyers"))
+
+    def rate(part: str) -> Column:
+        share = F.col(part).cast("decimal(18,0)") / F.col("viewers").cast("decimal(18,0)")
+        return F.round(share, 4).cast("decimal(5,4)")
+
+    return counts.join(products.select("product_id", "product_name", "category"), "product_id", "left").select(
+        "product_id", "product_name", "category", "viewers", "carters", "buyers",
+        rate("carters").alias("cart_rate"), rate("buyers").alias("buy_rate"),
+    )

@@ -1,4 +1,4 @@
-"""Pipeline run metrics over a run log."""
+"""Run metrics and job health over a run log."""
 
 from __future__ import annotations
 
@@ -64,3 +64,35 @@ def run_metrics(runs: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
         rate("current").alias("success_rate"),
         (rate("current") - rate("previous")).alias("success_rate_change"),
     )
+
+
+def job_health(runs: DataFrame, as_of: str) -> DataFrame:
+    """Per pipeline: its last run, last success, failures since then and mean duration.
+
+    ``runs`` has ``pipeline, run_id, status, started_at, finished_at``. Runs are
+    ordered by start, then id; those without a start, or starting after
+    ``as_of``, do not count. A completed run that ends before it starts says
+    nothing about the duration. Both passes combine before the shuffle, so a
+    pipeline with most of the runs is no hot key.
+    """
+    started = runs.where(F.col("started_at") <= ntz_literal(as_of))
+    order = F.struct("started_at", "run_id")
+    completed = F.col("status") == "completed"
+    seconds = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("finished_at"))
+    per_job = started.groupBy("pipeline").agg(
+        F.max_by("status", order).alias("last_status"),
+        F.max("started_at").alias("last_started_at"),
+        F.max(F.when(completed, order)).alias("_success"),
+        (F.avg(F.when(completed & (seconds >= 0), seconds)) / 1e6).alias("mean_seconds"),
+    )
+    success = per_job.select(F.col("pipeline").alias("_job"), F.col("_success").alias("_after"))
+    failures = (
+        started.where(F.col("status") == "failed")
+        .join(success, F.col("pipeline").eqNullSafe(F.col("_job")))
+        .where(F.col("_after").isNull() | (order > F.col("_after")))
+        .groupBy("_job").agg(F.count(F.lit(1)).alias("_failures"))
+    )
+    return per_job.join(failures, F.col("pipeline").eqNullSafe(F.col("_job")), "left").select(
+        "pipeline", "last_status", "last_started_at", F.col("_success.started_at").alias("last_success_at"),
+        F.coalesce("_failures", F.lit(0)).cast("bigint").alias("failures_since"), "mean_seconds",
+    )

@@ -201,3 +201,25 @@ def order_report(summary: DataFrame, by: str, descending: bool = True, key: str
     lead = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_last()
     tie = [F.col(key).asc_nulls_last()] if key else []
     return global_position(summary, [lead, *tie])
+
+
+def ordered_reports(sets: DataFrame) -> DataFrame:
+    """Three summaries out of ``summary_sets`` as one table, each with positions from 1.
+
+    Segments and customers run from the highest total to the lowest, days in
+    sequence; NULL totals and labels come last.
+    """
+    parts = [
+        ("segment", "sales_by_segment", "segment", "total_sales"),
+        ("date", "sales_by_date", "transaction_date", None),
+        ("customer", "customer_purchase_frequency", "customer_id", "total_spent"),
+    ]
+    reports = []
+    for report, summary, label, total in parts:
+        rows = split_summary(sets, summary)
+        ordered = order_report(rows, total, key=label) if total else order_report(rows, label, descending=False)
+        reports.append(ordered.select(
+            F.lit(report).alias("report"), F.col("position").cast("bigint"), F.col(label).cast("string").alias("label"),
+            F.col("transaction_count").cast("bigint"), F.col(total or "total_sales").alias("total_sales"),
+        ))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])

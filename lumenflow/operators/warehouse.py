@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenflow.functions.common import exact_mean, exact_sum, ntz_literal
+from lumenflow.operators.dedupe import keep_last
 from lumenflow.operators.sales import sales_lines
+from lumenflow.operators.upsert import merge_upsert
+from lumenflow.session import cut_lineage
+from lumenflow.sinks import stamp_run
 
 FACT_COLUMNS = [
     "sales_key", "transaction_id", "customer_id", "product_id", "store_id", "date_key", "transaction_date",
@@ -75,10 +79,13 @@ def customer_purchases(customers: DataFrame, fact: DataFrame, products: DataFram
 
     Written as an inner join plus the customers without lines instead of one
     left join, so adaptive execution may split a hot customer's fact
-    partition (it cannot split the non-preserved side of an outer join).
+    partition (it cannot split the non-preserved side of an outer join). Both
+    parts read the lines, so those are built once and checkpointed.
     """
     c = customers.select("customer_id", "first_name", "last_name")
-    lines = fact.select("customer_id", "transaction_id", "transaction_date", "product_id", "quantity", "line_total")
+    lines = cut_lineage(
+        fact.select("customer_id", "transaction_id", "transaction_date", "product_id", "quantity", "line_total")
+    )
     p = products.select("product_id", "category")
     bought = c.join(lines, "customer_id", "inner").join(p, "product_id", "left")
     buyers = lines.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
@@ -185,3 +192,30 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
         profit.cast("decimal(18,2)").alias("total_profit"),
         margin.try_cast("decimal(10,4)").alias("profit_margin"),
     )
+
+
+def upsert_stores(stores: DataFrame, extract: DataFrame, sales: DataFrame, execution_id: str, as_of: str) -> DataFrame:
+    """The store dimension after the newest delivered row of each store is merged in.
+
+    Stores that only ``sales`` name get a row with NULL attributes, so every
+    sale finds its store.
+    """
+    newest = keep_last(extract, ["store_id"], [F.col("updated_at")]).drop("updated_at")
+    known = stores.select("store_id").unionByName(newest.select("store_id"))
+    unnamed = sales.select("store_id").where(F.col("store_id").isNotNull()).distinct().join(known, "store_id", "left_anti")
+    changes = newest.unionByName(unnamed, allowMissingColumns=True)
+    return merge_upsert(stores, stamp_run(changes, execution_id, as_of), "store_id")
+
+
+def missing_references(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """The fact with ``missing``: the key columns whose value no row of their dimension has.
+
+    ``dimensions`` maps a key column to the table that must hold its values; a
+    NULL key refers to nothing and is not missing. The fact is the preserved
+    side of each join, so adaptive execution may split a hot key.
+    """
+    marked = fact
+    for key, table in dimensions.items():
+        marked = marked.join(table.select(key).distinct().withColumn(f"_has_{key}", F.lit(True)), key, "left")
+    missing = F.array(*[F.when(F.col(key).isNotNull() & F.col(f"_has_{key}").isNull(), F.lit(key)) for key in dimensions])
+    return marked.select(*fact.columns, F.array_compact(missing).alias("missing"))

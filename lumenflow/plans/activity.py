@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenflow.config import COUNTERS_AT
+from lumenflow.config import COUNTERS_AT, RUN_AS_OF
 from lumenflow.operators import activity as ops
 from lumenflow.schemas import EVENT_FIELDS
 from lumenflow.sources import broker
@@ -68,6 +68,18 @@ def active_user_set(spark: SparkSession, root: str, at: str = COUNTERS_AT) -> Da
     return ops.active_user_set(_valid(spark, root), at)
 
 
+def active_users_over_time(
+    spark: SparkSession, root: str, start: str = "2026-02-22 00:00:00", end: str = RUN_AS_OF
+) -> DataFrame:
+    """How many users were active at every full hour of the week before the run."""
+    return ops.active_users_over_time(_valid(spark, root), start, end)
+
+
+def product_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Where buyers are lost, per product: from the view to the cart to the purchase."""
+    return ops.product_funnel(_valid(spark, root), read_table(spark, root, "products"))
+
+
 def popular_pages(spark: SparkSession, root: str) -> DataFrame:
     return ops.popularity(_valid(spark, root), "page_view", "page")
 

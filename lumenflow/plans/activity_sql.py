@@ -115,3 +115,37 @@ SELECT CAST(time_bucket(INTERVAL 5 MINUTE, "timestamp") AT TIME ZONE 'UTC' AS TI
        event_type, count(*) AS late_events
 FROM late GROUP BY ALL
 """
+
+ACTIVE_USERS_OVER_TIME_SQL = f"""
+WITH e AS MATERIALIZED (
+  SELECT user_id, "timestamp" AT TIME ZONE 'UTC' AS t FROM ({VALID_EVENTS_SQL_FULL}) v WHERE "timestamp" IS NOT NULL
+), g AS (SELECT t, lag(t) OVER (ORDER BY t) AS before FROM (SELECT DISTINCT t FROM e) d
+), starts AS (SELECT t FROM g WHERE before IS NULL OR t - before > INTERVAL 1 HOUR
+), hours AS (
+  SELECT unnest(generate_series(TIMESTAMP '2026-02-22', TIMESTAMP '2026-03-01 12:00:00', INTERVAL 1 HOUR)) AS h
+), marked AS (
+  SELECT h, (SELECT max(t) FROM starts WHERE t <= h) AS since, (SELECT max(t) FROM e WHERE t <= h) AS latest FROM hours
+), live AS (SELECT h, CASE WHEN h - latest <= INTERVAL 1 HOUR THEN since END AS since FROM marked)
+SELECT h, count(DISTINCT user_id), since FROM live LEFT JOIN e ON t BETWEEN since AND h GROUP BY h, since
+"""
+
+PRODUCT_FUNNEL_SQL = f"""
+WITH e AS MATERIALIZED (
+  SELECT product_id, user_id, event_type, "timestamp" AS t FROM ({VALID_EVENTS_SQL_FULL}) v
+  WHERE "timestamp" IS NOT NULL AND product_id IS NOT NULL
+), viewed AS (SELECT product_id, user_id, min(t) AS t FROM e WHERE event_type = 'product_view' GROUP BY ALL
+), carted AS (
+  SELECT product_id, user_id, min(e.t) AS t FROM e JOIN viewed v USING (product_id, user_id)
+  WHERE event_type = 'add_to_cart' AND e.t >= v.t GROUP BY ALL
+), bought AS (
+  SELECT DISTINCT product_id, user_id FROM e JOIN carted c USING (product_id, user_id)
+  WHERE event_type = 'purchase' AND e.t >= c.t
+), n AS (
+  SELECT product_id, count(*) AS v, (SELECT count(*) FROM carted c WHERE c.product_id = viewed.product_id) AS c,
+         (SELECT count(*) FROM bought b WHERE b.product_id = viewed.product_id) AS b
+  FROM viewed GROUP BY product_id
+)
+SELECT product_id, product_name, category, v, c, b,
+       (((2 * c * 10000 + v) // (2 * v)) / 10000)::DECIMAL(5,4), (((2 * b * 10000 + v) // (2 * v)) / 10000)::DECIMAL(5,4)
+FROM n LEFT JOIN products USING (product_id)
+"""

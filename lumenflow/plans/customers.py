@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumenflow.config import RUN_AS_OF
 from lumenflow.functions.common import execution_id as make_execution_id
+from lumenflow.functions.common import ntz_literal, parse_instant
 from lumenflow.operators import customers as ops
-from lumenflow.session import warehouse_root
+from lumenflow.session import folder_name, warehouse_root
 from lumenflow.sinks import append_run_log, publish_snapshot, replace_table, run_record
 from lumenflow.sources import customers as src
 from lumenflow.sources.tables import read_table, table_path
@@ -28,8 +33,10 @@ def latest_customer_file(spark: SparkSession, root: str) -> DataFrame:
     return src.read_latest_csv(read_table(spark, root, "landed_objects"))
 
 
-def _conformed(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+def _conformed(spark: SparkSession, root: str, as_of: str, landed_until: str | None = None) -> DataFrame:
     objects = read_table(spark, root, "landed_objects")
+    if landed_until is not None:
+        objects = objects.where(F.col("last_modified") <= ntz_literal(landed_until))
     return ops.conform_sources(
         src.read_changed_since(read_table(spark, root, "customer_db"), as_of),
         src.read_crm_contacts(objects, as_of, keep_position=True),
@@ -47,9 +54,14 @@ def dedupe_customers(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) ->
     return ops.drop_positions(ops.dedupe_customers(_conformed(spark, root, as_of)))
 
 
-def customer_staging(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Deduplicated customers, cleaned and stamped, as written to staging."""
-    survivors = ops.drop_positions(ops.dedupe_customers(_conformed(spark, root, as_of)))
+def customer_staging(
+    spark: SparkSession, root: str, as_of: str = RUN_AS_OF, landed_until: str | None = None
+) -> DataFrame:
+    """Deduplicated customers, cleaned and stamped, as written to staging.
+
+    ``landed_until`` leaves out objects that landed later, for a run that is made up for.
+    """
+    survivors = ops.drop_positions(ops.dedupe_customers(_conformed(spark, root, as_of, landed_until)))
     return ops.clean_customers(survivors, make_execution_id("customer", as_of), as_of).select(*ops.STAGING_COLUMNS)
 
 
@@ -63,12 +75,17 @@ def customer_dim_upsert(spark: SparkSession, root: str, as_of: str = RUN_AS_OF,
     return publish_snapshot(spark, root, "customer_dim_upsert", {"customer_dim": merged}, out_root)["customer_dim"]
 
 
+def _snapshot_path(out: str, as_of: str) -> str:
+    return f"{out}/warehouse/customer_dim/{make_execution_id('customer', as_of)}"
+
+
 def run_customer_pipeline(
     spark: SparkSession,
     root: str,
     as_of: str = RUN_AS_OF,
     out_root: str | None = None,
     dimension_path: str | None = None,
+    landed_until: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the whole customer job; returns (dimension after the run, run record).
 
@@ -82,13 +99,13 @@ def run_customer_pipeline(
     out = (out_root or warehouse_root(spark) + "/lumenflow").rstrip("/")
     run_id = make_execution_id("customer", as_of)
     current_path = dimension_path or table_path(root, "customer_dim")
-    snapshot_path = f"{out}/warehouse/customer_dim/{run_id}"
+    snapshot_path = _snapshot_path(out, as_of)
     if current_path.rstrip("/") == snapshot_path:
         raise ValueError("the new snapshot must not overwrite the dimension being read")
     current = spark.read.schema(read_table(spark, root, "customer_dim").schema).parquet(current_path)
     dimension = current
     try:
-        staged = customer_staging(spark, root, as_of)
+        staged = customer_staging(spark, root, as_of, landed_until)
         work_path = f"{out}/_work/{run_id}/staged"
         replace_table(staged, work_path)
         staged = spark.read.parquet(work_path)
@@ -118,10 +135,44 @@ def customer_run_summary(spark: SparkSession, root: str, as_of: str = RUN_AS_OF)
     return record
 
 
+def customer_catch_up(
+    spark: SparkSession,
+    root: str,
+    start: str = "2026-02-28 00:00:00",
+    end: str = RUN_AS_OF,
+    every_hours: int = 6,
+    out_root: str | None = None,
+    dimension_path: str | None = None,
+) -> DataFrame:
+    """Make up for missed customer runs, each on the dimension the one before it left.
+
+    Every run sees only what had landed by its time, writes its own snapshot
+    and run record, and a failed run stops the row with its error. To resume,
+    pass the next run's time as ``start`` and the last snapshot as
+    ``dimension_path``. Returns the dimension after the last run.
+    """
+    base = (out_root or warehouse_root(spark) + "/lumenflow").rstrip("/")
+    out = f"{base}/customer_catch_up/{folder_name(root)}/run={uuid.uuid4().hex}"
+    current = dimension_path or table_path(root, "customer_dim")
+    dimension = read_table(spark, root, "customer_dim") if dimension_path is None else spark.read.parquet(current)
+    moment = parse_instant(start)
+    while moment <= parse_instant(end):
+        as_of = str(moment)
+        dimension, record = run_customer_pipeline(spark, root, as_of, out, current, landed_until=as_of)
+        outcome = record.first()
+        if outcome["error"]:
+            raise RuntimeError(f"the customer run of {as_of} failed: {outcome['error']}")
+        if outcome["records_processed"]:
+            current = _snapshot_path(out, as_of)
+        moment += timedelta(hours=every_hours)
+    return dimension
+
+
 __all__ = [
     "changed_db_customers", "crm_contacts_since", "latest_customer_file",
     "conformed_customer_sources", "dedupe_customers", "customer_staging", "customer_dim_upsert",
     "run_customer_pipeline", "customer_integration", "customer_run_summary",
+    "customer_catch_up",
 ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lumenflow.config import RUN_AS_OF
 from lumenflow.functions.common import execution_id as make_execution_id
 from lumenflow.operators import sales as ops
-from lumenflow.session import warehouse_root
+from lumenflow.session import cut_lineage, warehouse_root
 from lumenflow.sinks import append_run_log, replace_table, run_record, stamp_run
 from lumenflow.sources.tables import read_table
 
@@ -58,6 +58,11 @@ def top_categories_30d(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -
     return ops.rank_categories(sales_by_category(spark, root, as_of))
 
 
+def ordered_sales_reports(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """The segment, date and customer reports in reading order: best sellers first, days in sequence."""
+    return ops.ordered_reports(cut_lineage(ops.summary_sets(enriched_sales(spark, root, as_of, products=False))))
+
+
 SUMMARY_TABLES = ["sales_by_category", "sales_by_segment", "sales_by_date", "customer_purchase_frequency"]
 
 

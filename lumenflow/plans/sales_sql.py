@@ -53,3 +53,17 @@ SELECT CAST(row_number() OVER (ORDER BY total_sales DESC NULLS LAST, category AS
          AS position, category, total_sales, transaction_count, avg_quantity_per_transaction
 FROM ({SALES_BY_CATEGORY_SQL}) s
 """
+
+ORDERED_SALES_REPORTS_SQL = f"""
+WITH r AS (
+  SELECT 'segment' AS report, segment AS label, transaction_count AS n, total_sales AS total FROM ({SALES_BY_SEGMENT_SQL}) s
+  UNION ALL
+  SELECT 'date', CAST(transaction_date AS VARCHAR), transaction_count, total_sales FROM ({SALES_BY_DATE_SQL}) d
+  UNION ALL
+  SELECT 'customer', customer_id, transaction_count, total_spent FROM ({CUSTOMER_PURCHASE_FREQUENCY_SQL}) c
+)
+SELECT report,
+       row_number() OVER (PARTITION BY report ORDER BY CASE WHEN report <> 'date' THEN total END DESC NULLS LAST, label NULLS LAST),
+       label, n, total
+FROM r
+"""

@@ -10,7 +10,9 @@ from lumenflow.functions.common import execution_id as make_execution_id
 from lumenflow.functions.common import midnight_days_before, ntz_literal
 from lumenflow.operators import warehouse as ops
 from lumenflow.operators.upsert import merge_upsert
-from lumenflow.sinks import stamp_run
+from lumenflow.plans.customers import customer_dim_upsert
+from lumenflow.session import cut_lineage
+from lumenflow.sinks import publish_snapshot, stamp_run
 from lumenflow.sources.tables import read_table
 
 # Calendar range covered by the date dimension used for the monthly trend.
@@ -69,6 +71,40 @@ def product_dim_upsert(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -
     return merge_upsert(products, staged_products(products, as_of), "product_id", preserve=["created_at"])
 
 
+def store_dim_upsert(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Merge delivered store data into the store dimension; returns the new snapshot as written."""
+    merged = ops.upsert_stores(
+        read_table(spark, root, "store_dim"), read_table(spark, root, "store_extract"),
+        read_table(spark, root, "sales_transactions"), make_execution_id("store", as_of), as_of,
+    )
+    return publish_snapshot(spark, root, "store_dim_upsert", {"store_dim": merged}, out_root)["store_dim"]
+
+
+def sales_warehouse_load(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Refresh the dimensions, then load the sales lines whose references exist; returns the loaded fact.
+
+    Lines that name a customer, product, store or day without a dimension row
+    go to ``rejected_sales`` with the names of all keys that are missing. Each
+    run writes a snapshot of its own, so loading the same input again adds no line.
+    """
+    dimensions = publish_snapshot(spark, root, "sales_warehouse_load", {
+        "dim_customer": customer_dim_upsert(spark, root, as_of, out_root),
+        "dim_product": read_table(spark, root, "products"),
+        "dim_store": store_dim_upsert(spark, root, as_of, out_root),
+        "dim_date": date_dimension(spark),
+    }, out_root)
+    # Loaded and rejected lines are two parts of one evaluation, which also fixes the surrogate keys.
+    checked = cut_lineage(ops.missing_references(sales_fact(spark, root, as_of), {
+        "customer_id": dimensions["dim_customer"], "product_id": dimensions["dim_product"],
+        "store_id": dimensions["dim_store"], "date_key": dimensions["dim_date"],
+    }))
+    loaded = F.size("missing") == 0
+    return publish_snapshot(spark, root, "sales_warehouse_load", {
+        "fact_sales": checked.where(loaded).drop("missing"),
+        "rejected_sales": checked.where(~loaded),
+    }, out_root)["fact_sales"]
+
+
 def create_warehouse(spark: SparkSession, location: str, prefix: str = "lf") -> dict[str, str]:
     """Create the schemas, tables and views if absent; returns schema name by role."""
     from lumenflow.plans.warehouse_ddl import CUSTOMER_360_VIEW, SALES_TREND_VIEW, TABLES

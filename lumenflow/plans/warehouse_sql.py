@@ -66,7 +66,24 @@ FROM ({_FACT}) f JOIN products p ON p.product_id = f.product_id
 GROUP BY p.product_id, p.product_name, p.category
 """
 
+STORE_DIM_UPSERT_SQL = """
+WITH newest AS (
+    SELECT DISTINCT * EXCLUDE (updated_at) FROM store_extract e
+    WHERE updated_at = (SELECT max(updated_at) FROM store_extract o WHERE o.store_id = e.store_id)
+), changes AS (
+    SELECT * FROM newest
+    UNION ALL BY NAME
+    SELECT DISTINCT store_id FROM sales_transactions
+    WHERE store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM store_extract)
+      AND store_id NOT IN (SELECT store_id FROM store_dim)
+)
+SELECT *, 'store_pipeline_20260301_120000' AS etl_execution_id, TIMESTAMP '2026-03-01 12:00:00' AS etl_timestamp FROM changes
+UNION ALL
+SELECT * FROM store_dim WHERE store_id NOT IN (SELECT store_id FROM changes)
+"""
+
 ORACLES = {
+    "store_dim_upsert": STORE_DIM_UPSERT_SQL,
     "customer_purchases": CUSTOMER_PURCHASES_SQL,
     "customer_360": CUSTOMER_360_SQL,
     "sales_trend": SALES_TREND_SQL,

@@ -60,6 +60,19 @@ RAW_SCHEMAS: dict[str, str] = {
         "seq bigint, received_at timestamp_ntz, sid string, kind string, actor_id bigint, chat_id bigint, "
         "message_id bigint, target_user_id bigint, payload string"
     ),
+    "store_dim": _schema(
+        "store_id string, store_name string, address string, city string, state string, postal_code string, "
+        "country string, phone string, manager_id string, open_date date, "
+        "etl_execution_id string, etl_timestamp timestamp_ntz"
+    ),
+    "store_extract": _schema(
+        "store_id string, store_name string, address string, city string, state string, postal_code string, "
+        "country string, phone string, manager_id string, open_date date, updated_at timestamp_ntz"
+    ),
+    "job_runs": _schema(
+        "run_id bigint, pipeline string, status string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+        "records_processed bigint, bytes_processed bigint, error string"
+    ),
 }
 
 # The 13 fields of an activity event as producers write them.
