@@ -19,13 +19,8 @@ def _ids(accounts: DataFrame, name: str = "user_id") -> DataFrame:
     return accounts.select(F.col("id").alias(name))
 
 
-def register_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Decide every signup: accepted, or rejected with a reason.
-
-    ``missing_field`` when the username or email is NULL or ''; otherwise
-    ``username_taken`` when an existing account or an earlier accepted signup
-    has the username, else ``email_taken`` likewise (exact comparison).
-    """
+def signup_claims(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every signup with its fields and ``open``: complete, and its username not an existing account's."""
     signups = requests_of(requests, "register").select(
         "seq", "received_at", F.col("p.username").alias("username"), F.col("p.email").alias("email"),
         F.col("p.password").alias("password"), F.col("p.firstName").alias("first_name"),
@@ -33,39 +28,39 @@ def register_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     missing = F.col("username").isNull() | (F.col("username") == "") | F.col("email").isNull() | (F.col("email") == "")
     taken_names = accounts.select(F.col("username"), F.lit(True).alias("_name_exists")).distinct()
-    taken_emails = accounts.select(F.col("email"), F.lit(True).alias("_email_exists")).distinct()
-    marked = (
-        signups.withColumn("_missing", missing)
-        .join(taken_names, "username", "left")
-        .join(taken_emails, "email", "left")
-    )
-    open_claims = marked.where(
-        ~F.col("_missing") & F.col("_name_exists").isNull() & F.col("_email_exists").isNull()
-    )
-    accepted = first_claims(open_claims, "seq", ["username", "email"]).withColumn("_accepted", F.lit(True))
-    winners = marked.join(accepted, "seq", "inner")
-    first_name_win = winners.groupBy("username").agg(F.min("seq").alias("_name_won_at"))
-    first_email_win = winners.groupBy("email").agg(F.min("seq").alias("_email_won_at"))
-    decided = (
-        marked.join(accepted, "seq", "left")
-        .join(first_name_win, "username", "left")
-        .join(first_email_win, "email", "left")
-    )
-    name_taken = F.col("_name_exists").isNotNull() | (F.col("_name_won_at") < F.col("seq"))
-    email_taken = F.col("_email_exists").isNotNull() | (F.col("_email_won_at") < F.col("seq"))
+    return signups.withColumn("_missing", missing).join(taken_names, "username", "left").withColumn(
+        "open", ~F.col("_missing") & F.col("_name_exists").isNull())
+
+
+def decide_signups(claims: DataFrame, accepted: DataFrame) -> DataFrame:
+    """``signup_claims`` with a decision, given the ``seq`` values accepted, and the reason of a rejection."""
+    decided = claims.join(accepted.select("seq").withColumn("_accepted", F.lit(True)), "seq", "left")
+    first_win = decided.where("_accepted").groupBy("username").agg(F.min("seq").alias("_won_at"))
     is_accepted = F.coalesce("_accepted", F.lit(False))
     reason = (
         F.when(F.col("_missing"), "missing_field")
         .when(is_accepted, F.lit(None).cast("string"))
-        .when(name_taken, "username_taken")
-        .when(email_taken, "email_taken")
+        .when(F.col("_name_exists").isNotNull() | (F.col("_won_at") < F.col("seq")), "username_taken")
+        .otherwise("email_taken")
     )
-    return decided.select(
+    return decided.join(first_win, "username", "left").select(
         "seq", "username", "email", is_accepted.alias("accepted"), reason.alias("reason"),
         "received_at", "password", "first_name", "last_name",
     )
 
 
+def register_users(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Decide every signup: accepted, or rejected with a reason.
+
+    ``missing_field`` when the username or email is NULL or ''; otherwise
+    ``username_taken`` when an existing account or an earlier accepted signup
+    has the username, else ``email_taken`` likewise (exact comparison).
+    """
+    claims = signup_claims(requests, accounts)
+    free = claims.where("open").join(accounts.select("email"), "email", "left_anti")
+    return decide_signups(claims, first_claims(free, "seq", ["username", "email"]))
+
+
 def new_accounts(decisions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accepted signups as account rows (status ``online``), ids after the current maximum."""
     accepted = decisions.where("accepted")

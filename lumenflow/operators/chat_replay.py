@@ -1,8 +1,9 @@
 """Apply a whole chat request log to a chat snapshot.
 
 Each kind of change is applied as a set operation (see ``chat_changes``)
-in an order that respects references: new accounts first (signups), then
-profile patches and presence; new chats with their members, renames and
+in an order that respects references. Signups and profile updates compete for
+emails, so they are decided together in ``seq`` order; then come the new
+accounts, profile patches and presence; new chats with their members, renames and
 membership commands; then messages, the last-message pointers and the
 receipts. Requests can only name ids that existed when they were received,
 so applying kinds in this order matches applying the log one request at a
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.operators import chat_changes as changes
 from lumenflow.operators.chat import record_receipts, user_presence
-from lumenflow.operators.profiles import patch_profiles
+from lumenflow.operators.profiles import decide_email_requests, patch_profiles, profile_email_claims
 from lumenflow.session import cut_lineage
 
 ACCOUNT_COLUMNS = ["id", "username", "email", "password", "first_name", "last_name", "avatar", "status",
@@ -24,15 +25,31 @@ ACCOUNT_COLUMNS = ["id", "username", "email", "password", "first_name", "last_na
 CHAT_COLUMNS = ["id", "name", "is_group_chat", "group_admin_id", "last_message_id", "created_at", "updated_at"]
 
 
+def decide_accounts(requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decisions on all signups, and ``seq, accepted`` of all requests that set an email.
+
+    A signup can take an email that an earlier profile update gave up, and the
+    other way round.
+    """
+    signups = changes.signup_claims(requests, accounts)
+    # Accounts and signups share one space of holders: ids as text, signups marked by a prefix.
+    joining = signups.where("open").select(
+        "seq", F.concat(F.lit("signup "), F.col("seq")).alias("actor_id"), F.col("email").alias("target"), "username")
+    updates = profile_email_claims(requests, accounts).withColumn("actor_id", F.col("actor_id").cast("string"))
+    claims = updates.unionByName(joining, allowMissingColumns=True)
+    verdicts = decide_email_requests(claims, accounts.select(F.col("id").cast("string").alias("id"), "email"))
+    return changes.decide_signups(signups, verdicts.where("accepted")), verdicts
+
+
 def replay_requests(
     accounts: DataFrame, chats: DataFrame, members: DataFrame, messages: DataFrame, requests: DataFrame
 ) -> dict[str, DataFrame]:
     """The six chat tables after applying ``requests``."""
-    signups = changes.register_users(requests, accounts)
+    signups, verdicts = decide_accounts(requests, accounts)
     # Each intermediate table is read by several later steps: materialize it
     # once instead of recomputing its numbering in every consumer.
     accounts1 = cut_lineage(accounts.select(*ACCOUNT_COLUMNS).unionByName(changes.new_accounts(signups, accounts)))
-    patched = patch_profiles(requests, accounts1).select(
+    patched = patch_profiles(requests, accounts, verdicts).select(
         "id", *[F.col(c).alias(f"_p_{c}") for c in ["first_name", "last_name", "email", "bio", "phone_number",
                                                      "updated_at"]], F.lit(True).alias("_patched"))
     presence = user_presence(accounts1, requests).select(

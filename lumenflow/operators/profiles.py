@@ -6,8 +6,10 @@ accepted requests. Only requests that set an email can be rejected (when
 another account holds that email at that moment), and holding depends on
 earlier decisions, so email requests are decided in rounds: a request is
 ready when it is the lowest undecided claim on its target email and no
-account that may hold that email still has an earlier undecided request. The lowest undecided request is always ready, so every
-round makes progress; in practice one or two rounds settle everything.
+account that may hold that email still has an earlier undecided request. The
+lowest undecided request is always ready, so every round makes progress. Once
+an account has no undecided request left, it keeps its email for good, and all
+claims of others on that email are settled together.
 """
 
 from __future__ import annotations
@@ -62,34 +64,43 @@ def decide_email_requests(email_requests: DataFrame, accounts: DataFrame) -> Dat
     earlier requests of accounts that may hold it. Only emails shared by
     several accounts at the start also wait for the actor's own history,
     because there "it is already my email" decides.
+
+    Signups may take part with a ``username`` (NULL for other requests) and an
+    ``actor_id`` no account has: they also need a username that no earlier
+    accepted signup took.
     """
+    if "username" not in email_requests.columns:
+        email_requests = email_requests.withColumn("username", F.lit(None).cast("string"))
     spark = email_requests.sparkSession
     ensure_checkpoint_dir(spark)
     originals = accounts.select("id", F.col("email").alias("orig"))
     shared = originals.groupBy(F.col("orig").alias("target")).agg(F.count(F.lit(1)).alias("_holders")).where(
         F.col("_holders") > 1).select("target", F.lit(True).alias("_shared"))
     holders0 = originals.select(F.col("orig").alias("target"), F.col("id").alias("holder"))
-    claims = email_requests.select("seq", "actor_id", "target").join(shared, "target", "left").withColumn(
+    claims = email_requests.select("seq", "actor_id", "target", "username").join(shared, "target", "left").withColumn(
         "_shared", F.coalesce("_shared", F.lit(False)))
     # A claim is uncontested when no other account holds its email at the
-    # start and no other account ever claims it: nobody else can hold that
-    # email, so it is accepted whatever the order. Only contested claims need
+    # start and no other account ever claims it or its username: nobody else
+    # can hold them, so it is accepted whatever the order. Only contested claims need
     # rounds; the uncontested ones enter them as already accepted history.
     claimants = claims.groupBy("target").agg(F.count_distinct("actor_id").alias("_claimants"))
     held_by_other = claims.join(holders0, "target").where(F.col("holder") != F.col("actor_id")).select(
         "seq").distinct().withColumn("_held", F.lit(True))
-    flagged = claims.join(claimants, "target").join(held_by_other, "seq", "left").withColumn(
-        "_contested", (F.col("_claimants") > 1) | F.col("_held").isNotNull())
+    names = claims.where(F.col("username").isNotNull()).groupBy("username").agg(F.count(F.lit(1)).alias("_names"))
+    flagged = claims.join(claimants, "target").join(held_by_other, "seq", "left").join(names, "username", "left").withColumn(
+        "_contested", (F.col("_claimants") > 1) | F.col("_held").isNotNull() | (F.coalesce("_names", F.lit(1)) > 1))
     decided = cut_lineage(flagged.where(~F.col("_contested")).select(
-        "seq", "actor_id", "target", F.lit(True).alias("accepted")))
+        "seq", "actor_id", "target", "username", F.lit(True).alias("accepted")))
     undecided, left = cut_lineage_counted(flagged.where(F.col("_contested")).select(
-        "seq", "actor_id", "target", "_shared"))
+        "seq", "actor_id", "target", "username", "_shared"))
     while left:
         by_actor = undecided.groupBy("actor_id").agg(F.min("seq").alias("_a"))
         by_target = undecided.groupBy("target").agg(F.min("seq").alias("_e"))
-        cand = (undecided.join(by_actor, "actor_id").join(by_target, "target")
-                .where((F.col("seq") == F.col("_e")) & (~F.col("_shared") | (F.col("seq") == F.col("_a"))))
-                .select("seq", "actor_id", "target", "_shared"))
+        by_name = undecided.groupBy("username").agg(F.min("seq").alias("_n"))
+        cand = (undecided.join(by_actor, "actor_id").join(by_target, "target").join(by_name, "username", "left")
+                .where((F.col("seq") == F.col("_e")) & (~F.col("_shared") | (F.col("seq") == F.col("_a")))
+                       & (F.col("username").isNull() | (F.col("seq") == F.col("_n"))))
+                .select("seq", "actor_id", "target", "username", "_shared"))
         accepted_hist = decided.where("accepted").select("seq", "actor_id", "target")
         holders = holders0.unionByName(accepted_hist.select("target", F.col("actor_id").alias("holder"))).distinct()
         potential = cand.join(holders, "target").where(F.col("holder") != F.col("actor_id"))
@@ -103,30 +114,60 @@ def decide_email_requests(email_requests: DataFrame, accounts: DataFrame) -> Dat
             probes, ["seq", "holder"])
         taken = theirs.where(F.col("holder_email") == F.col("target")).select("seq").distinct().withColumn(
             "_taken", F.lit(True))
+        email_free = F.coalesce(F.col("target") == F.col("actor_id_email"), F.lit(False)) | F.col("_taken").isNull()
         verdict = ready.join(own, ["seq", "actor_id"], "left").join(taken, "seq", "left").select(
-            "seq", "actor_id", "target",
-            (F.coalesce(F.col("target") == F.col("actor_id_email"), F.lit(False)) | F.col("_taken").isNull()).alias(
-                "accepted"),
-        )
+            "seq", "actor_id", "target", "username", email_free.alias("accepted"))
         decided = cut_lineage(decided.unionByName(verdict))
         before = left
-        undecided, left = cut_lineage_counted(undecided.join(ready.select("seq"), "seq", "left_anti"))
+        rest = cut_lineage(undecided.join(ready.select("seq"), "seq", "left_anti"))
         ready.unpersist()
+        lost = cut_lineage(_lost_claims(rest, decided.where("accepted"), holders0))
+        decided = decided.unionByName(lost.withColumn("accepted", F.lit(False)))
+        undecided, left = cut_lineage_counted(rest.join(lost.select("seq"), "seq", "left_anti"))
         if left == before:
             raise RuntimeError(f"{left} email requests cannot be decided; is seq unique and never NULL?")
     return decided.select("seq", "accepted")
 
 
-def patch_profiles(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+def _lost_claims(undecided: DataFrame, accepted: DataFrame, originals: DataFrame) -> DataFrame:
+    """Undecided claims that must fail: their username is taken, or their email is
+    held by another account that has no undecided request and so keeps it.
+
+    Accepted claims on an email or username are earlier than the undecided ones,
+    since each is decided in order. Emails that several accounts shared at the
+    start are left to the rounds.
+    """
+    waiting = undecided.select(F.col("actor_id").alias("holder")).distinct()
+    moved = accepted.groupBy(F.col("actor_id").alias("holder")).agg(F.max_by("target", "seq").alias("target"))
+    keepers = (
+        originals.join(moved.select("holder"), "holder", "left_anti").select("holder", "target")
+        .unionByName(moved).join(waiting, "holder", "left_anti").select("target").distinct()
+    )
+    names = accepted.where(F.col("username").isNotNull()).select("username")
+    columns = ["seq", "actor_id", "target", "username"]
+    by_name = undecided.join(names, "username", "left_semi").select(*columns)
+    return undecided.where(~F.col("_shared")).join(keepers, "target", "left_semi").select(*columns).unionByName(by_name).distinct()
+
+
+def profile_email_claims(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Profile updates that set an email, as claims on it."""
+    asks = profile_requests(requests, accounts).where(F.col("email").isNotNull())
+    return asks.select("seq", "actor_id", F.col("email").alias("target"))
+
+
+def patch_profiles(requests: DataFrame, accounts: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Accounts after their accepted profile updates (only accounts with one).
 
+    ``verdicts`` (``seq, accepted``) decides the updates that set an email;
+    without it they are decided among themselves.
+
     NULL (absent) members keep the value, '' overwrites, except that an empty
     phone keeps the current phone; ``updated_at`` is the last accepted
     request's time.
     """
     asks = profile_requests(requests, accounts)
-    email_asks = asks.where(F.col("email").isNotNull()).select("seq", "actor_id", F.col("email").alias("target"))
-    verdicts = decide_email_requests(email_asks, accounts)
+    if verdicts is None:
+        verdicts = decide_email_requests(profile_email_claims(requests, accounts), accounts)
     accepted = asks.join(verdicts, "seq", "left").where(F.coalesce("accepted", F.lit(True)))
     phone = F.when(F.col("phone_number") != "", F.col("phone_number"))
     patches = accepted.groupBy("actor_id").agg(

@@ -58,3 +58,26 @@ def patch_model(accounts: pd.DataFrame, requests: pd.DataFrame) -> list[tuple]:
             state[a][v] = x
         touched[a] = r.received_at
     return [(a, *[state[a][v] for _, v in FIELDS], pd.Timestamp(t).to_pydatetime()) for a, t in sorted(touched.items())]
+
+
+def account_model(accounts: pd.DataFrame, requests: pd.DataFrame) -> tuple[list[tuple], list[int]]:
+    """Signups and email updates applied together: signup decisions, and the accepted updates that set an email."""
+    names = set(accounts.username)
+    emails = {int(r.id): r.email for r in accounts.itertuples()}
+    signups, updates = [], []
+    for r in requests[requests.kind.isin(["register", "update_profile"])].sort_values("seq").itertuples():
+        p = _payload(r.payload)
+        u, e = p.get("username"), p.get("email")
+        if r.kind == "register":
+            reason = ("missing_field" if not u or not e else "username_taken" if u in names
+                      else "email_taken" if e in emails.values() else None)
+            if reason is None:
+                names.add(u)
+                emails[f"new {r.seq}"] = e
+            signups.append((r.seq, reason))
+        elif e is not None and not pd.isna(r.actor_id) and int(r.actor_id) in emails:
+            a = int(r.actor_id)
+            if e == emails[a] or all(b == a or held != e for b, held in emails.items()):
+                emails[a] = e
+                updates.append(r.seq)
+    return signups, updates

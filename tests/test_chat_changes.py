@@ -1,14 +1,16 @@
 import datetime as dt
 import json
 import os
+import random
 
 import pandas as pd
 import pytest
 
 from lumenflow.operators.chat_changes import register_users
+from lumenflow.operators.chat_replay import decide_accounts
 from lumenflow.operators.profiles import patch_profiles
 from lumenflow.plans import chat
-from tests.models import patch_model, register_model
+from tests.models import account_model, patch_model, register_model
 
 ACCOUNTS = ("id bigint, username string, email string, password string, first_name string, last_name string, "
             "avatar string, status string, last_seen timestamp_ntz, bio string, phone_number string, "
@@ -98,3 +100,22 @@ def test_later_decisions_do_not_hide_an_earlier_holder(spark):
     got = sorted(tuple(r) for r in patch_profiles(requests, accounts).collect())
     assert got == [tuple(None if pd.isna(v) else v for v in w) for w in want]
     assert {r[0]: r[3] for r in got} == {2: "c@x"}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_signups_and_updates_share_one_order(spark, seed):
+    """Random logs over few names and emails, so that nearly every request is contested."""
+    draw = random.Random(seed)
+    accounts = _accounts(spark, [(i, f"u{i}", f"e{draw.randrange(5)}", "A", "A", "1") for i in range(5)])
+    log = []
+    for seq in range(40):
+        if draw.random() < 0.5:
+            log.append((seq, "register", None, {"username": f"u{draw.randrange(12)}", "email": f"e{draw.randrange(9)}"}))
+        else:
+            log.append((seq, "update_profile", draw.randrange(6), {"email": f"e{draw.randrange(9)}"}))
+    requests = _requests(spark, log)
+    signups, updates = account_model(accounts.toPandas(), requests.toPandas())
+    decisions, verdicts = decide_accounts(requests, accounts)
+    assert sorted((r["seq"], r["reason"]) for r in decisions.collect()) == signups
+    new = {seq for seq, _ in signups}
+    assert sorted(r["seq"] for r in verdicts.where("accepted").collect() if r["seq"] not in new) == updates
