@@ -20,11 +20,18 @@ def _seconds(col: str | Column) -> Column:
 
 
 def on_time(events: DataFrame, delay_minutes: int = 10, chunk_seconds: int = 10, horizon: str | None = None) -> DataFrame:
-    """Apply the watermark rule in broker order (broker time, partition, offset).
+    """The events that the watermark rule keeps (see ``mark_on_time``)."""
+    return mark_on_time(events, delay_minutes, chunk_seconds, horizon).where("on_time").drop("on_time")
+
+
+def mark_on_time(
+    events: DataFrame, delay_minutes: int = 10, chunk_seconds: int = 10, horizon: str | None = None
+) -> DataFrame:
+    """Add ``on_time``: the watermark rule in broker order (broker time, partition, offset).
 
     For each event, W = greatest event time among earlier events of the same
     input minus ``delay_minutes``; events with a NULL time or a time at or
-    before W are dropped as late. The running maximum is a parallel prefix
+    before W are late. The running maximum is a parallel prefix
     scan over ``chunk_seconds`` slots of broker time. ``horizon`` optionally
     names a column with the input's final watermark (greatest time minus the
     delay), which decides which windows are closed.
@@ -35,7 +42,7 @@ def on_time(events: DataFrame, delay_minutes: int = 10, chunk_seconds: int = 10,
     with_max = max_before(events, "timestamp", order, chunk, "_seen_max", overall="_greatest" if horizon else None)
     watermark = F.col("_seen_max") - delay
     kept = F.col("timestamp").isNotNull() & (F.col("_seen_max").isNull() | (F.col("timestamp") > watermark))
-    out = with_max.where(kept).drop("_seen_max")
+    out = with_max.withColumn("on_time", kept).drop("_seen_max")
     if horizon:
         out = out.withColumn(horizon, F.col("_greatest") - delay).drop("_greatest")
     return out
@@ -54,9 +61,10 @@ def closed_window_counts(
     A window is emitted only once the branch's final watermark (its greatest
     event time minus the delay) has passed the window's end. That value comes
     from the same per-chunk table as the running maximum, so the events are
-    read and decoded once.
+    read and decoded once. ``measure`` may use the key and ``user_id``.
     """
-    kept = on_time(branch, delay_minutes, horizon="_horizon")
+    needed = branch.select(*BROKER_ORDER, "timestamp", *dict.fromkeys([key, "user_id"]))
+    kept = on_time(needed, delay_minutes, horizon="_horizon")
     counts = kept.groupBy(F.window("timestamp", f"{size_minutes} minutes").alias("w"), key).agg(
         measure.alias(measure_name), F.max("_horizon").alias("_horizon")
     )
@@ -219,8 +227,7 @@ def late_events_by_window(branch: DataFrame, key: str = "event_type", size_minut
     to, so the loss is visible. Events without a time have no window and are
     counted under a NULL window.
     """
-    kept = on_time(branch, delay_minutes).select("partition", "offset")
-    late = branch.join(kept, ["partition", "offset"], "left_anti")
+    late = mark_on_time(branch.select(*BROKER_ORDER, "timestamp", key), delay_minutes).where(~F.col("on_time"))
     w = F.window("timestamp", f"{size_minutes} minutes")
     timed = late.where(F.col("timestamp").isNotNull()).groupBy(w.alias("w"), key).agg(
         F.count(F.lit(1)).alias("late_events")

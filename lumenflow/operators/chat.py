@@ -155,8 +155,7 @@ def chat_inbox(
         F.lit(True).alias("_found"),
     )
     senders = accounts.select(F.col("id").alias("last_sender_id"), F.col("username").alias("_sender_name"))
-    last_receipts = receipts.join(last.select("last_message_id").withColumnRenamed("last_message_id", "message_id"),
-                                  "message_id", "left_semi")
+    last_receipts = receipts.join(c.select(F.col("last_message_id").alias("message_id")), "message_id", "left_semi")
     per_chat = (
         c.join(last, "last_message_id", "left")
         .withColumn("last_message_id", F.when(F.col("_found"), F.col("last_message_id")))

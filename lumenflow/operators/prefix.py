@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenflow.session import cut_lineage
+
 
 def max_before(
     df: DataFrame,
@@ -20,19 +22,17 @@ def max_before(
 
     ``chunk`` must be a coarsening of ``order`` (for example the 10-second
     slot of the leading timestamp). One window pass per chunk gives each row
-    its running maximum inside the chunk and the chunk's own maximum; a table
-    with one maximum per chunk (bounded by time span / chunk width, not by row
-    count), built from that same pass, gives every chunk the maximum of all
-    chunks before it. No task ever sees more than one chunk's rows, and the
-    input is read once. ``overall`` optionally names a column holding the
-    greatest ``value`` of the whole input.
+    its running maximum inside the chunk; a table with one maximum per chunk
+    (bounded by time span / chunk width, not by row count) gives every chunk
+    the maximum of all chunks before it. No task ever sees more than one
+    chunk's rows. The input is checkpointed, since both the rows and the table
+    are built from it, so pass only the columns needed. ``overall`` optionally
+    names a column holding the greatest ``value`` of the whole input.
     """
-    chunked = df.withColumn("_chunk", chunk)
+    chunked = cut_lineage(df.withColumn("_chunk", chunk))
     inside = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("_local_max", F.max(value).over(inside)).withColumn(
-        "_chunk_max", F.max(value).over(Window.partitionBy("_chunk"))
-    )
-    per_chunk = local.groupBy("_chunk").agg(F.max("_chunk_max").alias("_chunk_max"))
+    local = chunked.withColumn("_local_max", F.max(value).over(inside))
+    per_chunk = chunked.groupBy("_chunk").agg(F.max(value).alias("_chunk_max"))
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried_cols = [F.max("_chunk_max").over(earlier).alias("_carried")]
     if overall:
@@ -40,5 +40,5 @@ def max_before(
     carried = per_chunk.select("_chunk", *carried_cols)
     joined = local.join(carried, "_chunk", "left")
     return joined.withColumn(name, F.greatest("_local_max", "_carried")).drop(
-        "_chunk", "_local_max", "_carried", "_chunk_max"
+        "_chunk", "_local_max", "_carried"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lumenflow.config import COUNTERS_AT, RUN_AS_OF
 from lumenflow.operators import activity as ops
 from lumenflow.schemas import EVENT_FIELDS
+from lumenflow.sinks import publish_snapshot
 from lumenflow.sources import broker
 from lumenflow.sources.tables import read_table
 
@@ -89,8 +90,12 @@ def popular_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forwarded_events(spark: SparkSession, root: str) -> DataFrame:
-    """Outbound JSON messages for every valid event (one batch, id 0)."""
-    return ops.forwarded_events(_valid(spark, root))
+    """Publish one outbound JSON message for every valid event (one batch, id 0); returns them as written.
+
+    Each run publishes to a folder of its own, so a repeated batch never doubles messages.
+    """
+    messages = ops.forwarded_events(_valid(spark, root))
+    return publish_snapshot(spark, root, "forwarded_events", {"messages": messages})["messages"]
 
 
 def _stream_dirs(spark: SparkSession, root: str) -> tuple[str, str]:

@@ -49,3 +49,14 @@ def test_raw_sink_keeps_null_times(spark, sf001):
     assert raw.count() == activity.valid_events(spark, sf001).count()
     assert raw.where(F.col("processed_at").isNull()).count() == 0
     assert dict(raw.dtypes)["timestamp"] == "timestamp_ntz"
+
+
+def test_windowed_counts_decode_messages_once(spark, sf0001):
+    plan = activity.page_views_by_window(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan and "parquet" not in plan  # only the checkpointed events are left to read
+
+
+def test_forwarded_messages_are_published(spark, sf0001):
+    sent = activity.forwarded_events(spark, sf0001)
+    assert sent.inputFiles()
+    assert sent.count() == activity.valid_events(spark, sf0001).count()
