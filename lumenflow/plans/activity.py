@@ -125,9 +125,11 @@ def activity_stream(spark: SparkSession, root: str) -> DataFrame:
 def micro_batch_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """Run the activity job and return the per-batch log of the fan-out sinks
     (batch id, sink, events handed over)."""
+    from lumenflow.streaming.activity import batch_log
+
     out, _ = _stream_dirs(spark, root)
     activity_stream(spark, root)
-    return spark.read.parquet(f"{out}/live/_batches")
+    return batch_log(spark, out)
 
 
 def late_events_by_window(spark: SparkSession, root: str) -> DataFrame:

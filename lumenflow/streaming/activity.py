@@ -3,8 +3,9 @@ live totals and forwarded messages out; restartable from checkpoints.
 
 Queries (each with its own checkpoint under ``checkpoint_root``):
 
-- ``raw``: valid events appended to the raw events table (file sink,
-  exactly-once through its commit log);
+- ``raw``: decodes the topic, once, and appends valid events to the raw events
+  table (file sink, exactly-once through its commit log). All other queries
+  read that table as a stream, and only the columns they need;
 - ``active_users``, ``page_views``, ``product_views``, ``cart_adds``:
   5-minute tumbling windows behind a 10-minute watermark, appended once
   closed. Each branch filters first, so its watermark follows its own events;
@@ -14,18 +15,19 @@ Queries (each with its own checkpoint under ``checkpoint_root``):
   (event-type minute buckets, stream-wide minute buckets, per-user last
   seen, page and product popularity) and then to the forwarder.
 
-The live totals are sharded by a hash of their key. A micro-batch reads the
-latest version of only the shards its events touch, adds its own counts and
-writes those shards as version ``batch_id`` (never increments in place), so
-a batch re-run after a failure rewrites the same partitions instead of
-counting twice, and a batch costs in proportion to the keys it touches.
+A micro-batch writes only its own counts to the live totals, in a part named
+by its number, so a batch re-run after a failure replaces its part instead of
+counting twice. Every 16 parts are merged into one of the next size, and 16
+of those again, so a read adds up few parts however long the job has run.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lumenflow.functions.common import utc_wall
 from lumenflow.operators import activity as ops
@@ -34,7 +36,7 @@ from lumenflow.sources import broker
 
 # Version of the queries' shapes and output layout. Checkpoints only resume
 # queries of the same shape, so a change to either gets fresh folders.
-LAYOUT_VERSION = 4
+LAYOUT_VERSION = 5
 
 WINDOW_BRANCHES = {
     "active_users_by_window": (None, "event_type", "active_users"),
@@ -77,6 +79,16 @@ def read_messages(
     return reader.parquet(stream_glob(path))
 
 
+def read_raw_events(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw events table as a stream of what its commit log names, with event times as instants again."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # The wall time is UTC; saying so in its text makes the session's time zone irrelevant.
+    instant = F.concat(F.col("timestamp").cast("string"), F.lit("Z")).try_cast("timestamp")
+    return reader.parquet(path).withColumn("timestamp", instant).drop("processed_at")
+
+
 def _closed_windows(valid: DataFrame, event_type: str | None, key: str, measure: str) -> DataFrame:
     branch = valid if event_type is None else valid.where(F.col("event_type") == event_type)
     counts = (
@@ -110,9 +122,8 @@ def _closed_distinct_users(valid: DataFrame) -> DataFrame:
     )
 
 
-# Live totals are sharded by a hash of their key; a micro-batch rewrites only
-# the shards its events touch, as a new version named by the batch id.
-SHARDS = 64
+# Parts of the live totals that are merged into one of the next size.
+MERGED_PARTS = 16
 
 _TOTAL_KEYS = {
     "event_type_buckets": ["event_type", "bucket"],
@@ -131,25 +142,30 @@ _TOTAL_SCHEMAS = {
 }
 
 
-def _shard(keys: list[str]) -> F.Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(SHARDS)).cast("int")
-
-
-def _versions(spark: SparkSession, path: str, name: str) -> DataFrame | None:
-    """The totals table with its ``shard`` and ``version`` columns, or None before the first write."""
+def live_parts(batches: int) -> list[str]:
+    """Folders of the parts that together hold the first ``batches`` micro-batches once: ``<size>/<last batch>``."""
+    size = 1
+    while size * MERGED_PARTS <= batches:
+        size *= MERGED_PARTS
+    parts, done = [], 0
+    while done < batches:
+        if done + size > batches:
+            size //= MERGED_PARTS
+            continue
+        done += size
+        parts.append(f"{size}/{done}")
+    return parts
+
+
+def batch_log(spark: SparkSession, out_root: str) -> DataFrame:
+    """Events handed over by each finished micro-batch, per sink; empty before the first."""
+    schema = "sink string, events bigint, batch_id bigint"
     try:
-        return spark.read.schema(_TOTAL_SCHEMAS[name] + ", shard int, version bigint").parquet(path)
-    except Exception as exc:  # no batch has written this table yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def _current(table: DataFrame, before: int | None = None) -> DataFrame:
-    """Per shard, the rows of its latest version (before ``before`` when given)."""
-    scoped = table if before is None else table.where(F.col("version") < before)
-    latest = scoped.groupBy("shard").agg(F.max("version").alias("version"))
-    return scoped.join(latest, ["shard", "version"], "left_semi")
+        return spark.read.schema(schema).parquet(f"{out_root.rstrip('/')}/live/_batches")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _fresh_totals(name: str, batch: DataFrame) -> DataFrame:
@@ -172,38 +188,33 @@ def _fresh_totals(name: str, batch: DataFrame) -> DataFrame:
 def _combine(name: str, rows: DataFrame) -> DataFrame:
     keys = _TOTAL_KEYS[name]
     if name in ("event_type_buckets", "stream_buckets"):
-        return rows.groupBy(*keys, "shard").agg(
+        return rows.groupBy(*keys).agg(
             F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
             F.sum("n").cast("bigint").alias("n"))
     if name == "user_last_seen":
-        return rows.groupBy(*keys, "shard").agg(F.max("last_time").alias("last_time"))
-    return rows.groupBy(*keys, "shard").agg(F.sum("view_count").cast("bigint").alias("view_count"))
+        return rows.groupBy(*keys).agg(F.max("last_time").alias("last_time"))
+    return rows.groupBy(*keys).agg(F.sum("view_count").cast("bigint").alias("view_count"))
 
 
 def _update_totals(spark: SparkSession, path: str, name: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge a batch into the shards it touches and write them as version ``batch_id``.
+    """Write a batch's own counts as a part, and merge parts where the batch completes a larger one.
 
-    Untouched shards are not read or written. Replaying the batch rewrites
-    the same ``(shard, version)`` partitions from the same earlier versions,
-    so it never counts twice.
+    Earlier parts never change, so replaying the batch writes the same parts again.
     """
-    fresh = _fresh_totals(name, batch).withColumn("shard", _shard(_TOTAL_KEYS[name]))
-    touched = fresh.select("shard").distinct()
-    table = _versions(spark, path, name)
-    rows = fresh
-    if table is not None:
-        previous = _current(table, batch_id).join(touched, "shard", "left_semi").drop("version")
-        rows = previous.unionByName(fresh)
-    merged = _combine(name, rows).withColumn("version", F.lit(batch_id).cast("bigint"))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("shard", "version").parquet(path))
+    end, size = batch_id + 1, 1
+    _fresh_totals(name, batch).write.mode("overwrite").parquet(f"{path}/1/{end}")
+    while end % (size * MERGED_PARTS) == 0:
+        parts = [f"{path}/{size}/{end - k * size}" for k in range(MERGED_PARTS)]
+        size *= MERGED_PARTS
+        merged = _combine(name, spark.read.schema(_TOTAL_SCHEMAS[name]).parquet(*parts))
+        merged.write.mode("overwrite").parquet(f"{path}/{size}/{end}")
 
 
 def fan_out_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     """Hand one micro-batch of valid events to the live totals, then the forwarder.
 
-    Every write replaces partitions owned by ``batch_id``, so replaying a
-    batch is idempotent.
+    Every write replaces what this ``batch_id`` wrote, so replaying a batch is
+    idempotent. The log comes last: reads ignore batches it does not name.
     """
     spark = batch.sparkSession
     batch = batch.persist()
@@ -247,14 +258,18 @@ def start_activity_stream(
     out = out_root.rstrip("/")
     ckpt = checkpoint_root.rstrip("/")
     messages = read_messages(spark, source_path, max_files_per_trigger, kafka_options)
-    valid = broker.valid_events(broker.parse_events(messages))
 
     def writer(df: DataFrame, name: str, mode: str = "append"):
         w = df.writeStream.outputMode(mode).option("checkpointLocation", f"{ckpt}/{name}").queryName(
             f"activity_{name}_{abs(hash(out)) % 10_000_000}")
         return w.trigger(availableNow=True) if available_now else w
 
-    queries = [writer(ops.raw_events(valid), "raw").format("parquet").start(f"{out}/events/user_activity_events")]
+    table = f"{out}/events/user_activity_events"
+    raw = ops.raw_events(broker.valid_events(broker.parse_events(messages)))
+    queries = [writer(raw, "raw").format("parquet").start(table)]
+    if available_now:  # the others take what is there when they start
+        queries[0].awaitTermination()
+    valid = read_raw_events(spark, table, raw.schema, max_files_per_trigger)
     for name, (event_type, key, measure) in WINDOW_BRANCHES.items():
         queries.append(writer(_closed_windows(valid, event_type, key, measure), name).format("parquet")
                        .start(f"{out}/events/{name}"))
@@ -274,11 +289,12 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
 
 
 def read_live(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """The latest totals of one live table (each shard's newest version)."""
-    table = _versions(spark, f"{out_root.rstrip('/')}/live/{name}", name)
-    if table is None:
+    """The totals of one live table after the last finished micro-batch."""
+    last = batch_log(spark, out_root).agg(F.max("batch_id")).first()[0]
+    if last is None:
         return spark.createDataFrame([], _TOTAL_SCHEMAS[name])
-    return _current(table).drop("shard", "version")
+    parts = [f"{out_root.rstrip('/')}/live/{name}/{part}" for part in live_parts(last + 1)]
+    return _combine(name, spark.read.schema(_TOTAL_SCHEMAS[name]).parquet(*parts))
 
 
 def live_event_type_counters(spark: SparkSession, out_root: str, at: str | None = None, ttl_hours: int = 24) -> DataFrame:

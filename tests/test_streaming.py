@@ -62,11 +62,39 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
     latest = valid.agg(F.max("timestamp")).first()[0].strftime("%Y-%m-%d %H:%M:%S.%f")
     assert spark_rows(counters) == spark_rows(ops.event_type_counters(valid, latest))
 
-    # closed windows are a subset of the batch counts with the same values per window
+    # a window is counted once, never with more events than it has
     windows = spark.read.parquet(f"{out}/events/page_views_by_window").drop("processed_at")
-    batch = ops.closed_window_counts(valid, "page", F.count(F.lit(1)), "view_count")
-    assert windows.count() > 0
-    assert windows.join(batch, ["window_start", "page"], "left_anti").count() <= windows.count()
+    timed = valid.where((F.col("event_type") == "page_view") & F.col("timestamp").isNotNull())
+    whole = timed.groupBy(utc_wall(F.window("timestamp", "5 minutes")["start"]).alias("window_start"), "page").agg(
+        F.count(F.lit(1)).alias("most"))
+    assert windows.count() == windows.select("window_start", "page").distinct().count() > 0
+    fitting = windows.join(whole, (windows["window_start"] == whole["window_start"])
+                           & windows["page"].eqNullSafe(whole["page"]) & (F.col("view_count") <= F.col("most")))
+    assert fitting.count() == windows.count()
+
+
+def test_live_parts_hold_every_batch_once():
+    for batches in (0, 1, 15, 16, 17, 255, 256, 300, 4096 + 16 + 1):
+        held = []
+        for part in stream.live_parts(batches):
+            size, end = map(int, part.split("/"))
+            assert end % size == 0
+            held += range(end - size, end)
+        assert held == list(range(batches))
+
+
+def test_merged_totals_and_replayed_batches(spark, scratch):
+    """Made-up page views: 18 batches, two of them handed over twice, as after a failure."""
+    out = os.path.join(scratch, "stream_parts")
+    fields = "event_id string, user_id string, session_id string, event_type string, page string, product_id string, " \
+             "category_id string, timestamp timestamp, device string, browser string, ip_address string, country string, city string"
+    blank = dict.fromkeys(f.split()[0] for f in fields.split(", "))
+    for batch_id in [*range(16), 15, 16, 17, 17]:
+        row = blank | {"event_id": str(batch_id), "user_id": "u", "event_type": "page_view", "page": f"/{batch_id % 2}"}
+        stream.fan_out_batch(spark.createDataFrame([tuple(row.values())], fields), batch_id, out)
+    assert os.path.isdir(f"{out}/live/page_totals/16/16")
+    totals = stream.read_live(spark, out, "page_totals")
+    assert sorted(map(tuple, totals.collect())) == [("/0", 9), ("/1", 9)]
 
 
 def test_distinct_users_stream_matches_batch_on_closed_windows(spark, sf0001, scratch):
