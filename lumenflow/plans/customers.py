@@ -8,10 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenflow.config import RUN_AS_OF
+from lumenflow.config import CHURN_AS_OF, RUN_AS_OF
 from lumenflow.functions.common import execution_id as make_execution_id
 from lumenflow.functions.common import ntz_literal, parse_instant
 from lumenflow.operators import customers as ops
+from lumenflow.operators.churn import churn_probabilities
 from lumenflow.session import folder_name, warehouse_root
 from lumenflow.sinks import append_run_log, publish_snapshot, replace_table, run_record
 from lumenflow.sources import customers as src
@@ -179,3 +180,8 @@ __all__ = [
 def customer_source_overlap(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Per customer in this run's extracts: competing rows, sources, survivor, conflicts."""
     return ops.source_overlap(_conformed(spark, root, as_of))
+
+
+def customer_churn(spark: SparkSession, root: str, as_of: str = CHURN_AS_OF) -> DataFrame:
+    """Per customer who has bought before: the chance that they buy nothing in the next four weeks."""
+    return churn_probabilities(read_table(spark, root, "sales_transactions"), as_of)
