@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumenflow.llm.components import checkpointed
 from lumenflow.llm.text import Words, counts_per_text, map_batches, mix, words
 
 SHIFT_BITS = 18
@@ -129,8 +130,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     occur) and `contaminated` (some words are hit, and at least one in
     `one_in`).
 
-    The benchmark is held in memory in parts of `part_words` words; each part
-    is one more step over the same documents, without a shuffle. Null and
+    The benchmark is held in memory in parts of `part_words` words, one at a
+    time; each further part is one more pass over the documents, without a
+    shuffle, which starts from a checkpoint of the pass before. Null and
     empty texts have no words and are clean; items without an id or text are
     ignored; items with the same id count as one; repeated documents are each
     judged. Columns of `docs` with one of the added names are replaced.
@@ -143,7 +145,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
             "_hit_bits": F.lit(None).cast("binary"),
         }
     )
-    for ids, tables in benchmark_parts(benchmark, window, part_words):
+    for number, (ids, tables) in enumerate(benchmark_parts(benchmark, window, part_words)):
+        if number:  # steps of one stage run side by side, each with its part in memory
+            state = checkpointed(state)
         state = map_batches(state, _search_step(ids, tables), state.schema)
     return state.drop("_hit_bits").withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
 
