@@ -118,7 +118,7 @@ def compare_with_next(docs: DataFrame, *, rows_per_range: int = 4000) -> DataFra
     own = _position(key, [low for low, _ in ranges]) - 1
     leads = key == F.element_at(F.lit([high for _, high in ranges]), own + 1)
     place = lambda at, guest: F.struct(at.alias("range"), F.lit(guest).alias("guest"))
-    before = (own + (len(ranges) - 1)) % len(ranges)
+    before = (own + 1) % len(ranges)  # ranges ascend, rows descend
     dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(F.when(leads, F.array(place(own, False), place(before, True))).otherwise(F.array(place(own, False)))).alias("at"))
     ordered = dealt.select("doc_id", "text", "at.*").repartition("range").sortWithinPartitions("range", "guest", F.desc_nulls_last("doc_id"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -119,6 +119,15 @@ def test_fingerprints_add_up_over_paragraphs():
     assert whole.hex() == swapped.hex() and fingerprints.likeness(whole, swapped)[0] == 1
 
 
+def test_texts_are_compared_with_the_next_one_across_ranges(spark):
+    texts = [" ".join(f"w{k}x{j}" for j in range(10)) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len(fingerprints.order_ranges(docs, "doc_id", 8)) >= 4
+    half = [len(t) // 2 for t in texts]
+    edited = {k: models.sha(t[: len(t) - half[k]] + texts[k - 1][: half[k]]) for k, t in enumerate(texts)}
+    assert {r["doc_id"]: r["edited_sha256"] for r in fingerprints.compare_with_next(docs, rows_per_range=8).collect()} == edited
+
+
 def test_article_without_semantic_elements():
     page = """<body><div id="top-menu"><a href=/>Home</a> <a href=/n>News</a></div><div><div class="story"><h2>A &lt;title&gt;</h2>
     <p>First, a paragraph of   some length, with commas, that reads like prose.<p>Second paragraph, again with a comma or two, and <a href=x>a link</a>.</div>
