@@ -29,6 +29,8 @@ CLUTTER = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|byline|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Elements that may stand in a page's head; any other begins the body.
+IN_HEAD = frozenset("head title base link meta style script noscript template".split())
 KEPT_WHOLE = frozenset(("article", "main", "body", "html"))
 
 
@@ -64,7 +66,16 @@ class PageReader(HTMLParser):
                 self.blocks.append((self.node, text, self.linked))
             self.pieces, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """The end tag of a head may be left out."""
+        if self.node.tag == "head":
+            self.node = self.node.parent or self.root
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" and self.inside("head"):
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag == "a":
             self.link = self.node
         if tag in INLINE and not attrs:
@@ -115,6 +126,8 @@ class PageReader(HTMLParser):
             self.link = None
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.node.dropped:
             self.pieces.append(data)
             if self.link is not None:

@@ -136,6 +136,11 @@ def test_article_without_semantic_elements():
     assert extraction.main_text(None) == extraction.main_text("") == extraction.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("body", ["<body><p>Some text, here.</p></body>", "<p>Some text, here.", "Some text, here."])
+def test_head_without_end_tag(body):
+    assert extraction.main_text(f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{body}") == "Some text, here."
+
+
 def test_bad_hosts_are_blocked_and_unknown_ones_borrow(spark):
     pages = [(k, f"http://{'bad' if k % 2 else 'good'}.x.org/{k}") for k in range(200)] + [(900, "http://new.x.org/"), (901, None), (902, "no host")]
     outcomes = [(k, k % 2) for k in range(100)]
