@@ -2,7 +2,9 @@
 
 Every paragraph earns points for its length and commas, less its share of
 link text, and passes them to the containers around it. The container with
-the most points is the article; neighbours that score well belong to it.
+the most points is the article. Headings, paragraphs and sections beside it
+belong to it too, unless they are mostly links; where an article element marks
+the article, only neighbours that score well do.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ CLUTTER = re.compile(
 )
 # Elements that may stand in a page's head; any other begins the body.
 IN_HEAD = frozenset("head title base link meta style script noscript template".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+MOSTLY_LINKS = 0.6  # share of link text from which a part of the page is a list of links
 KEPT_WHOLE = frozenset(("article", "main", "body", "html"))
 
 
@@ -154,11 +158,26 @@ def main_text(html: str | None) -> str:
     holders = {id(n): n for node, _, _ in blocks for n in _upwards(node) if n.tag not in PARAGRAPHS}
     value = lambda n: n.points * (1 - n.linked / max(n.length, 1))
     best = max(holders.values(), key=value, default=reader.root)
-    article = next((n for n in _upwards(best) if n.tag in ("article", "main")), best)
-    near = [n for n in holders.values() if n.parent is article.parent and n is not article and article.parent is not None and value(n) >= 0.25 * value(article) and n.tag not in KEPT_WHOLE]
+    marked = next((n for n in _upwards(best) if n.tag in ("article", "main")), None)
+    article = marked or best
+    while marked is None and article.parent is not None and article.parent.length == article.length:
+        article = article.parent
+    around = _upwards(article.parent)
+    if marked is not None:
+        # The page says where its article ends; only a main element around it can hold more of it.
+        around = around[: next((k + 1 for k, n in enumerate(around) if n.tag == "main"), 0)]
+    outer = {id(n) for n in around}
+    near = [n for n in holders.values() if n.parent is article.parent and n is not article and n.parent is not None and n.tag not in KEPT_WHOLE and (marked is None or value(n) >= 0.25 * value(article))]
     kept = [article, *near]
-    lists = lambda node: any(n.tag in ("ul", "ol", "div", "section", "table") and n.length and n.linked > 0.6 * n.length for n in _upwards(node, article))
-    return "\n".join(text for node, text, _ in blocks if any(node.within(k) for k in kept) and not lists(node))
+    lists = lambda node: any(n.tag in ("ul", "ol", "div", "section", "table") and n.length and n.linked > MOSTLY_LINKS * n.length for n in _upwards(node, article) if id(n) not in outer)
+
+    def beside(node: Node, text: str, linked: int) -> bool:
+        """A heading, a paragraph or loose text next to the article or to a container around it."""
+        if node.tag in HEADINGS:
+            return id(node.parent) in outer
+        return linked <= MOSTLY_LINKS * len(text) and (id(node.parent) in outer if node.tag == "p" else node is article.parent and id(node) in outer)
+
+    return "\n".join(text for node, text, linked in blocks if beside(node, text, linked) or (any(node.within(k) for k in kept) and not lists(node)))
 
 
 def _upwards(node: Node | None, end: Node | None = None) -> list[Node]:

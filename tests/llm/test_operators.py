@@ -136,6 +136,18 @@ def test_article_without_semantic_elements():
     assert extraction.main_text(None) == extraction.main_text("") == extraction.main_text("<p></p>") == ""
 
 
+def test_title_lead_and_short_sections_beside_the_longest_part_stay():
+    long = "".join(f"<p>Paragraph {k} of the story, with commas, and some more words to read.</p>" for k in range(20))
+    links = "<div><a href=/a>One</a> <a href=/b>Two</a></div>"
+    for page in (
+        f"<body>{links}<div><h1>Title</h1><p>Lead</p><div>{long}</div><div><p>Short end.</p></div></div></body>",
+        f"<body>{links}<div><h1>Title</h1><div><p>Lead</p><div><div>{long}</div></div><section>Short end.</section></div></div></body>",
+        f"<body>{links}<main><h1>Title</h1><p>Lead</p><article>{long}</article><p>Short end.</p></main></body>",
+    ):
+        found = extraction.main_text(page).split("\n")
+        assert (found[:2], len(found), found[-1]) == (["Title", "Lead"], 23, "Short end.")
+
+
 @pytest.mark.parametrize("body", ["<body><p>Some text, here.</p></body>", "<p>Some text, here.", "Some text, here."])
 def test_head_without_end_tag(body):
     assert extraction.main_text(f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{body}") == "Some text, here."
