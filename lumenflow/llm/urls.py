@@ -48,27 +48,47 @@ def longest_rule(rules: dict[str, str]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def host_reputation(outcomes: DataFrame, *, z: float = 1.64) -> DataFrame:
-    """For each `host` of `outcomes` (`host`, `bad` 0/1) the estimated share of bad pages and its lower bound.
+def reputations(outcomes: DataFrame, *, z: float = 1.64) -> dict[str, DataFrame]:
+    """For each level, from `suffix` to `host`, the estimated share of bad pages of its groups in `outcomes` (`host`, `bad` 0/1).
 
-    Returns `host`, `n_labelled`, `share` and `bound`. Rows with a null host or
-    outcome are ignored; without rows the result is empty.
+    Each table has the names down to its level, `n_labelled`, `share`, its
+    lower `bound`, and `bound_below`: the lower bound for a host of the group
+    that has no labels, which is the lower the more such hosts differ. Rows
+    with a null host or outcome are ignored; without rows the tables are empty.
     """
     hosts = outcomes.dropna(subset=["host", "bad"]).groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
     hosts = cut_lineage(hosts.withColumns(_registered(F.col("host"))))
     total = hosts.agg(F.sum("n"), F.sum("bad")).first()
-    if not total[0]:
-        return hosts.select("host", F.col("n").alias("n_labelled"), F.lit(0.0).alias("share"), F.lit(0.0).alias("bound"))
-    above = None
+    overall = total[1] / total[0] if total[0] else 0.0
+    levels, strengths, above = {}, {}, None
     for k, level in enumerate(LEVELS):
         names = LEVELS[: k + 1]
         groups = hosts.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        prior = groups.withColumn("prior", F.lit(total[1] / total[0])) if above is None else groups.join(above, list(LEVELS[:k]))
-        strength = _prior_strength(prior)
+        prior = groups.withColumn("prior", F.lit(overall)) if above is None else groups.join(above, list(LEVELS[:k]))
+        strengths[level] = strength = _prior_strength(prior)
         a, b = F.col("bad") + F.col("prior") * strength, F.col("n") - F.col("bad") + (1 - F.col("prior")) * strength
-        posterior = prior.withColumns({"share": a / (a + b), "spread": F.sqrt(a * b / ((a + b) ** 2 * (a + b + 1)))})
-        above = posterior.select(*names, F.col("share").alias("prior"))
-    return posterior.select("host", F.col("n").alias("n_labelled"), "share", F.greatest(F.col("share") - z * F.col("spread"), F.lit(0.0)).alias("bound"))
+        levels[level] = prior.withColumns({"share": a / (a + b), "variance": a * b / ((a + b) ** 2 * (a + b + 1))})
+        above = levels[level].select(*names, F.col("share").alias("prior"))
+    lower = lambda variance: F.greatest(F.col("share") - z * F.sqrt(variance), F.lit(0.0))
+    for k, level in enumerate(LEVELS):
+        below = F.col("variance")
+        for deeper in LEVELS[k + 1 :]:
+            # A group's own share spreads around the share of the group above it.
+            below = below + (F.col("share") * (1 - F.col("share")) - below) / (strengths[deeper] + 1)
+        levels[level] = levels[level].select(*LEVELS[: k + 1], F.col("n").alias("n_labelled"), "share", lower(F.col("variance")).alias("bound"), lower(below).alias("bound_below"))
+    return levels
+
+
+def blocked_hosts(hosts: DataFrame, outcomes: DataFrame, limit: float) -> DataFrame:
+    """The `host`s whose bound exceeds `limit`; one without labels is judged by its domain, else by its suffix."""
+    levels = reputations(outcomes)
+    known = levels["host"].select("host", "bound")
+    unknown = hosts.select("host").where(F.col("host") != "").distinct().join(known, "host", "left_anti").withColumns(_registered(F.col("host")))
+    by_domain = levels["domain"].select("domain", F.col("bound_below").alias("_domain"))
+    # One row for each public suffix that has labels.
+    by_suffix = F.broadcast(levels["suffix"].select("suffix", F.col("bound_below").alias("_suffix")))
+    borrowed = unknown.join(by_domain, "domain", "left").join(by_suffix, "suffix", "left").select("host", F.coalesce("_domain", "_suffix").alias("bound"))
+    return known.unionByName(borrowed).where(F.col("bound") > limit).select("host")
 
 
 def _prior_strength(groups: DataFrame) -> float:
@@ -86,14 +106,16 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], *,
 
     `outcomes` has a `page_id` and whether that page was `bad` (0/1). Explicit
     rules decide first; elsewhere a host is blocked if the lower bound of its
-    share of bad pages exceeds `limit`. Unknown hosts, null urls and urls
-    without a host are allowed unless a rule fits. Repeated rows are each
+    share of bad pages exceeds `limit`. For a host without labels the bound
+    comes from its registered domain, or from its suffix if the domain has
+    none either. Hosts of unknown suffixes, null urls and urls without a host
+    are allowed unless a rule fits. Repeated rows are each
     judged. Columns of `pages` with one of the added names are replaced.
     """
     pages = with_url_parts(pages.drop("host", "path", "rule", "verdict", "bound"))
     known = outcomes.dropna().groupBy("page_id").agg(F.max("bad").alias("bad"))
     labelled = pages.select("page_id", "host").where(F.col("host") != "").join(known, "page_id")
-    blocked = host_reputation(labelled).where(F.col("bound") > limit).select("host", F.lit("block").alias("_by_host"))
+    blocked = blocked_hosts(pages, labelled, limit).withColumn("_by_host", F.lit("block"))
     rule, verdict = longest_rule(rules)
     judged = pages.join(blocked, "host", "left").withColumns({"rule": rule, "verdict": F.coalesce(verdict, F.col("_by_host"), F.lit("allow"))})
     return judged.drop("_by_host")

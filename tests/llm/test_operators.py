@@ -160,3 +160,13 @@ def test_bad_hosts_are_blocked_and_unknown_ones_borrow(spark):
     assert {r["host"]: r["verdict"] for r in judged.select("host", "verdict").distinct().collect()} == {"bad.x.org": "block", "good.x.org": "allow", "new.x.org": "allow", "": "allow"}
     none = urls.filter_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame([], "page_id long, bad int"), {})
     assert none.where(F.col("verdict") == "block").isEmpty()
+
+
+def test_hosts_without_labels_are_judged_by_their_domain_or_suffix(spark):
+    labelled = [(k, f"http://h{k % 40}.{'bad' if k % 2 else 'good'}.{'com' if k % 4 < 2 else 'org'}/{k}") for k in range(2000)]
+    labelled += [(k, f"http://www.d{k % 50}.spam/") for k in range(2000, 3000)]
+    new = {"new.bad.com": "block", "new.good.com": "allow", "new.spam": "block", "new.other": "allow"}
+    pages = labelled + [(9000 + k, f"http://{host}/") for k, host in enumerate(new)]
+    outcomes = [(k, int("bad" in url or "spam" in url)) for k, url in labelled]
+    judged = urls.filter_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(outcomes, "page_id long, bad int"), {})
+    assert {r["host"]: r["verdict"] for r in judged.where("page_id >= 9000").collect()} == new
