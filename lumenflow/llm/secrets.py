@@ -36,7 +36,11 @@ CLEAR = ("assign", "access", "hex")
 
 # Parts that say nothing alone.
 KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
-LOGIN = re.compile(r"""(?ai:\b(?:user|username|login|pass|pwd)["']?\x20{0,8}[:=]\x20{0,8}["']?)([^\s"',;]{3,64})""")
+# A quoted value ends at its quote, any other at a blank, quote, comma or semicolon.
+LOGIN = re.compile(
+    r"""(?ai:(?:\b(?:user|username|login|pass|pwd)|password|passwd|secret|token|api_?key)["']?\x20{0,8}[:=]\x20{0,8})"""
+    r"""(?:"(?P<double>[^"\r\n]{3,}+)"|'(?P<single>[^'\r\n]{3,}+)'|["']?(?P<bare>[^\s"',;]{3,}))"""
+)
 ENDPOINT = re.compile(r"(?ai:\b(?:https?|ftp|ssh|jdbc:[a-z]{2,20}|postgres|postgresql|mysql|mongodb|redis|amqp)://)[^\s\"'<>]{4,}")
 
 # Weak kind -> the kind that must stand near it.
@@ -55,7 +59,9 @@ def find_parts(text: str) -> dict[str, list[Part]]:
     }
     if parts["access"]:
         parts["key"] = [Part("key", *m.span()) for m in KEY.finditer(text)]
-    if logins := [Part("login", *m.span(1)) for m in LOGIN.finditer(text)]:
+    # A value that an assignment covers to its end is no weak part.
+    covered = {p.end for p in parts["assign"]}
+    if logins := [Part("login", *m.span(m.lastgroup)) for m in LOGIN.finditer(text) if m.end(m.lastgroup) not in covered]:
         parts |= {"login": logins, "endpoint": [Part("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]}
     return parts
 

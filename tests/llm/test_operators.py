@@ -100,6 +100,18 @@ def test_weak_parts_need_a_partner():
     assert [p.kind for p in secrets.link_parts(secrets.find_parts("mysql://db.example user=bob pwd=abc123"), 500)] == ["login", "login"]
 
 
+@pytest.mark.parametrize("value", ["abc123", "p@ss$w0rd!", "abcdefghijkl$mnop", "x$" * 60, '"two words, one; secret"'])
+@pytest.mark.parametrize("name", ["password", "DB_PASSWORD", "passwd", "secret", "token", "api_key", "pwd"])
+def test_whole_weak_passwords_are_found_near_an_endpoint(name, value):
+    # Made-up credentials.
+    text = f"mysql://db.example user=bob {name}={value} end"
+    found = secrets.find_parts(text)
+    hidden = {k for p in secrets.link_parts(found, 500) + found["assign"] for k in range(p.start, p.end)}
+    start = text.index(value)
+    assert {k for k in range(start, start + len(value)) if text[k] != '"'} <= hidden and text.index(" end") not in hidden
+    assert secrets.link_parts(secrets.find_parts(f"{name}={value}"), 500) == []
+
+
 def test_masking_leaves_the_rest(spark):
     # Made-up credentials.
     rows = [(1, 'ä token = "0123456789abcdef0123" end'), (2, "plain"), (3, None)]
