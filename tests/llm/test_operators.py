@@ -125,6 +125,22 @@ def test_notices_with_changed_words_are_recognised(spark):
     assert {r["doc_id"]: [s["label"] for s in r["spans"]] for r in found} == {1: ["bsd"], 2: []}
 
 
+def test_notices_of_related_licences_are_told_apart(spark):
+    gpl = "You may redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    texts = {
+        "Licensed under CC BY 4.0": {"cc-by"},
+        "Licensed under CC BY-NC 4.0": {"cc-by-nc"},
+        "Licensed under CC BY-SA 4.0": {"cc-by-sa"},
+        "Licensed under CC BY-ND 4.0": set(),
+        "4 0 by 4, cc by, under cc, licensed under": set(),
+        "under cc by under cc by 4": set(),
+        gpl.format(""): {"gpl"},
+        gpl.format("Lesser "): {"lgpl"},
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), phrases={}).collect()
+    assert {r["doc_id"]: {s["label"] for s in r["spans"]} for r in found} == dict(enumerate(texts.values()))
+
+
 def test_fingerprints_add_up_over_paragraphs():
     whole, first, second, swapped = (fingerprints.fingerprint([t]) for t in ("one two three\nfour five", "one two three", "four five", "four five\n\none two three"))
     assert (first.identity + second.identity == whole.identity).all() and (first.wording + second.wording == whole.wording).all()
