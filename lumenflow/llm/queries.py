@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenflow.llm import decontaminate, extraction, fingerprints, language, licenses, mixing, neardup, quality, secrets, urls
-from lumenflow.sources.tables import read_table
+from lumenflow.llm import decontaminate, exactdup, extraction, fingerprints, language, licenses, mixing, neardup, quality, secrets, urls
+from lumenflow.session import state_root
+from lumenflow.sources.tables import read_table, table_path
 
 # Explicit decisions for hosts and paths; the longest that fits wins.
 URL_RULES = {
@@ -97,6 +100,14 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprints.compare_with_next(read_table(spark, root, "documents"))
 
 
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which document stays of all with the same text, and how many there are; the registry starts empty."""
+    path, registry = table_path(root, "documents"), f"{state_root(spark)}/texts-{uuid.uuid4().hex}"
+    exactdup.register_texts(spark, path, registry)
+    found = exactdup.find_copies(spark, path, registry)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
 def held_out() -> Column:
     """One document in five, by a checksum of its id; models learn from the others."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
