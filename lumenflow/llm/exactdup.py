@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from lumenflow.llm.components import checkpointed
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without the megabytes that each of its many small stores would otherwise reserve ahead.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Words of 64 bits in the filter that spares single texts the comparison: 2**20 rows at most, about 16 MB.
 FILTER_WORDS = 1 << 20
 
@@ -64,12 +67,14 @@ def _rows(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def find_copies(spark: SparkSession, path: str, registry: str, *, digest: Callable[[Column], Column] = sha256) -> DataFrame:
