@@ -27,7 +27,7 @@ def conform_sources(db_rows: DataFrame, crm_rows: DataFrame, file_rows: DataFram
     """Bag union by column name, each row tagged with its source.
 
     ``address`` becomes ``street``. Position columns (CRM page key and record
-    number, file line number) travel along for the survivor choice when the
+    number, file record number) travel along for the survivor choice when the
     inputs carry them; an empty source simply contributes no rows.
     """
     db = db_rows.withColumnRenamed("address", "street")
@@ -35,7 +35,7 @@ def conform_sources(db_rows: DataFrame, crm_rows: DataFrame, file_rows: DataFram
     for df, source, obj, row in [
         (db, "postgres", None, None),
         (crm_rows, "salesforce", "object_key", "record_no"),
-        (file_rows, "s3", "object_key", "line_no"),
+        (file_rows, "s3", "object_key", "record_no"),
     ]:
         has_pos = obj is not None and obj in df.columns
         tagged.append(
@@ -61,7 +61,7 @@ def dedupe_customers(conformed: DataFrame) -> DataFrame:
 
     Survivor: highest-ranked source (file > CRM > database) whatever the
     change times say; within a source the greatest ``updated_at`` (NULL
-    lowest), then the later page and record or the later file line.
+    lowest), then the later page and record or the later file record.
     """
     rank = F.create_map(*[x for k, v in SOURCE_RANK.items() for x in (F.lit(k), F.lit(v))])[F.col("source")]
     precedence = [

@@ -34,6 +34,11 @@ def latest_customer_file(spark: SparkSession, root: str) -> DataFrame:
     return src.read_latest_csv(read_table(spark, root, "landed_objects"))
 
 
+def rejected_customer_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all landed customer exports that can't be loaded, with their text and the reason."""
+    return src.rejected_records(read_table(spark, root, "landed_objects"))
+
+
 def _conformed(spark: SparkSession, root: str, as_of: str, landed_until: str | None = None) -> DataFrame:
     objects = read_table(spark, root, "landed_objects")
     if landed_until is not None:

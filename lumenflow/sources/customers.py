@@ -6,14 +6,14 @@ so identifiers, phones and postal codes keep leading zeros and layouts.
 
 from __future__ import annotations
 
-import csv
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenflow.functions.common import midnight_days_before, ntz_literal, parse_instant, utc_wall
 from lumenflow.schemas import CUSTOMER_COLUMNS
+from lumenflow.sources.exports import column_names, export_records, field, landed_lines, named_fields
 
 DB_COLUMNS = [
     "customer_id", "first_name", "last_name", "email", "phone", "address", "city", "state",
@@ -114,53 +114,51 @@ def newest_object(objects: DataFrame, source_system: str) -> DataFrame:
     ).select("object_key", "body")
 
 
-def csv_records(body_rows: DataFrame) -> DataFrame:
-    """Split CSV bodies into records (CRLF or LF), the header included; blank lines are dropped.
-
-    A line break inside quotes belongs to its field: a line before which the
-    number of quotes is odd continues the record above it.
-    """
-    lines = body_rows.select("object_key", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
-    order = Window.partitionBy("object_key").orderBy("line_no")
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
-    open_before = F.coalesce(F.sum(quotes).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    records = lines.withColumn("_starts", (open_before == 0).cast("int")).withColumn("_record", F.sum("_starts").over(order))
-    whole = records.groupBy("object_key", "_record").agg(F.min("line_no").alias("line_no"), F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
-    text = F.regexp_replace(F.array_join(F.col("_lines.line"), "\n"), "\r\\z", "")
-    return whole.select("object_key", "line_no", text.alias("line")).where(F.col("line") != "")
-
-
-def wall_time(col: str) -> F.Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as TIMESTAMP_NTZ; other text gives NULL."""
-    c = F.col(col)
-    well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
-    return F.when(well_formed, F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss")))
+def wall_time(text: F.Column) -> F.Column:
+    """``yyyy-MM-dd HH:mm:ss`` text as TIMESTAMP_NTZ; other text, and days or times that don't exist, give NULL."""
+    well_formed = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
+    return F.when(well_formed, text.try_cast("timestamp_ntz"))
 
 
 def read_latest_csv(objects: DataFrame, source_system: str = "file", keep_position: bool = False) -> DataFrame:
     """Rows of the newest CSV export; no date filter; empty when there is none.
 
-    Columns are found by their names in the header line; others are ignored.
-    Fields are parsed with double-quote quoting (doubled quotes inside) and
-    kept as text exactly as written; an empty field is NULL. Only the two time
-    columns are typed, from ``yyyy-MM-dd HH:mm:ss``.
+    A header that lacks a customer column is an error, found in the first chunk of lines.
     """
-    records = csv_records(newest_object(objects, source_system))
-    header = records.where("line_no = 0").first()
-    names = [n.strip().lower() for n in next(csv.reader([header["line"].lstrip("\ufeff")]))] if header else CUSTOMER_COLUMNS
-    if missing := set(CUSTOMER_COLUMNS) - set(names):
+    lines = landed_lines(newest_object(objects, source_system))
+    header = export_records(lines.where("chunk = 0")).where("record_no = 0").select(column_names().alias("names")).first()
+    if header and (missing := set(CUSTOMER_COLUMNS) - set(header["names"])):
         raise ValueError(f"the newest export has no column {', '.join(sorted(missing))}")
-    schema = ", ".join(f"`{n}` string" if n in CUSTOMER_COLUMNS else f"`_unused_{k}` string" for k, n in enumerate(names))
-    parsed = records.where("line_no > 0").select(
-        "object_key", "line_no",
-        F.from_csv("line", schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}).alias("r"),
-    )
-    out = parsed.select(
-        "object_key", "line_no",
-        *[F.col(f"r.{c}").alias(c) for c in CUSTOMER_COLUMNS if c not in ("created_at", "updated_at")],
-        wall_time("r.created_at").alias("created_at"),
-        wall_time("r.updated_at").alias("updated_at"),
-    )
-    cols = CUSTOMER_COLUMNS + (["object_key", "line_no"] if keep_position else [])
-    return out.select(*cols)
+    return exported_customers(export_records(lines), keep_position)
+
+
+def exported_customers(records: DataFrame, keep_position: bool = False) -> DataFrame:
+    """Customers of the records of exports (see ``export_records``).
 
+    Columns are found by their names in the header; others are ignored. Fields
+    are kept as text exactly as written; an empty or missing one is NULL, as is
+    a column that the header lacks. Only the two time columns are typed, from ``yyyy-MM-dd HH:mm:ss``.
+    """
+    rows = named_fields(records)
+    times = ("created_at", "updated_at")
+    position = ["object_key", "record_no"] if keep_position else []
+    return rows.select(*[(wall_time(field(c)) if c in times else field(c)).alias(c) for c in CUSTOMER_COLUMNS], *position)
+
+
+def rejected_records(objects: DataFrame, source_system: str = "file") -> DataFrame:
+    """Records of all landed exports that can't be loaded, each with the first reason that applies.
+
+    ``quote``: the export ends inside the record's quotes; ``fields``: it has
+    more or fewer fields than the header; ``customer_id``: it names no
+    customer; ``time``: a time is neither empty nor an existing one.
+    """
+    exports = objects.where(F.col("source_system") == source_system)
+    rows = named_fields(export_records(landed_lines(exports)))
+    wrong_time = [field(c).isNotNull() & wall_time(field(c)).isNull() for c in ("created_at", "updated_at")]
+    reason = (
+        F.when(F.col("open"), "quote")
+        .when(F.size("fields") != F.size("names"), "fields")
+        .when(field("customer_id").isNull(), "customer_id")
+        .when(wrong_time[0] | wrong_time[1], "time")
+    )
+    return rows.select("object_key", "record_no", reason.alias("reason"), "record").where(F.col("reason").isNotNull())
