@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenflow.functions.common import ntz_literal
@@ -98,6 +100,30 @@ def upsert_customers(dimension: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def dimension_history(first: DataFrame, runs: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
+    """States of each customer: the dimension's columns without the run stamps, ``valid_from`` and ``valid_to``.
+
+    ``first`` is the dimension before the runs. Each run is given by its time,
+    the customers it has merged and the dimension it left. A state lasts until
+    a run changes any of its values; NULL is a value like others. Customers
+    that no run has merged keep their one state and are never shuffled.
+    """
+    values = [c for c in CUSTOMER_DIM_COLUMNS if c not in ("etl_execution_id", "etl_timestamp")]
+    never = F.lit(None).cast("timestamp_ntz")
+    start = first.select(*values, never.alias("valid_from"))
+    if not runs:
+        return start.withColumn("valid_to", never)
+    merged = [staged.select("customer_id") for _, staged, _ in runs]
+    touched = reduce(DataFrame.unionByName, merged).distinct()
+    seen = [start.join(touched, "customer_id", "left_semi")]
+    seen += [left.join(ids, "customer_id", "left_semi").select(*values, ntz_literal(as_of).alias("valid_from")) for (as_of, _, left), ids in zip(runs, merged, strict=True)]
+    order = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("valid_from"))
+    state = F.struct(*values)
+    changed = reduce(DataFrame.unionByName, seen).withColumn("_same", state.eqNullSafe(F.lag(state).over(order))).where("not _same")
+    lasting = changed.drop("_same").withColumn("valid_to", F.lead("valid_from").over(order))
+    return start.join(touched, "customer_id", "left_anti").withColumn("valid_to", never).unionByName(lasting)
+
+
 def source_overlap(conformed: DataFrame) -> DataFrame:
     """Per customer: how many extract rows competed, from which sources, which won,
     and whether the competing rows disagree on email or phone.

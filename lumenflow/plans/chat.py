@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.operators import chat as ops
 from lumenflow.operators import chat_changes as changes
+from lumenflow.publishing import publication
 from lumenflow.session import cut_lineage
 from lumenflow.sinks import publish_snapshot
 from lumenflow.sources.tables import read_table
@@ -114,17 +115,14 @@ def _sends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_messages(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Write the messages with the accepted new ones, their receipts and the chats' last messages; returns the new ones."""
+    """Write the messages with the accepted new ones, all receipts and the chats' last messages; returns the new ones."""
     messages, chats = _t(spark, root, "chat_messages"), _t(spark, root, "chats")
     sends = cut_lineage(_sends(spark, root))
     added, receipts = changes.append_messages(sends, messages)
-    written = publish_snapshot(spark, root, "append_messages", {
-        "chat_messages": messages.select(*added.columns).unionByName(added),
-        "message_reads": receipts,
-    }, out_root)
-    publish_snapshot(spark, root, "append_messages", {
-        "last_messages": changes.last_message_pointer(chats, written["chat_messages"]),
-    }, out_root)
+    with publication(spark, root, "append_messages", "append_messages", out_root) as run:
+        written = run.write("chat_messages", messages.select(*added.columns).unionByName(added))
+        run.write("message_reads", _receipts(spark, root).unionByName(receipts))
+        run.write("last_messages", changes.last_message_pointer(chats, written))
     return sends.select("seq", "chat_id", "sender_id", "content", "created_at")
 
 

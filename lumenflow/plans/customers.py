@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from lumenflow.functions.common import execution_id as make_execution_id
 from lumenflow.functions.common import ntz_literal, parse_instant
 from lumenflow.operators import customers as ops
 from lumenflow.operators.churn import churn_probabilities
-from lumenflow.session import folder_name, warehouse_root
-from lumenflow.sinks import append_run_log, publish_snapshot, replace_table, run_record
+from lumenflow.publishing import publication
+from lumenflow.session import cut_lineage_counted, warehouse_root
+from lumenflow.sinks import append_run_log, publish_snapshot, run_record
 from lumenflow.sources import customers as src
-from lumenflow.sources.tables import read_table, table_path
+from lumenflow.sources.tables import read_table
 
 
 def changed_db_customers(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
@@ -81,64 +83,79 @@ def customer_dim_upsert(spark: SparkSession, root: str, as_of: str = RUN_AS_OF,
     return publish_snapshot(spark, root, "customer_dim_upsert", {"customer_dim": merged}, out_root)["customer_dim"]
 
 
-def _snapshot_path(out: str, as_of: str) -> str:
-    return f"{out}/warehouse/customer_dim/{make_execution_id('customer', as_of)}"
+class CustomerRun(NamedTuple):
+    """What a run of the customer job leaves: the dimension, its run record and the customers it has merged, if any."""
 
+    dimension: DataFrame
+    record: DataFrame
+    staged: DataFrame | None
 
-def run_customer_pipeline(
+
+def run_customer_job(
     spark: SparkSession,
     root: str,
     as_of: str = RUN_AS_OF,
     out_root: str | None = None,
-    dimension_path: str | None = None,
+    dimension: DataFrame | None = None,
     landed_until: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Run the whole customer job; returns (dimension after the run, run record).
+    job: str = "customer_integration",
+) -> CustomerRun:
+    """Run the whole customer job on ``dimension``, by default the input table.
 
     Steps: extract the three sources with declared string types, conform,
-    deduplicate (NULL ids rejected), clean and stamp, write the staged rows
-    once to the run's work folder, then - only when rows remain - replace the
-    staging table and merge into the dimension, written as a new snapshot
-    folder named by the run (never over the snapshot being read). The run
+    deduplicate (NULL ids rejected), clean and stamp; then - only when rows
+    remain - write the staging table, merge it into the dimension, and publish
+    both together. What earlier runs have published stays as it is. The run
     record is appended to the run log either way.
     """
     out = (out_root or warehouse_root(spark) + "/lumenflow").rstrip("/")
     run_id = make_execution_id("customer", as_of)
-    current_path = dimension_path or table_path(root, "customer_dim")
-    snapshot_path = _snapshot_path(out, as_of)
-    if current_path.rstrip("/") == snapshot_path:
-        raise ValueError("the new snapshot must not overwrite the dimension being read")
-    current = spark.read.schema(read_table(spark, root, "customer_dim").schema).parquet(current_path)
-    dimension = current
+    staged = None
+    dimension = read_table(spark, root, "customer_dim") if dimension is None else dimension
     try:
-        staged = customer_staging(spark, root, as_of, landed_until)
-        work_path = f"{out}/_work/{run_id}/staged"
-        replace_table(staged, work_path)
-        staged = spark.read.parquet(work_path)
-        records = staged.count()
+        rows, records = cut_lineage_counted(customer_staging(spark, root, as_of, landed_until))
         if records > 0:
-            replace_table(staged, f"{out}/staging/customer_data")
-            replace_table(ops.upsert_customers(current, staged), snapshot_path)
-            dimension = spark.read.parquet(snapshot_path)
+            with publication(spark, root, job, run_id, out_root) as run:
+                staged = run.write("customer_data", rows)
+                merged = run.write("customer_dim", ops.upsert_customers(dimension, staged))
+            dimension = merged
         record = run_record(spark, run_id, as_of, records)
     except Exception as exc:  # a failed run is reported in the run log
         record = run_record(spark, run_id, as_of, None, f"{type(exc).__name__}: {exc}")
     append_run_log(record, f"{out}/ops/etl_run_log")
-    return dimension, record
+    return CustomerRun(dimension, record, staged)
 
 
 def customer_integration(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """The whole customer job; returns the dimension after the run, and raises if the run failed (once it is logged)."""
-    dimension, record = run_customer_pipeline(spark, root, as_of)
-    if error := record.first()["error"]:
+    run = run_customer_job(spark, root, as_of)
+    if error := run.record.first()["error"]:
         raise RuntimeError(f"the customer run failed: {error}")
-    return dimension
+    return run.dimension
 
 
 def customer_run_summary(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """The whole customer job; returns its run record."""
-    _, record = run_customer_pipeline(spark, root, as_of)
-    return record
+    return run_customer_job(spark, root, as_of).record
+
+
+def missed_runs(
+    spark: SparkSession, root: str, start: str, end: str, every_hours: int, out_root: str | None, dimension: DataFrame | None
+) -> Iterator[tuple[str, CustomerRun]]:
+    """Make up for missed runs in order, each on the dimension the one before it left.
+
+    Every run sees only what had landed by its time and publishes its own
+    tables. A failed run stops the row with its error, once it is logged.
+    """
+    moment = parse_instant(start)
+    while moment <= parse_instant(end):
+        as_of = str(moment)
+        run = run_customer_job(spark, root, as_of, out_root, dimension, landed_until=as_of, job="customer_catch_up")
+        if error := run.record.first()["error"]:
+            raise RuntimeError(f"the customer run of {as_of} failed: {error}")
+        yield as_of, run
+        dimension = run.dimension
+        moment += timedelta(hours=every_hours)
 
 
 def customer_catch_up(
@@ -148,37 +165,39 @@ def customer_catch_up(
     end: str = RUN_AS_OF,
     every_hours: int = 6,
     out_root: str | None = None,
-    dimension_path: str | None = None,
+    dimension: DataFrame | None = None,
 ) -> DataFrame:
-    """Make up for missed customer runs, each on the dimension the one before it left.
+    """Make up for missed customer runs; returns the dimension after the last.
 
-    Every run sees only what had landed by its time, writes its own snapshot
-    and run record, and a failed run stops the row with its error. To resume,
-    pass the next run's time as ``start`` and the last snapshot as
-    ``dimension_path``. Returns the dimension after the last run.
+    To resume, pass the next run's time as ``start`` and as ``dimension`` what
+    the last run has published:
+    ``published_tables(spark, root, "customer_catch_up")["customer_dim"]``.
     """
-    base = (out_root or warehouse_root(spark) + "/lumenflow").rstrip("/")
-    out = f"{base}/customer_catch_up/{folder_name(root)}/run={uuid.uuid4().hex}"
-    current = dimension_path or table_path(root, "customer_dim")
-    dimension = read_table(spark, root, "customer_dim") if dimension_path is None else spark.read.parquet(current)
-    moment = parse_instant(start)
-    while moment <= parse_instant(end):
-        as_of = str(moment)
-        dimension, record = run_customer_pipeline(spark, root, as_of, out, current, landed_until=as_of)
-        outcome = record.first()
-        if outcome["error"]:
-            raise RuntimeError(f"the customer run of {as_of} failed: {outcome['error']}")
-        if outcome["records_processed"]:
-            current = _snapshot_path(out, as_of)
-        moment += timedelta(hours=every_hours)
-    return dimension
+    last = dimension if dimension is not None else read_table(spark, root, "customer_dim")
+    for _, run in missed_runs(spark, root, start, end, every_hours, out_root, dimension):
+        last = run.dimension
+    return last
+
+
+def customer_history(
+    spark: SparkSession,
+    root: str,
+    start: str = "2026-02-28 00:00:00",
+    end: str = RUN_AS_OF,
+    every_hours: int = 6,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Every state of each customer over a row of missed runs, with the runs from and until which it held."""
+    runs = missed_runs(spark, root, start, end, every_hours, out_root, None)
+    changes = [(as_of, run.staged, run.dimension) for as_of, run in runs if run.staged is not None]
+    return ops.dimension_history(read_table(spark, root, "customer_dim"), changes)
 
 
 __all__ = [
     "changed_db_customers", "crm_contacts_since", "latest_customer_file",
     "conformed_customer_sources", "dedupe_customers", "customer_staging", "customer_dim_upsert",
-    "run_customer_pipeline", "customer_integration", "customer_run_summary",
-    "customer_catch_up",
+    "run_customer_job", "customer_integration", "customer_run_summary",
+    "customer_catch_up", "customer_history",
 ]
 
 

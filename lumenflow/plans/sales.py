@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lumenflow.config import RUN_AS_OF
 from lumenflow.functions.common import execution_id as make_execution_id
 from lumenflow.operators import sales as ops
+from lumenflow.publishing import publication
 from lumenflow.session import cut_lineage, warehouse_root
-from lumenflow.sinks import append_run_log, replace_table, run_record, stamp_run
+from lumenflow.sinks import append_run_log, run_record, stamp_run
 from lumenflow.sources.tables import read_table
 
 
@@ -72,22 +73,19 @@ def sales_analytics(
     """The whole sales job; returns its run record.
 
     One scan of the enriched lines computes all four summaries and the line
-    count (grouping sets). That small result is written once to the run's
-    folder and read back, so each of the four table writes reuses it instead
-    of recomputing the join, and a lost executor never forces a recompute of
-    the scan. Every summary is then replaced with its stamped rows, and the
-    run record is appended to the run log. Errors are recorded, not raised,
-    and the caller's session is left running.
+    count (grouping sets). That small result is kept, so that each of the four
+    tables reuses it instead of recomputing the join. The stamped summaries are
+    published together (``published_tables(spark, root, "sales_analytics")``),
+    and the run record is appended to the run log. Errors are recorded, not
+    raised, and the caller's session is left running.
     """
     out = (out_root or warehouse_root(spark) + "/lumenflow").rstrip("/")
     run_id = make_execution_id("sales", as_of)
     try:
-        enriched = enriched_sales(spark, root, as_of, days)
-        sets_path = f"{out}/_work/{run_id}/summary_sets"
-        replace_table(ops.summary_sets(enriched), sets_path)
-        sets = spark.read.parquet(sets_path)
-        for name in SUMMARY_TABLES:
-            replace_table(stamp_run(ops.split_summary(sets, name), run_id, as_of), f"{out}/analytics/{name}")
+        sets = cut_lineage(ops.summary_sets(enriched_sales(spark, root, as_of, days)))
+        with publication(spark, root, "sales_analytics", run_id, out_root) as run:
+            for name in SUMMARY_TABLES:
+                run.write(name, stamp_run(ops.split_summary(sets, name), run_id, as_of))
         total = sets.where(F.col("set_id") == "total").select("row_n").first()
         records = int(total["row_n"]) if total is not None else 0
         record = run_record(spark, run_id, as_of, records)

@@ -11,7 +11,7 @@ from lumenflow.functions.common import midnight_days_before, ntz_literal
 from lumenflow.operators import warehouse as ops
 from lumenflow.operators.upsert import merge_upsert
 from lumenflow.plans.customers import customer_dim_upsert
-from lumenflow.session import cut_lineage
+from lumenflow.session import cut_lineage, folder_name, warehouse_root
 from lumenflow.sinks import publish_snapshot, stamp_run
 from lumenflow.sources.tables import read_table
 
@@ -120,18 +120,19 @@ def create_warehouse(spark: SparkSession, location: str, prefix: str = "lf") ->
     return names
 
 
-def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, location: str | None = None) -> DataFrame:
+def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, location: str | None = None, prefix: str | None = None) -> DataFrame:
     """Create the warehouse, load it from the input tables, and list what exists.
 
+    The names of its schemas begin with ``prefix``, by default one that belongs
+    to the input folder, so that two inputs have two warehouses.
+
     Staging takes the raw sales and product extracts (stamped), the warehouse
     takes the customer and product dimensions, the calendar and the fact, the
     analytics schema the five summaries, the events schema the raw events and
     closed windows, and the chat schema the chat tables. Returns one row per table or view
     with its schema, kind and row count.
     """
-    from lumenflow.session import warehouse_root
-
-    names = create_warehouse(spark, location or warehouse_root(spark) + "/lumenflow_sql")
+    names = create_warehouse(spark, location or warehouse_root(spark) + "/lumenflow_sql", prefix or f"lf_{folder_name(root)[:12]}")
     run_id = make_execution_id("warehouse", as_of)
 
     def load(role: str, table: str, df: DataFrame) -> None:
@@ -150,7 +151,6 @@ def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, loca
     load("warehouse", "fact_sales", sales_fact(spark, root, as_of))
     from lumenflow.operators import sales as sales_ops
     from lumenflow.plans import activity, chat, customers, sales
-    from lumenflow.session import cut_lineage
 
     # one grouping-sets pass over the enriched lines feeds all four summaries
     sets = cut_lineage(sales_ops.summary_sets(sales.enriched_sales(spark, root, as_of)))
@@ -172,7 +172,8 @@ def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, loca
     load("chat", "messages", t("chat_messages"))
     inventory = None
     for role, schema in names.items():
-        for row in spark.sql(f"SHOW TABLES IN {schema}").collect():
+        # The session's temporary views are listed with every schema.
+        for row in spark.sql(f"SHOW TABLES IN {schema}").where("not isTemporary").collect():
             counted = spark.table(f"{schema}.{row['tableName']}").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(schema).alias("schema_name"), F.lit(row["tableName"]).alias("table_name"),
                 F.lit("view" if row["tableName"] in ("customer_360", "sales_trend") else "table").alias("kind"),

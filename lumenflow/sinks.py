@@ -6,31 +6,17 @@ a folder it is reading: snapshots go to a new folder named by the run.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenflow.functions.common import ntz_literal
-from lumenflow.session import folder_name, warehouse_root
+from lumenflow.publishing import publication
 
 
 def publish_snapshot(spark: SparkSession, root: str, job: str, tables: dict[str, DataFrame], out_root: str | None = None) -> dict[str, DataFrame]:
-    """Write the tables a job has changed to a new folder of this run and return them as written.
-
-    The folder lies under the job's name and the input folder it worked on;
-    earlier snapshots stay as they are.
-    """
-    base = (out_root or warehouse_root(spark) + "/lumenflow").rstrip("/")
-    out = f"{base}/{job}/{folder_name(root)}/run={uuid.uuid4().hex}"
-    for name, df in tables.items():
-        df.write.parquet(f"{out}/{name}")
-    return {name: spark.read.parquet(f"{out}/{name}") for name in tables}
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df`` (a truncate-and-load)."""
-    df.write.mode("overwrite").parquet(path)
+    """Publish the tables a job has changed as a run of their own (see ``publishing``) and return them as written."""
+    with publication(spark, root, job, job, out_root) as run:
+        return {name: run.write(name, df) for name, df in tables.items()}
 
 
 def append_table(df: DataFrame, path: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.operators.customers import clean_customers, dedupe_customers, upsert_customers
 from lumenflow.plans import customers
+from lumenflow.publishing import published_tables
 from tests.oracle import spark_rows
 
 AS_OF = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -159,7 +160,7 @@ def test_upsert_overwrites_with_null_and_keeps_created_and_segment(spark, sf001)
 
 def test_pipeline_rerun_changes_nothing(spark, sf001, scratch):
     out = f"{scratch}/customer_job"
-    dim1, rec1 = customers.run_customer_pipeline(spark, sf001, out_root=out)
+    dim1, rec1, _ = customers.run_customer_job(spark, sf001, out_root=out)
     assert rec1.collect()[0]["status"] == "success"
     first = spark_rows(dim1)
     staged = customers.customer_staging(spark, sf001)
@@ -167,11 +168,10 @@ def test_pipeline_rerun_changes_nothing(spark, sf001, scratch):
     dim_ids = {r[0] for r in spark.read.parquet(f"{sf001}/customer_dim.parquet").select("customer_id").collect()}
     staged_ids = {r[0] for r in staged.select("customer_id").collect()}
     assert dim1.count() == len(dim_ids | staged_ids)
-    # the second run reads the first run's snapshot and writes its own
-    dim2, _ = customers.run_customer_pipeline(spark, sf001, out_root=f"{out}/second",
-                                              dimension_path=f"{out}/warehouse/customer_dim/"
-                                              "customer_pipeline_20260301_120000")
-    assert spark_rows(dim2) == first
+    # the second run goes on from what the first has published
+    published = published_tables(spark, sf001, "customer_integration", out)["customer_dim"]
+    dim2 = customers.run_customer_job(spark, sf001, out_root=out, dimension=published).dimension
+    assert spark_rows(dim2) == first == spark_rows(dim1)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -197,7 +197,7 @@ def test_failed_customer_run_is_recorded(spark, sf0001, scratch, tmp_path):
     root = str(tmp_path / "broken")
     spark.read.parquet(f"{sf0001}/customer_dim.parquet").write.parquet(f"{root}/customer_dim.parquet")
     out = f"{scratch}/customer_failed"
-    dim, record = customers.run_customer_pipeline(spark, root, out_root=out)
+    dim, record, _ = customers.run_customer_job(spark, root, out_root=out)
     rec = record.first()
     assert rec["status"] == "failed" and rec["records_processed"] is None and rec["error"]
     assert dim.count() == spark.read.parquet(f"{sf0001}/customer_dim.parquet").count()

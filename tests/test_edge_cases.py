@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from lumenflow.operators import chat as chat_ops
 from lumenflow.operators import chat_changes as changes
 from lumenflow.operators.sales import enrich_sales, sales_by_category, sales_by_segment
 from lumenflow.operators.warehouse import customer_360, sales_trend, build_date_dim
-from lumenflow.plans.customers import run_customer_pipeline
+from lumenflow.plans.customers import run_customer_job
 
 T = dt.datetime(2026, 2, 20, 10, 0)
 ACCOUNTS = ("id bigint, username string, email string, password string, first_name string, last_name string, "
@@ -168,10 +169,8 @@ def test_empty_staging_writes_nothing(spark, sf0001, scratch, tmp_path):
             df = df.where(F.col("source_system") == "none")
         df.write.parquet(f"{root}/{name}.parquet")
     out = f"{scratch}/quiet_job"
-    dim, record = run_customer_pipeline(spark, root, out_root=out)
+    dim, record, staged = run_customer_job(spark, root, out_root=out)
     rec = record.first()
     assert rec["status"] == "success" and rec["records_processed"] == 0
     assert dim.count() == spark.read.parquet(f"{sf0001}/customer_dim.parquet").count()
-    import os
-    assert not os.path.exists(f"{out}/staging/customer_data")
-    assert not os.path.exists(f"{out}/warehouse/customer_dim")
+    assert staged is None and os.listdir(out) == ["ops"]

@@ -43,7 +43,9 @@ def test_change_jobs_write_their_tables(spark, sf0001, tmp_path):
     sent = chat.append_messages(spark, sf0001, out_root=out).count()
     messages = written(spark, out, "append_messages", "chat_messages")
     assert messages.count() == table("chat_messages").count() + sent == messages.select("id").distinct().count()
-    assert written(spark, out, "append_messages", "message_reads").count() == sent
+    receipts = written(spark, out, "append_messages", "message_reads")
+    assert receipts.count() == chat.record_receipts(spark, sf0001).count() + sent
+    assert receipts.join(messages.select(messages["id"].alias("message_id")), "message_id", "left_anti").isEmpty()
     chat.cascade_delete(spark, sf0001, out_root=out)
     assert written(spark, out, "cascade_delete", "chat_members").where("user_id = 1").isEmpty()
     merged = customers.customer_dim_upsert(spark, sf0001, out_root=out)

@@ -9,8 +9,10 @@ from tests.oracle import spark_rows
 
 
 def test_warehouse_setup_creates_and_loads(spark, sf001, scratch):
+    # a temporary view of the session is no table of the warehouse
+    spark.range(1).createOrReplaceTempView("not_in_the_warehouse")
     inventory = {(r["schema_name"], r["table_name"]): r for r in
-                 warehouse.warehouse_setup(spark, sf001, location=f"{scratch}/sqlwh").collect()}
+                 warehouse.warehouse_setup(spark, sf001, location=f"{scratch}/sqlwh", prefix="lf").collect()}
     assert len(inventory) == 17 + 2 + 6
     assert inventory[("lf_analytics", "sales_trend")]["kind"] == "view"
     fact_rows = inventory[("lf_warehouse", "fact_sales")]["rows"]
@@ -35,6 +37,8 @@ def test_product_upsert_is_idempotent_and_keeps_created_at(spark, sf001):
 
 def test_replay_publishes_consistent_tables(spark, sf001, scratch):
     out = f"{scratch}/replay"
+    # a temporary view of the session is no table of the warehouse
+    spark.range(1).createOrReplaceTempView("not_in_the_warehouse")
     inventory = {r["table_name"]: r["rows"] for r in chat.chat_state_replay(spark, sf001, out_root=out).collect()}
     accounts = spark.read.parquet(f"{sf001}/chat_accounts.parquet").count()
     accepted = chat.register_users(spark, sf001).where("accepted").count()

@@ -41,9 +41,8 @@ def test_catch_up_equals_separate_runs(spark, sf0001, scratch):
                                         every_hours=12, out_root=f"{scratch}/whole")
     first = customers.customer_catch_up(spark, sf0001, start="2026-02-28 00:00:00", end="2026-02-28 00:00:00",
                                         out_root=f"{scratch}/first")
-    path = first.inputFiles()[0].rsplit("/", 1)[0]
     resumed = customers.customer_catch_up(spark, sf0001, start="2026-02-28 12:00:00", end="2026-02-28 12:00:00",
-                                          out_root=f"{scratch}/second", dimension_path=path)
+                                          out_root=f"{scratch}/second", dimension=first)
     assert spark_rows(resumed) == spark_rows(whole)
     before = warehouse.read_table(spark, sf0001, "customer_dim").select("customer_id", "created_at", "segment")
     kept = whole.select("customer_id", "created_at", "segment")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumenflow.plans import sales, sales_sql
+from lumenflow.publishing import published_tables
 from tests.oracle import assert_same, spark_rows
 
 CASES = [
@@ -34,12 +35,12 @@ def test_sales_job_writes_four_equal_summaries(spark, sf001, scratch):
     totals = []
     for name, col in [("sales_by_category", "total_sales"), ("sales_by_segment", "total_sales"),
                       ("sales_by_date", "total_sales"), ("customer_purchase_frequency", "total_spent")]:
-        df = spark.read.parquet(f"{out}/analytics/{name}")
+        df = published_tables(spark, sf001, "sales_analytics", out)[name]
         assert set(["etl_execution_id", "etl_timestamp"]) <= set(df.columns)
         totals.append(df.agg(F.sum(col)).first()[0])
     assert len(set(totals)) == 1
     # the summaries written by the job equal the standalone queries
-    written = spark.read.parquet(f"{out}/analytics/sales_by_category").drop("etl_execution_id", "etl_timestamp")
+    written = published_tables(spark, sf001, "sales_analytics", out)["sales_by_category"].drop("etl_execution_id", "etl_timestamp")
     assert spark_rows(written) == spark_rows(sales.sales_by_category(spark, sf001))
     # a rerun replaces the tables and appends a second run record
     sales.sales_analytics(spark, sf001, out_root=out)
