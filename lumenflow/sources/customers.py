@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.functions.common import midnight_days_before, ntz_literal, parse_instant, utc_wall
 from lumenflow.schemas import CUSTOMER_COLUMNS
+from lumenflow.session import cut_lineage
 from lumenflow.sources.exports import column_names, export_records, field, landed_lines, named_fields
 
 DB_COLUMNS = [
@@ -123,13 +124,14 @@ def wall_time(text: F.Column) -> F.Column:
 def read_latest_csv(objects: DataFrame, source_system: str = "file", keep_position: bool = False) -> DataFrame:
     """Rows of the newest CSV export; no date filter; empty when there is none.
 
-    A header that lacks a customer column is an error, found in the first chunk of lines.
+    A header that lacks a customer column is an error. The export is split into
+    records once, and they are kept for all later uses of the result.
     """
-    lines = landed_lines(newest_object(objects, source_system))
-    header = export_records(lines.where("chunk = 0")).where("record_no = 0").select(column_names().alias("names")).first()
+    records = cut_lineage(export_records(landed_lines(newest_object(objects, source_system))))
+    header = records.where("record_no = 0").select(column_names().alias("names")).first()
     if header and (missing := set(CUSTOMER_COLUMNS) - set(header["names"])):
         raise ValueError(f"the newest export has no column {', '.join(sorted(missing))}")
-    return exported_customers(export_records(lines), keep_position)
+    return exported_customers(records, keep_position)
 
 
 def exported_customers(records: DataFrame, keep_position: bool = False) -> DataFrame:
@@ -153,7 +155,7 @@ def rejected_records(objects: DataFrame, source_system: str = "file") -> DataFra
     customer; ``time``: a time is neither empty nor an existing one.
     """
     exports = objects.where(F.col("source_system") == source_system)
-    rows = named_fields(export_records(landed_lines(exports)))
+    rows = named_fields(cut_lineage(export_records(landed_lines(exports))))
     wrong_time = [field(c).isNotNull() & wall_time(field(c)).isNull() for c in ("created_at", "updated_at")]
     reason = (
         F.when(F.col("open"), "quote")
