@@ -106,12 +106,12 @@ def search(found: Words, table: Patterns) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hits_at), np.concatenate(hits_pattern)
 
 
-def benchmark_parts(benchmark: DataFrame, window: int, part_words: int) -> Iterator[tuple[list[str], list[Patterns]]]:
+def benchmark_parts(benchmark: DataFrame, window: int, part_words: int) -> Iterator[tuple[list[str | None], list[Patterns]]]:
     """Item ids and search tables of the benchmark, in parts of about `part_words` words; at least one part."""
-    ids: list[str] = []
+    ids: list[str | None] = []
     texts: list[str] = []
     size = 0
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").dropna().toLocalIterator():
+    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset=["text"]).toLocalIterator():
         if size >= part_words:
             yield ids, build_patterns(texts, window)
             ids, texts, size = [], [], 0
@@ -133,8 +133,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     The benchmark is held in memory in parts of `part_words` words, one at a
     time; each further part is one more pass over the documents, without a
     shuffle, which starts from a checkpoint of the pass before. Null and
-    empty texts have no words and are clean; items without an id or text are
-    ignored; items with the same id count as one; repeated documents are each
+    empty texts have no words and are clean; items without text are
+    ignored, those without an id are searched but not listed; items with the
+    same id count as one; repeated documents are each
     judged. Columns of `docs` with one of the added names are replaced.
     """
     state = docs.drop("n_words", "n_hit", "hit_items", "contaminated", "_hit_bits").withColumns(
@@ -152,7 +153,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     return state.drop("_hit_bits").withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_in >= F.col("n_words")))
 
 
-def _search_step(ids: list[str], tables: list[Patterns]):
+def _search_step(ids: list[str | None], tables: list[Patterns]):
     """Add one part's occurrences to what earlier parts found; hit words are kept as one bit for each word."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -165,10 +166,10 @@ def _search_step(ids: list[str], tables: list[Patterns]):
             np.add.at(edges, at + table.length, -1)
             owner = np.searchsorted(found.first, at, side="right") - 1
             for text, number in set(zip(owner.tolist(), pattern.tolist(), strict=True)):
-                lists[text].update(ids[i] for i in table.items[number])
+                lists[text].update(ids[i] for i in table.items[number] if ids[i] is not None)
         covered = np.cumsum(edges[:-1]) > 0
         hits = counts_per_text(covered, found.first)
-        for text in np.flatnonzero([bool(x) for x in lists]).tolist():
+        for text in np.flatnonzero((hits > 0) | np.array([x is not None for x in bits], bool)).tolist():
             own = np.packbits(covered[found.first[text] : found.first[text + 1]])
             if bits[text]:
                 own |= np.frombuffer(bits[text], np.uint8)

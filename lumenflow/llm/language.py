@@ -60,21 +60,22 @@ def kernel(flags: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     return (flags.astype(np.float32) @ landmarks.astype(np.float32).T) / sizes
 
 
-def fit_language_model(docs: DataFrame, *, per_language: int = 500, languages: int = 200, landmarks: int = 200, ridge: float = 1e-3, seed: int = 7) -> LanguageModel:
+def fit_language_model(docs: DataFrame, *, per_language: int = 500, sample: int = 100_000, landmarks: int = 200, ridge: float = 1e-3, seed: int = 7) -> LanguageModel:
     """Learn from the `text` and `lang` of `docs`; rows where either is null or the text has no letter teach nothing.
 
-    At most about `per_language` rows for each of the `languages` most frequent
-    labels are used, drawn evenly over all rows; only their flags (2 KB a
-    text) reach the driver. Without a usable row the model has no labels.
+    Every label is learned. At most about `per_language` rows of each are used,
+    and down to 20 if they would come to more than `sample` in all; they are
+    drawn evenly over all rows, and only their flags (2 KB a text) reach the
+    driver. Without a usable row the model has no labels.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(languages).collect()}
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, FLAGS // 8), np.uint8), np.zeros((0, 0)), np.zeros(0))
-    share = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, per_language / n))])
-    draw = F.rand(seed)
-    sample = labelled.where(draw < share[F.col("lang")]).select("text", "lang").limit(2 * per_language * len(sizes))
-    rows = map_batches(sample, _sample_flags, "lang string, flags binary").where(F.col("flags").isNotNull()).collect()
+    each = max(20, min(per_language, sample // len(sizes)))
+    share = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, each / n))])
+    drawn = labelled.where(F.rand(seed) < share[F.col("lang")]).select("text", "lang")
+    rows = map_batches(drawn, _sample_flags, "lang string, flags binary").where(F.col("flags").isNotNull()).collect()
     rows = sorted((r["lang"], r["flags"]) for r in rows)
     labels = sorted({label for label, _ in rows})
     packed = np.frombuffer(b"".join(f for _, f in rows), np.uint8).reshape(-1, FLAGS // 8)

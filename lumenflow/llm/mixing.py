@@ -1,72 +1,68 @@
 """Mixing sources to target weights with a proportionate-fair schedule.
 
-Each source's documents are packed into blocks of text. Block k of a source
-with weight w may not start before slot (k - 1) / w and must be placed by slot
-k / w; serving the earliest deadline first keeps every source within one block
-of its share at every point of the mixture.
-
-Weights are whole numbers of slots in a cycle, and at the end of each cycle
-every source has exactly its share. So one cycle is scheduled, and the slot of
-any block follows from its number by arithmetic.
+Each source's documents are packed into blocks of text. Counting from 0, block k
+of a source with the share w of all weights may not start before slot k / w and
+must be placed by slot (k + 1) / w; serving the earliest deadline first keeps
+every source within one block of its share at every point of the mixture.
+
+All blocks are scheduled, with release times and deadlines from the exact
+weights. So that the schedule stays small, a large corpus has larger blocks,
+not more of them.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CYCLE = 1000
+Source = str | None
 
 
-def quotas(weights: dict[str | None, float], cycle: int = CYCLE) -> dict[str | None, int]:
-    """Slots of each source in a cycle: its weight rounded so that the sum is `cycle`, and one at least."""
+def exact_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
+    """Weights as whole numbers, so that their shares add up to exactly one."""
     if not weights or min(weights.values()) <= 0:
         raise ValueError("every source needs a positive weight")
-    cycle = max(cycle, 10 * len(weights))
     total = sum(weights.values())
-    exact = {s: max(1.0, w * cycle / total) for s, w in weights.items()}
-    slots = {s: int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (slots[s] - exact[s], str(s)))
-    for source in by_rest[: max(0, cycle - sum(slots.values()))]:
-        slots[source] += 1
-    while sum(slots.values()) > cycle:
-        slots[max(slots, key=lambda s: (slots[s], str(s)))] -= 1
-    return slots
-
-
-def cycle_schedule(slots: dict[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, block, slot) of one cycle, all counted from 0: earliest deadline first among released blocks."""
-    cycle = sum(slots.values())
-    # Block k of a source with n slots is released at floor(k * cycle / n) and due at ceil((k + 1) * cycle / n).
-    waiting = [(0, -(-cycle // n), str(s), k, 0) for k, (s, n) in enumerate(slots.items())]
-    names = list(slots)
+    return {source: max(1, round(weight / total * (1 << 62))) for source, weight in weights.items()}
+
+
+def schedule(shares: Mapping[Source, int], blocks: Mapping[Source, int]) -> dict[Source, list[int]]:
+    """The slot of every block: of those released the one with the earliest deadline comes first.
+
+    A source that has run out leaves its slots free, so the others keep their
+    relative weights; slots for which nothing is released are passed over.
+    """
+    total = sum(shares.values())
+    names = sorted(blocks, key=lambda source: (source is None, source or ""))
+    share = [shares[source] for source in names]
+    slots: list[list[int]] = [[] for _ in names]
+    waiting = [(0, -(-total // share[k]), k) for k, source in enumerate(names) if blocks[source]]  # release, deadline, source
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int, int]] = []
-    placed = []
-    for slot in range(cycle):
+    ready: list[tuple[int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            _, due, name, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (due, name, source, block))
-        due, name, source, block = heapq.heappop(ready)
-        placed.append((names[source], block, slot))
-        n = slots[names[source]]
-        if block + 1 < n:
-            heapq.heappush(waiting, ((block + 1) * cycle // n, -(-(block + 2) * cycle // n), name, source, block + 1))
-    return placed
+            _, due, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (due, k))
+        _, k = heapq.heappop(ready)
+        slots[k].append(slot)
+        slot += 1
+        if (done := len(slots[k])) < blocks[names[k]]:
+            heapq.heappush(waiting, (done * total // share[k], -(-(done + 1) * total // share[k]), k))
+    return dict(zip(names, slots, strict=True))
 
 
-def source_sizes(docs: DataFrame, *, sources: int = 1000) -> dict[str | None, tuple[int, int]]:
-    """Rows and characters of each source; more than `sources` of them are an error, group them first."""
-    sizes = docs.groupBy("source").agg(F.count("*").alias("rows"), F.sum(_size()).alias("chars")).limit(sources + 1).collect()
-    if len(sizes) > sources:
-        raise ValueError(f"more than {sources} sources")
-    return {r["source"]: (r["rows"], r["chars"]) for r in sizes}
+def source_sizes(docs: DataFrame) -> dict[Source, tuple[int, int]]:
+    """Rows and characters of each source."""
+    return {r["source"]: (r["rows"], r["chars"]) for r in docs.groupBy("source").agg(F.count("*").alias("rows"), F.sum(_size()).alias("chars")).collect()}
 
 
-def tempered_weights(sizes: dict[str | None, tuple[int, int]], temperature: float = 0.5) -> dict[str | None, float]:
+def tempered_weights(sizes: Mapping[Source, tuple[int, int]], temperature: float = 0.5) -> dict[Source, float]:
     """Weights that raise small sources: each one's characters to the power `temperature`."""
     return {source: float(chars) ** temperature for source, (_, chars) in sizes.items()}
 
@@ -76,12 +72,7 @@ def _size() -> Column:
     return F.greatest(F.coalesce(F.length("text"), F.lit(0)), F.lit(1)).cast("long")
 
 
-def _table(docs: DataFrame, rows: list[dict], schema: str) -> DataFrame:
-    """A small table written into the query itself."""
-    return docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
-
-
-def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, *, block_chars: int = 65_536, rows_per_part: int = 2_000, cycle: int = CYCLE) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Mapping[Source, float] | None = None, *, block_chars: int = 65_536, blocks: int = 200_000, rows_per_part: int = 2_000) -> DataFrame:
     """Place every document in a mixture in which each `source` keeps to its weight.
 
     Adds `block` (number of the source's block in which the document starts),
@@ -90,14 +81,15 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     the weights hold to within a block). Reading by `slot`, `place` gives the
     mixture. All rows stay, once each; after a source has run out the others
     go on at their relative weights. Without `weights`, small sources are
-    raised: each weighs the square root of its text.
+    raised: each weighs the square root of its text. A block has `block_chars`
+    characters, or more if the texts would else fill over `blocks` of them.
 
     Within a source documents come in a fixed random order; a large source is
     ordered in many parts at once, and only the sizes of the parts are summed
     up. A null source is a source like others, null and empty texts take one
     character, and repeated rows follow each other. A source without a weight
     is an error, a weight without documents is ignored. Columns with one of
-    the added names are replaced.
+    the added names are replaced. An empty table gives an empty result.
     """
     docs = docs.drop("block", "slot", "place", "balanced")
     sizes = source_sizes(docs)
@@ -106,21 +98,20 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     weights = tempered_weights(sizes) if weights is None else {s: w for s, w in weights.items() if s in sizes}
     if missing := [s for s in sizes if s not in weights]:
         raise ValueError(f"sources without a weight: {missing[:10]}")
-    slots = quotas(weights, cycle)
-    length = sum(slots.values())
-    schedule = cycle_schedule(slots)
-    slot_of = {(source, block): slot for source, block, slot in schedule}
-    # The first slot for which a source has no block left.
-    ends = {s: -(-chars // block_chars) for s, (_, chars) in sizes.items()}
-    balanced_until = min(n // slots[s] * length + slot_of[s, n % slots[s]] for s, n in ends.items())
-
-    # Both tables are bounded by the number of sources.
-    sources = _table(docs, [{"_source": s, "_parts": -(-rows // rows_per_part), "_slots": slots[s]} for s, (rows, _) in sizes.items()], "_source string, _parts long, _slots long")
-    cycle_slots = _table(docs, [{"_source": s, "_in_cycle": block, "_slot": slot} for s, block, slot in schedule], "_source string, _in_cycle long, _slot long")
+    shares = exact_shares(weights)
+    block_chars = max(block_chars, -(-sum(chars for _, chars in sizes.values()) // blocks))
+    counts = {source: -(-chars // block_chars) for source, (_, chars) in sizes.items()}
+    slots = schedule(shares, counts)
+    # When the first block that a source no longer has would be released.
+    balanced_until = min(n * sum(shares.values()) // shares[source] for source, n in counts.items())
+
+    # One row for each source, with the slots of all its blocks.
+    rows = [(source, -(-sizes[source][0] // rows_per_part), own) for source, own in slots.items()]
+    sources = docs.sparkSession.createDataFrame(rows, "_source string, _parts long, _slots array<long>")
     same_source = F.col("source").eqNullSafe(F.col("_source"))
 
     draw = F.xxhash64("doc_id", "text")
-    dealt = docs.withColumns({"_draw": draw, "_size": _size()}).join(F.broadcast(sources), same_source).drop("_source").withColumn("_part", F.pmod("_draw", "_parts"))
+    dealt = docs.withColumns({"_draw": draw, "_size": _size()}).join(F.broadcast(sources.drop("_slots")), same_source).drop("_source").withColumn("_part", F.pmod("_draw", "_parts"))
     before = Window.partitionBy("_source").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
     totals = dealt.groupBy(F.col("source").alias("_source"), F.col("_part").alias("_of")).agg(F.sum("_size").alias("_total"))
     offsets = totals.select("_source", "_of", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
@@ -128,6 +119,5 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     start = F.col("_before") + F.coalesce(F.sum("_size").over(inside), F.lit(0))
     placed = dealt.join(offsets, same_source & (F.col("_part") == F.col("_of"))).drop("_source").withColumn("_start", start)
     placed = placed.withColumns({"block": F.floor(F.col("_start") / block_chars), "place": F.col("_start") % block_chars})
-    timed = placed.join(F.broadcast(cycle_slots), same_source & (F.col("block") % F.col("_slots") == F.col("_in_cycle")))
-    slot = F.floor(F.col("block") / F.col("_slots")) * length + F.col("_slot")
-    return timed.withColumn("slot", slot).select(*docs.columns, "block", "slot", "place", (F.col("slot") < balanced_until).alias("balanced"))
+    timed = placed.drop("_parts").join(F.broadcast(sources), same_source).withColumn("slot", F.get("_slots", F.col("block").cast("int")))
+    return timed.select(*docs.columns, "block", "slot", "place", (F.col("slot") < balanced_until).alias("balanced"))

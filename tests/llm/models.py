@@ -30,7 +30,7 @@ def contamination(text: str | None, items: list[tuple[int, str | None]], window:
         for k in range(len(found) - size + 1):
             if size and tuple(found[k : k + size]) in patterns:
                 hit.update(range(k, k + size))
-                names.add(str(item))
+                names.update([] if item is None else [str(item)])
     return len(found), len(hit), sorted(names)
 
 

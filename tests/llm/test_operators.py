@@ -64,14 +64,22 @@ def test_one_row_stays_of_each_group(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [5, 8, 9]
 
 
-def test_schedule_stays_within_a_block_of_every_share():
-    for weights in ({"a": 5.0, "b": 3.0, None: 1.0}, {str(k): 1.0 + k % 7 for k in range(40)}, {"only": 2.0}):
-        slots = mixing.quotas(weights)
-        length, served = sum(slots.values()), dict.fromkeys(slots, 0)
-        for source, block, slot in mixing.cycle_schedule(slots):
-            assert served[source] == block
-            served[source] += 1
-            assert all(abs(served[s] - (slot + 1) * n / length) < 1 for s, n in slots.items())
+@pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.0, None: 1.0}, {"a": 1.0, "b": 1.0, "c": 1.0}, {"large": 1e6, "tiny": 1.0, "other": 2e5}, {str(k): 1.0 + k % 7 for k in range(40)}, {"only": 2.0}], ids=range(5))
+def test_schedule_stays_within_a_block_of_every_exact_share(weights):
+    length, total = 200_000, sum(weights.values())
+    slots = mixing.schedule(mixing.exact_shares(weights), {s: int(length * w / total) for s, w in weights.items()})
+    assert len({slot for own in slots.values() for slot in own}) == sum(map(len, slots.values()))
+    for source, own in slots.items():
+        # Before and after each of its blocks, the source is within one block of its share.
+        share, at, served = weights[source] / total, np.array(own), np.arange(len(own))
+        assert np.all(np.abs(served - share * at) < 1 + 1e-6) and np.all(np.abs(served + 1 - share * (at + 1)) < 1 + 1e-6)
+
+
+def test_thousands_of_sources(spark):
+    rows = [(k, "t" * (1 + k % 50), f"s{k % 5_000}") for k in range(12_000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_chars=40).collect()
+    assert sorted(r["doc_id"] for r in mixed) == list(range(12_000))
+    assert len({(r["source"], r["block"]) for r in mixed}) == len({r["slot"] for r in mixed})
 
 
 def test_mixture_packs_each_source_into_whole_blocks(spark):
@@ -91,6 +99,22 @@ def test_benchmark_in_several_parts_and_short_items(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], sorted(r["hit_items"])) for r in found.collect()} == {k: models.contamination(t, items) for k, t in texts}
 
 
+def test_benchmark_items_without_an_id_count_as_hits(spark):
+    items = [(None, "a b c"), (1, "x y")]
+    texts = [(1, "a b c d"), (2, "x y a b c"), (3, "a b")]
+    for part_words in (2, 100):
+        found = decontaminate.find_contamination(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), part_words=part_words)
+        assert {r["doc_id"]: (r["n_hit"], r["hit_items"], r["contaminated"]) for r in found.collect()} == {1: (3, [], True), 2: (5, ["1"], True), 3: (0, [], False)}
+
+
+def test_every_language_is_learned(spark):
+    # More labels than the model has landmarks, each with letters of its own.
+    rows = [(f"l{k:03}", " ".join(chr(0x4E00 + 9 * k + (i * j) % 9) * 2 for i in range(1, 9))) for k in range(230) for j in (1, 2, 4)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = language.identify_language(docs, language.fit_language_model(docs)).select("lang", "lang_pred").collect()
+    assert len({r["lang_pred"] for r in found}) > 220
+    assert sum(r["lang"] == r["lang_pred"] for r in found) > 0.95 * len(found)
+
 def test_weak_parts_need_a_partner():
     # Made-up credentials.
     key, access = "wJalrXUtnFEMIbK7MDENGbPxRfiCYEXAMPLEKEY0", "AKIA" + "ABCDEFGHIJKLMNOP"

@@ -35,7 +35,7 @@ def test_license_labels(spark, root):
 
 
 def test_contaminated_documents(spark, root):
-    items = spark.read.parquet(f"{root}/benchmark.parquet").select("item_id", "text").dropna().collect()
+    items = spark.read.parquet(f"{root}/benchmark.parquet").select("item_id", "text").dropna(subset=["text"]).collect()
     expected = Counter()
     for doc, text in documents(spark, root):
         words, hit, names = models.contamination(text, items)
