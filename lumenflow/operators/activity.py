@@ -19,27 +19,24 @@ def _seconds(col: str | Column) -> Column:
     return F.unix_micros(c)
 
 
-def on_time(events: DataFrame, delay_minutes: int = 10, chunk_seconds: int = 10, horizon: str | None = None) -> DataFrame:
+def on_time(events: DataFrame, delay_minutes: int = 10, horizon: str | None = None) -> DataFrame:
     """The events that the watermark rule keeps (see ``mark_on_time``)."""
-    return mark_on_time(events, delay_minutes, chunk_seconds, horizon).where("on_time").drop("on_time")
+    return mark_on_time(events, delay_minutes, horizon).where("on_time").drop("on_time")
 
 
-def mark_on_time(
-    events: DataFrame, delay_minutes: int = 10, chunk_seconds: int = 10, horizon: str | None = None
-) -> DataFrame:
+def mark_on_time(events: DataFrame, delay_minutes: int = 10, horizon: str | None = None) -> DataFrame:
     """Add ``on_time``: the watermark rule in broker order (broker time, partition, offset).
 
     For each event, W = greatest event time among earlier events of the same
     input minus ``delay_minutes``; events with a NULL time or a time at or
     before W are late. The running maximum is a parallel prefix
-    scan over ``chunk_seconds`` slots of broker time. ``horizon`` optionally
+    scan over ranges of equally many events. ``horizon`` optionally
     names a column with the input's final watermark (greatest time minus the
     delay), which decides which windows are closed.
     """
     order = [F.col(c) for c in BROKER_ORDER]
-    chunk = F.floor(F.unix_micros("broker_time") / F.lit(chunk_seconds * 1_000_000))
     delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
-    with_max = max_before(events, "timestamp", order, chunk, "_seen_max", overall="_greatest" if horizon else None)
+    with_max = max_before(events, "timestamp", order, "_seen_max", overall="_greatest" if horizon else None)
     watermark = F.col("_seen_max") - delay
     kept = F.col("timestamp").isNotNull() & (F.col("_seen_max").isNull() | (F.col("timestamp") > watermark))
     out = with_max.withColumn("on_time", kept).drop("_seen_max")
@@ -60,7 +57,7 @@ def closed_window_counts(
 
     A window is emitted only once the branch's final watermark (its greatest
     event time minus the delay) has passed the window's end. That value comes
-    from the same per-chunk table as the running maximum, so the events are
+    from the same small table as the running maximum, so the events are
     read and decoded once. ``measure`` may use the key and ``user_id``.
     """
     needed = branch.select(*BROKER_ORDER, "timestamp", *dict.fromkeys([key, "user_id"]))

@@ -4,41 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenflow.session import cut_lineage
 
 
-def max_before(
-    df: DataFrame,
-    value: str,
-    order: Sequence[Column],
-    chunk: Column,
-    name: str = "max_before",
-    overall: str | None = None,
-) -> DataFrame:
-    """Add ``name`` = greatest ``value`` among rows strictly earlier in ``order``.
-
-    ``chunk`` must be a coarsening of ``order`` (for example the 10-second
-    slot of the leading timestamp). One window pass per chunk gives each row
-    its running maximum inside the chunk; a table with one maximum per chunk
-    (bounded by time span / chunk width, not by row count) gives every chunk
-    the maximum of all chunks before it. No task ever sees more than one
-    chunk's rows. The input is checkpointed, since both the rows and the table
-    are built from it, so pass only the columns needed. ``overall`` optionally
+def sorted_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows in ranges of ``order`` that hold about equally many: adds ``_range`` and ``_row``, which grows along ``order``.
+
+    The bounds come from a sample of the rows themselves, so a busy moment is
+    cut into as many ranges as its rows need. Rows are built once for the
+    sample and the sort, and the sorted rows are checkpointed.
+    """
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = cut_lineage(rows.orderBy(*order))
+    rows.unpersist()
+    return ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+
+
+def max_before(df: DataFrame, value: str, order: Sequence[Column], name: str = "max_before", overall: str | None = None) -> DataFrame:
+    """Add ``name`` = greatest ``value`` among rows strictly earlier in ``order``, a total order.
+
+    One window pass for each range of rows gives the running maximum inside
+    it; a table with one maximum per range (as many as the sort has
+    partitions) gives every range the maximum of all before it. Pass only the
+    columns needed, since the rows are checkpointed. ``overall`` optionally
     names a column holding the greatest ``value`` of the whole input.
     """
-    chunked = cut_lineage(df.withColumn("_chunk", chunk))
-    inside = Window.partitionBy("_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = chunked.withColumn("_local_max", F.max(value).over(inside))
-    per_chunk = chunked.groupBy("_chunk").agg(F.max(value).alias("_chunk_max"))
-    earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried_cols = [F.max("_chunk_max").over(earlier).alias("_carried")]
+    rows = sorted_ranges(df, order)
+    inside = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried_cols = [F.max("_max").over(earlier).alias("_carried")]
     if overall:
-        carried_cols.append(F.max("_chunk_max").over(Window.partitionBy()).alias(overall))
-    carried = per_chunk.select("_chunk", *carried_cols)
-    joined = local.join(carried, "_chunk", "left")
-    return joined.withColumn(name, F.greatest("_local_max", "_carried")).drop(
-        "_chunk", "_local_max", "_carried"
-    )
+        carried_cols.append(F.max("_max").over(Window.partitionBy()).alias(overall))
+    carried = rows.groupBy("_range").agg(F.max(value).alias("_max")).select("_range", *carried_cols)
+    joined = rows.withColumn("_local_max", F.max(value).over(inside)).join(carried, "_range")
+    return joined.withColumn(name, F.greatest("_local_max", "_carried")).drop("_range", "_row", "_local_max", "_carried")

@@ -5,9 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from lumenflow.operators.activity import active_user_set, closed_window_counts, event_type_counters, on_time
+from lumenflow.operators.activity import BROKER_ORDER, active_user_set, closed_window_counts, event_type_counters, on_time
 from lumenflow.operators.positions import global_position, position_within
-from lumenflow.operators.prefix import max_before
+from lumenflow.operators.prefix import max_before, sorted_ranges
 
 EVENTS = ("partition int, offset bigint, broker_time timestamp, event_id string, user_id string, event_type string, "
           "page string, product_id string, timestamp timestamp")
@@ -52,7 +52,7 @@ def test_max_before_matches_running_max(spark):
     rng = random.Random(11)
     rows = [(i, rng.choice([None, rng.randint(0, 1000)])) for i in range(300)]
     df = spark.createDataFrame(rows, "pos bigint, v int").repartition(4)
-    got = {r["pos"]: r["m"] for r in max_before(df, "v", [F.col("pos")], F.floor(F.col("pos") / 37), "m").collect()}
+    got = {r["pos"]: r["m"] for r in max_before(df, "v", [F.col("pos")], "m").collect()}
     running, want = None, {}
     for pos, v in rows:
         want[pos] = running
@@ -61,6 +61,28 @@ def test_max_before_matches_running_max(spark):
     assert got == want
 
 
+def test_a_busy_second_is_spread_over_many_tasks(spark):
+    # made-up events that all reach the broker within one second, most of them at one instant
+    events = spark.range(40_000).selectExpr(
+        "timestamp_millis(1772000000000 + if(id % 4 = 0, id % 1000, 500)) AS broker_time", "cast(id % 3 AS int) AS partition",
+        "id AS offset", "timestamp_seconds(1772000000 + (id * 7919) % 100000) AS timestamp")
+    advisory = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "false")
+    try:
+        sizes = [r["count"] for r in sorted_ranges(events, [F.col(c) for c in BROKER_ORDER]).groupBy("_range").count().collect()]
+        kept = {r["offset"] for r in on_time(events).select("offset").collect()}
+    finally:
+        spark.conf.set(advisory, before)
+    assert len(sizes) == 8 and max(sizes) < 10_000
+    seen, expected = None, set()
+    for row in sorted(events.collect()):
+        if seen is None or row["timestamp"] > seen - dt.timedelta(minutes=10):
+            expected.add(row["offset"])
+        seen = row["timestamp"] if seen is None else max(seen, row["timestamp"])
+    assert kept == expected
+
+
 def test_late_rows_follow_the_watermark(spark):
     # broker order: 10:00, 10:04, NULL, 10:05, 10:01, 10:30, 10:02 (late), 11:00
     minutes = [600, 604, None, 605, 601, 630, 602, 660]

@@ -68,7 +68,7 @@ def test_watermark_equals_sequential_rule(spark, arrivals):
     rows = [(i % 3, i, base + dt.timedelta(seconds=b), f"e{i}", "u", "t", None, None,
              None if e is None else base + dt.timedelta(seconds=e)) for i, (b, e) in enumerate(arrivals)]
     df = spark.createDataFrame(rows, EVENTS)
-    got = sorted(r["offset"] for r in on_time(df, chunk_seconds=10).collect())
+    got = sorted(r["offset"] for r in on_time(df).collect())
     kept, seen = [], None
     for row in sorted(rows, key=lambda r: (r[2], r[0], r[1])):
         t = row[8]
