@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -200,6 +201,32 @@ def test_title_lead_and_short_sections_beside_the_longest_part_stay():
         assert (found[:2], len(found), found[-1]) == (["Title", "Lead"], 23, "Short end.")
 
 
+PROSE = [f"Paragraph {k} of the story, with commas, and some more words to read." for k in range(4)]
+MARKUP = "".join(f"<p>{text}</p>" for text in PROSE)
+
+
+@pytest.mark.parametrize(
+    ("page", "before", "after"),
+    [
+        (f'<div class="layout no-sidebar"><h1>Title</h1>{MARKUP}</div><div class="sidebar"><p>Aside, with words.</p></div>', ["Title"], []),
+        (f'<div id="has-nav">{MARKUP}</div><div class="main-nav">Menu</div>', [], []),
+        (f'<form action="/"><h1>Title</h1>{MARKUP}<input><button>Send</button></form><footer>Imprint</footer>', ["Title"], []),
+        (f'<article><header class="entry-header"><h1>Title</h1></header>{MARKUP}<ul><li><a href=1>First source</a><li><a href=2>Second source</a></ul></article>', ["Title"], ["First source", "Second source"]),
+        (f'<article>{MARKUP}</article><div class="comments">{3 * MARKUP}</div><form><p>Your mail, please.</p></form>', [], []),
+        (f'<div class="cookie-notice"><p>We use cookies, and more.</p></div><div>{MARKUP}</div>', [], []),
+    ],
+    ids=["layout class", "layout id", "form around the page", "title and links in the article", "long comments", "notice"],
+)
+def test_common_layouts_keep_the_whole_article(page, before, after):
+    assert extraction.main_text(f"<html><body>{page}</body></html>").split("\n") == [*before, *PROSE, *after]
+
+
+def test_time_does_not_grow_with_the_depth_of_a_page():
+    start = time.process_time()
+    assert extraction.main_text("<div>" * 50_000 + "<p>Text, here.</p>") == "Text, here."
+    assert time.process_time() - start < 5
+
+
 @pytest.mark.parametrize("body", ["<body><p>Some text, here.</p></body>", "<p>Some text, here.", "Some text, here."])
 def test_head_without_end_tag(body):
     assert extraction.main_text(f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{body}") == "Some text, here."
