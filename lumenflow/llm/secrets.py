@@ -3,8 +3,9 @@
 Clear findings (assignments to secret-like names, access identifiers, long
 hexadecimal strings) are reported as they stand. Weak candidates, such as a
 bare 40-character key, a short password or a user name, are reported only when
-an interval join finds a complementary part near them in the same document:
-an access identifier for a key, an endpoint for a name and password.
+an interval join finds all complementary parts near them in the same document:
+an access identifier for a key; for a name or a password the other of the two
+and an endpoint to log in to.
 """
 
 from __future__ import annotations
@@ -38,13 +39,17 @@ CLEAR = ("assign", "access", "hex")
 KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
 # A quoted value ends at its quote, any other at a blank, quote, comma or semicolon.
 LOGIN = re.compile(
-    r"""(?ai:(?:\b(?:user|username|login|pass|pwd)|password|passwd|secret|token|api_?key)["']?\x20{0,8}[:=]\x20{0,8})"""
+    r"""(?ai:(?:\b(?P<name>user|username|login)|\b(?:pass|pwd)|password|passwd|secret|token|api_?key)["']?\x20{0,8}[:=]\x20{0,8})"""
     r"""(?:"(?P<double>[^"\r\n]{3,}+)"|'(?P<single>[^'\r\n]{3,}+)'|["']?(?P<bare>[^\s"',;]{3,}))"""
 )
-ENDPOINT = re.compile(r"(?ai:\b(?:https?|ftp|ssh|jdbc:[a-z]{2,20}|postgres|postgresql|mysql|mongodb|redis|amqp)://)[^\s\"'<>]{4,}")
+# A function call is code, not a value.
+CALL = re.compile(r"[A-Za-z_][\w.]*\(")
+# What takes a login: databases, queues and file servers, and web addresses that name a user.
+ENDPOINT = re.compile(r"(?ai:\b(?:s?ftps?|ssh|jdbc:[a-z]{2,20}|postgres|postgresql|mysql|mongodb(?:\+srv)?|rediss?|amqps?)://|\bhttps?://(?=[^\s/@\"'<>]{1,200}@))[^\s\"'<>]{4,}")
 
-# Weak kind -> the kind that must stand near it.
-COMPLEMENTS = {"key": "access", "login": "endpoint"}
+# Weak parts -> the parts of which one each must stand near them.
+COMPLEMENTS = {"key": ["access"], "name": ["password", "endpoint"], "password": ["name", "endpoint"]}
+WEAK = ("key", "login")
 
 # A quick test that every text with any of the parts above passes.
 _HINT = r"(?i)passw|secret|token|api_?key|AKIA|[0-9a-f]{16}|(user|username|login|pass|pwd)[\"']? *[:=]"
@@ -61,22 +66,29 @@ def find_parts(text: str) -> dict[str, list[Part]]:
         parts["key"] = [Part("key", *m.span()) for m in KEY.finditer(text)]
     # A value that an assignment covers to its end is no weak part.
     covered = {p.end for p in parts["assign"]}
-    if logins := [Part("login", *m.span(m.lastgroup)) for m in LOGIN.finditer(text) if m.end(m.lastgroup) not in covered]:
-        parts |= {"login": logins, "endpoint": [Part("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]}
+    parts |= {"name": [], "password": []}
+    for m in LOGIN.finditer(text):
+        if m.end(m.lastgroup) not in covered and not CALL.match(text, m.start(m.lastgroup)):
+            parts["name" if m["name"] else "password"].append(Part("login", *m.span(m.lastgroup)))
+    if parts["name"] and (parts["password"] or parts["assign"]):
+        parts["endpoint"] = [Part("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
     return parts
 
 
 def link_parts(parts: dict[str, list[Part]], scope: int) -> list[Part]:
-    """Interval join: weak parts with a complementary part at most `scope` characters away."""
+    """Interval join: weak parts with each of their complementary parts at most `scope` characters away."""
+    # A password that is a clear finding complements a name as well.
+    parts = parts | {"password": sorted(parts.get("password", []) + parts["assign"], key=lambda p: p.start)}
     linked = []
-    for kind, other in COMPLEMENTS.items():
-        weak, anchors = parts.get(kind, []), parts.get(other, [])
-        if weak and anchors:
+    for kind, others in COMPLEMENTS.items():
+        weak = [p for p in parts.get(kind, []) if p.kind in WEAK]
+        for other in others:
             # Both lists are ordered and free of overlaps: the first anchor that ends late enough decides.
-            ends = np.array([a.end for a in anchors])
-            at = np.searchsorted(ends, [w.start - scope for w in weak])
-            linked += [w for w, k in zip(weak, at, strict=True) if k < len(anchors) and anchors[k].start <= w.end + scope]
-    return linked
+            anchors = parts.get(other, [])
+            at = np.searchsorted([a.end for a in anchors], [w.start - scope for w in weak])
+            weak = [w for w, k in zip(weak, at, strict=True) if k < len(anchors) and anchors[k].start <= w.end + scope]
+        linked += weak
+    return sorted(linked, key=lambda p: p.start)
 
 
 def scan_secrets(docs: DataFrame, *, scope: int = 500) -> DataFrame:
@@ -105,13 +117,16 @@ def _scan(texts: pa.Array, scope: int) -> Iterator[list[dict]]:
 
 def _spans(text: str, scope: int) -> list[dict]:
     parts = find_parts(text)
-    rank = {kind: k for k, kind in enumerate((*CLEAR, *COMPLEMENTS))}
+    rank = {kind: k for k, kind in enumerate((*CLEAR, *WEAK))}
     found = [p for kind in CLEAR for p in parts[kind]] + link_parts(parts, scope)
     return [p._asdict() for p in sorted(found, key=lambda p: (p.start, rank[p.kind], p.end))]
 
 
 def redact_secrets(docs: DataFrame, *, scope: int = 500, mask: str = "[REDACTED]") -> DataFrame:
-    """Replace every secret span of `text` by `mask` and add `n_secrets`, the number of spans; overlapping spans become one mask."""
+    """Replace every secret span of `text` by `mask` and add `n_secrets`, the number of spans; overlapping spans become one mask.
+
+    Null and empty texts stay as they are. Repeated rows are masked alike, and a column named `n_secrets` is replaced.
+    """
     docs = docs.drop("n_secrets")
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

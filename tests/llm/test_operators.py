@@ -125,6 +125,29 @@ def test_weak_parts_need_a_partner():
     assert [p.kind for p in secrets.link_parts(secrets.find_parts("mysql://db.example user=bob pwd=abc123"), 500)] == ["login", "login"]
 
 
+def test_prose_and_code_near_links_are_no_secrets():
+    for text in (
+        "See https://example.com/docs for more. token = next_token(stream)",
+        "The user: Everyone who reads https://example.com/a, login: optional, password: forgotten",
+        "mysql://db.example holds the data. The user: Everyone",
+        "ssh://host.example token = next_token(stream), user = current_user(session)",
+    ):
+        assert secrets.link_parts(secrets.find_parts(text), 500) == []
+    # Made-up credentials.
+    text = "https://bob@files.example/x user: bob, pass: abc123"
+    assert [text[p.start : p.end] for p in secrets.link_parts(secrets.find_parts(text), 500)] == ["bob", "abc123"]
+
+
+def test_links_are_those_of_all_pairs():
+    draw = random.Random(6)
+    words = ["user=bob ", "pwd=abc123 ", "mysql://db.example ", "AKIA" + "Z" * 16 + " ", "k" * 39 + "9 ", "text " * 4]  # made-up credentials
+    for _ in range(300):
+        parts = secrets.find_parts("".join(draw.choice(words) for _ in range(12)))
+        near = lambda part, other: any(max(part.start, p.start) - min(part.end, p.end) <= 30 for p in parts.get(other, []))
+        expected = [p for kind, others in secrets.COMPLEMENTS.items() for p in parts.get(kind, []) if all(near(p, other) for other in others)]
+        assert secrets.link_parts(parts, 30) == sorted(expected, key=lambda p: p.start)
+
+
 @pytest.mark.parametrize("value", ["abc123", "p@ss$w0rd!", "abcdefghijkl$mnop", "x$" * 60, '"two words, one; secret"'])
 @pytest.mark.parametrize("name", ["password", "DB_PASSWORD", "passwd", "secret", "token", "api_key", "pwd"])
 def test_whole_weak_passwords_are_found_near_an_endpoint(name, value):
