@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,6 +169,80 @@ def active_user_set(valid: DataFrame, at: str, idle_hours: int = 1) -> DataFrame
     return current.groupBy("user_id").agg(utc_wall(F.max("timestamp")).alias("last_seen"))
 
 
+def user_hours(valid: DataFrame) -> DataFrame:
+    """First and last event time of each user in each clock hour; events without a time are left out."""
+    return valid.where(F.col("timestamp").isNotNull()).groupBy(
+        "user_id", F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)).alias("hour")
+    ).agg(F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+
+
+def active_user_periods(valid: DataFrame, idle_hours: int = 1) -> DataFrame:
+    """When each user was in the active-user set: ``user_id``, ``joined_at``, ``left_at``.
+
+    A user joins with their first event after the whole stream was idle for
+    more than ``idle_hours`` and stays until it has been idle that long again.
+    The set at any moment is the rows with ``joined_at <= moment <= left_at``.
+    """
+    return periods_from_hours(cut_lineage(user_hours(valid)), idle_hours)
+
+
+def periods_from_hours(hours: DataFrame, idle_hours: int = 1) -> DataFrame:
+    """``active_user_periods`` from the rows of ``user_hours``, which may arrive in any order and be merged.
+
+    Events of one clock hour are never more than an hour apart, so they all
+    belong to one period, whoever's they are. Periods are therefore found on
+    one row per busy hour, which is then joined to the users of that hour.
+    """
+    if idle_hours < 1:
+        raise ValueError("periods need an idle time of at least an hour")
+    idle = F.expr(f"INTERVAL {int(idle_hours)} HOURS")
+    by_time = Window.orderBy("hour")  # one row per busy hour: bounded by the time span
+    busy = hours.groupBy("hour").agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+    previous = F.lag("last_time").over(by_time)
+    starts = previous.isNull() | ((F.col("first_time") - previous) > idle)
+    marked = busy.withColumn("starts", F.when(starts, F.col("first_time")))
+    since = marked.select("hour", "last_time", F.max("starts").over(by_time).alias("since"))
+    periods = since.select("hour", "since", F.max("last_time").over(Window.partitionBy("since")).alias("until"))
+    members = hours.join(periods, "hour").groupBy("user_id", "since").agg(
+        F.min("first_time").alias("joined_at"), F.max("until").alias("until"))
+    return members.select("user_id", utc_wall("joined_at").alias("joined_at"), utc_wall(F.col("until") + idle).alias("left_at"))
+
+
+def user_visits(valid: DataFrame, idle_hours: int = 1) -> DataFrame:
+    """Visits of each user: a new one starts after more than ``idle_hours`` without an event of theirs.
+
+    Repeated events count once, events without a time not at all. Events are
+    reduced per user and clock hour first, which no visit can end in the
+    middle of, so even the busiest user has few rows to put in order.
+    """
+    if idle_hours < 1:
+        raise ValueError("visits need an idle time of at least an hour")
+    events = valid.where(F.col("timestamp").isNotNull()).select(*EVENT_FIELDS).distinct()
+
+    def of_type(name: str) -> Column:
+        return F.col("event_type") == name
+
+    hours = cut_lineage(
+        events.groupBy(
+            "user_id", F.floor(F.unix_micros("timestamp") / F.lit(3_600_000_000)).alias("hour"),
+            F.when(of_type("product_view"), F.col("product_id")).alias("viewed"),
+        ).agg(F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"), F.count(F.lit(1)).alias("events"),
+              F.count_if(of_type("page_view")).alias("page_views"), F.max(of_type("purchase")).alias("bought"))
+    )
+    by_time = Window.partitionBy("user_id").orderBy("hour")
+    busy = hours.groupBy("user_id", "hour").agg(F.min("first_time").alias("start"), F.max("last_time").alias("end"))
+    previous = F.lag("end").over(by_time)
+    starts = previous.isNull() | ((F.col("start") - previous) > F.expr(f"INTERVAL {int(idle_hours)} HOURS"))
+    marked = busy.withColumn("starts", F.when(starts, F.col("start")))
+    visits = marked.select("user_id", "hour", F.max("starts").over(by_time).alias("since"))
+    totals = [F.max("last_time").alias("last_time"), *[F.sum(c).alias(c) for c in ("events", "page_views")], F.max("bought").alias("bought")]
+    # One row per product first, then per visit: distinct products need no set in memory.
+    products = hours.join(visits, ["user_id", "hour"]).groupBy("user_id", "since", "viewed").agg(*totals)
+    return products.groupBy("user_id", "since").agg(*totals, F.count("viewed").alias("products_viewed")).select(
+        "user_id", utc_wall("since").alias("started_at"), utc_wall("last_time").alias("ended_at"),
+        "events", "page_views", "products_viewed", "bought")
+
+
 def popularity(valid: DataFrame, event_type: str, key: str) -> DataFrame:
     """All-time count per non-NULL ``key`` of one event type, with a 1..n position."""
     counts = (
@@ -183,12 +259,13 @@ def top_k(ranked: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("position") <= k)
 
 
-def raw_events(valid: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Rows of the raw events table: the 13 fields, UTC wall-clock time, processing time."""
+def raw_events(valid: DataFrame, processed_at: Column | None = None, place: Sequence[str] = ()) -> DataFrame:
+    """Rows of the raw events table: the 13 fields, UTC wall-clock time, processing time, and ``place`` columns as they are."""
     processed = processed_at if processed_at is not None else utc_wall(F.current_timestamp())
     return valid.select(
         *[utc_wall("timestamp").alias("timestamp") if f == "timestamp" else F.col(f) for f in EVENT_FIELDS],
         processed.alias("processed_at"),
+        *place,
     )
 
 

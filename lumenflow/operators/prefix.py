@@ -24,21 +24,29 @@ def sorted_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
 
 
-def max_before(df: DataFrame, value: str, order: Sequence[Column], name: str = "max_before", overall: str | None = None) -> DataFrame:
-    """Add ``name`` = greatest ``value`` among rows strictly earlier in ``order``, a total order.
-
-    One window pass for each range of rows gives the running maximum inside
-    it; a table with one maximum per range (as many as the sort has
-    partitions) gives every range the maximum of all before it. Pass only the
-    columns needed, since the rows are checkpointed. ``overall`` optionally
-    names a column holding the greatest ``value`` of the whole input.
+def maxima_before(df: DataFrame, values: dict[str, str], order: Sequence[Column], overall: dict[str, str] | None = None) -> DataFrame:
+    """For each ``name: value`` add ``name`` = greatest ``value`` among rows strictly earlier in ``order``, a total order.
+
+    One window pass for each range of rows gives the running maxima inside
+    it; a table with one row per range (as many as the sort has partitions)
+    gives every range the maxima of all before it. Pass only the columns
+    needed, since the rows are checkpointed. ``overall`` optionally maps a
+    name to a column that holds the greatest ``value`` of the whole input.
     """
     rows = sorted_ranges(df, order)
     inside = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried_cols = [F.max("_max").over(earlier).alias("_carried")]
-    if overall:
-        carried_cols.append(F.max("_max").over(Window.partitionBy()).alias(overall))
-    carried = rows.groupBy("_range").agg(F.max(value).alias("_max")).select("_range", *carried_cols)
-    joined = rows.withColumn("_local_max", F.max(value).over(inside)).join(carried, "_range")
-    return joined.withColumn(name, F.greatest("_local_max", "_carried")).drop("_range", "_row", "_local_max", "_carried")
+    tops = rows.groupBy("_range").agg(*[F.max(value).alias(f"_top_{name}") for name, value in values.items()])
+    carried = tops.select(
+        "_range",
+        *[F.max(f"_top_{name}").over(earlier).alias(f"_carried_{name}") for name in values],
+        *[F.max(f"_top_{name}").over(Window.partitionBy()).alias(column) for name, column in (overall or {}).items()],
+    )
+    joined = rows.withColumns({name: F.max(value).over(inside) for name, value in values.items()}).join(carried, "_range")
+    whole = joined.withColumns({name: F.greatest(name, f"_carried_{name}") for name in values})
+    return whole.drop("_range", "_row", *[f"_carried_{name}" for name in values])
+
+
+def max_before(df: DataFrame, value: str, order: Sequence[Column], name: str = "max_before", overall: str | None = None) -> DataFrame:
+    """``maxima_before`` for one value; ``overall`` names the column for its greatest value."""
+    return maxima_before(df, {name: value}, order, {name: overall} if overall else None)

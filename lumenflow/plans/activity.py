@@ -76,6 +76,16 @@ def active_users_over_time(
     return ops.active_users_over_time(_valid(spark, root), start, end)
 
 
+def active_user_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each user was in the active-user set, so that the set can be asked for at any moment."""
+    return ops.active_user_periods(_valid(spark, root))
+
+
+def user_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each web user: when, how much they saw and whether they bought."""
+    return ops.user_visits(_valid(spark, root))
+
+
 def product_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Where buyers are lost, per product: from the view to the cart to the purchase."""
     return ops.product_funnel(_valid(spark, root), read_table(spark, root, "products"))
@@ -115,11 +125,11 @@ def activity_stream(spark: SparkSession, root: str) -> DataFrame:
     neither lost nor written twice.
     """
     from lumenflow.sources.tables import table_path
-    from lumenflow.streaming.activity import run_until_caught_up, start_activity_stream
+    from lumenflow.streaming.activity import raw_table, run_until_caught_up, start_activity_stream
 
     out, ckpt = _stream_dirs(spark, root)
     run_until_caught_up(start_activity_stream(spark, table_path(root, "activity_messages"), out, ckpt))
-    return spark.read.parquet(f"{out}/events/user_activity_events")
+    return raw_table(spark, out)
 
 
 def micro_batch_fan_out(spark: SparkSession, root: str) -> DataFrame:

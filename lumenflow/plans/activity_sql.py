@@ -149,3 +149,29 @@ SELECT product_id, product_name, category, v, c, b,
        (((2 * c * 10000 + v) // (2 * v)) / 10000)::DECIMAL(5,4), (((2 * b * 10000 + v) // (2 * v)) / 10000)::DECIMAL(5,4)
 FROM n LEFT JOIN products USING (product_id)
 """
+
+ACTIVE_USER_PERIODS_SQL = f"""
+WITH e AS MATERIALIZED (
+  SELECT user_id, "timestamp" AT TIME ZONE 'UTC' AS t FROM ({VALID_EVENTS_SQL_FULL}) v WHERE "timestamp" IS NOT NULL
+), g AS (SELECT t, lag(t) OVER (ORDER BY t) AS before FROM (SELECT DISTINCT t FROM e) d
+), p AS (
+  SELECT t, count(*) FILTER (before IS NULL OR t - before > INTERVAL 1 HOUR) OVER (ORDER BY t) AS period FROM g
+), ends AS (SELECT period, max(t) AS last FROM p GROUP BY period)
+SELECT user_id, min(t), any_value(last) + INTERVAL 1 HOUR
+FROM e JOIN p USING (t) JOIN ends USING (period) GROUP BY user_id, period
+"""
+
+USER_VISITS_SQL = f"""
+WITH e AS MATERIALIZED (
+  SELECT DISTINCT {", ".join(f'"{f}"' for f in EVENT_FIELDS)} FROM ({VALID_EVENTS_SQL_FULL}) v WHERE "timestamp" IS NOT NULL
+), g AS (
+  SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") AS pause FROM e
+), v AS (
+  SELECT *, count(*) FILTER (pause > INTERVAL 1 HOUR)
+    OVER (PARTITION BY user_id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS visit FROM g
+)
+SELECT user_id, min("timestamp") AT TIME ZONE 'UTC', max("timestamp") AT TIME ZONE 'UTC', count(*),
+       count(*) FILTER (event_type = 'page_view'),
+       count(DISTINCT product_id) FILTER (event_type = 'product_view'), bool_or(event_type = 'purchase')
+FROM v GROUP BY user_id, visit
+"""

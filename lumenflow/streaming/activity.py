@@ -6,46 +6,44 @@ Queries (each with its own checkpoint under ``checkpoint_root``):
 - ``raw``: decodes the topic, once, and appends valid events to the raw events
   table (file sink, exactly-once through its commit log). All other queries
   read that table as a stream, and only the columns they need;
-- ``active_users``, ``page_views``, ``product_views``, ``cart_adds``:
-  5-minute tumbling windows behind a 10-minute watermark, appended once
-  closed. Each branch filters first, so its watermark follows its own events;
-- ``distinct_active_users``: distinct users per closed window and type, by
-  chaining two stateful aggregations;
+- ``windows``: ``foreachBatch`` appending closed 5-minute windows behind a
+  10-minute watermark that moves from event to event (see ``windows``);
 - ``fan_out``: ``foreachBatch`` handing every micro-batch to the live totals
-  (event-type minute buckets, stream-wide minute buckets, per-user last
-  seen, page and product popularity) and then to the forwarder.
+  (event-type minute buckets, hours of each user, page and product
+  popularity) and then to the forwarder.
 
 A micro-batch writes only its own counts to the live totals, in a part named
 by its number, so a batch re-run after a failure replaces its part instead of
 counting twice. Every 16 parts are merged into one of the next size, and 16
 of those again, so a read adds up few parts however long the job has run.
+Merged parts make room for later ones after a while, so storage stays bounded too.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lumenflow.functions.common import utc_wall
+from lumenflow.functions.common import ntz_literal, parse_instant, utc_literal, utc_wall
 from lumenflow.operators import activity as ops
 from lumenflow.schemas import RAW_SCHEMAS
+from lumenflow.session import cut_lineage
 from lumenflow.sources import broker
+from lumenflow.streaming.windows import update_windows
 
 # Version of the queries' shapes and output layout. Checkpoints only resume
 # queries of the same shape, so a change to either gets fresh folders.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
-WINDOW_BRANCHES = {
-    "active_users_by_window": (None, "event_type", "active_users"),
-    "page_views_by_window": ("page_view", "page", "view_count"),
-    "product_views_by_window": ("product_view", "product_id", "view_count"),
-    "cart_adds_by_window": ("add_to_cart", "product_id", "cart_count"),
-}
+TOTALS = ["event_type_buckets", "user_hours", "page_totals", "product_totals"]
 
-TOTALS = ["event_type_buckets", "stream_buckets", "user_last_seen", "page_totals", "product_totals"]
+# Where a message stood in the topic; kept with the raw events, since windows need the order.
+PLACE = ["broker_time", "partition", "offset"]
 
 
 def stream_glob(path: str) -> str:
@@ -89,61 +87,36 @@ def read_raw_events(spark: SparkSession, path: str, schema: StructType, max_file
     return reader.parquet(path).withColumn("timestamp", instant).drop("processed_at")
 
 
-def _closed_windows(valid: DataFrame, event_type: str | None, key: str, measure: str) -> DataFrame:
-    branch = valid if event_type is None else valid.where(F.col("event_type") == event_type)
-    counts = (
-        branch.withWatermark("timestamp", "10 minutes")
-        .groupBy(F.window("timestamp", "5 minutes").alias("w"), key)
-        .agg(F.count(F.lit(1)).alias(measure))
-    )
-    return counts.select(
-        utc_wall("w.start").alias("window_start"), utc_wall("w.end").alias("window_end"), key,
-        F.col(measure).cast("bigint").alias(measure), utc_wall(F.current_timestamp()).alias("processed_at"),
-    )
-
-
-def _closed_distinct_users(valid: DataFrame) -> DataFrame:
-    """Distinct users per closed window and event type.
-
-    Streams reject distinct counts, so two stateful aggregations are chained:
-    one row per (window, type, user) first, then a count per (window, type).
-    Both run in append mode behind the same watermark, so a window is counted
-    once, when it closes.
-    """
-    users = (
-        valid.withWatermark("timestamp", "10 minutes")
-        .groupBy(F.window("timestamp", "5 minutes").alias("w"), "event_type", "user_id")
-        .agg(F.count(F.lit(1)).alias("_events"))
-    )
-    counts = users.groupBy("w", "event_type").agg(F.count(F.lit(1)).alias("active_users"))
-    return counts.select(
-        utc_wall("w.start").alias("window_start"), utc_wall("w.end").alias("window_end"), "event_type",
-        F.col("active_users").cast("bigint"), utc_wall(F.current_timestamp()).alias("processed_at"),
-    )
+def raw_table(spark: SparkSession, out_root: str) -> DataFrame:
+    """The raw events table: the 13 event fields, times as UTC wall time, and the processing time."""
+    return spark.read.parquet(f"{out_root.rstrip('/')}/events/user_activity_events").drop(*PLACE)
 
 
 # Parts of the live totals that are merged into one of the next size.
 MERGED_PARTS = 16
 
+# Folders for parts of one size. A part is merged after 16 at the latest and
+# its folder is written again after 64, so a reader that found it has the time
+# of 48 parts to finish.
+PART_FOLDERS = 64
+
 _TOTAL_KEYS = {
     "event_type_buckets": ["event_type", "bucket"],
-    "stream_buckets": ["bucket"],
-    "user_last_seen": ["user_id"],
+    "user_hours": ["user_id", "hour"],
     "page_totals": ["page"],
     "product_totals": ["product_id"],
 }
 
 _TOTAL_SCHEMAS = {
     "event_type_buckets": "event_type string, bucket bigint, first_time timestamp, last_time timestamp, n bigint",
-    "stream_buckets": "bucket bigint, first_time timestamp, last_time timestamp, n bigint",
-    "user_last_seen": "user_id string, last_time timestamp",
+    "user_hours": "user_id string, hour bigint, first_time timestamp, last_time timestamp",
     "page_totals": "page string, view_count bigint",
     "product_totals": "product_id string, view_count bigint",
 }
 
 
 def live_parts(batches: int) -> list[str]:
-    """Folders of the parts that together hold the first ``batches`` micro-batches once: ``<size>/<last batch>``."""
+    """Parts that together hold the first ``batches`` micro-batches once: ``<size>/<last batch>``."""
     size = 1
     while size * MERGED_PARTS <= batches:
         size *= MERGED_PARTS
@@ -157,6 +130,12 @@ def live_parts(batches: int) -> list[str]:
     return parts
 
 
+def part_folder(part: str) -> str:
+    """The folder that holds a part until 64 later ones of its size are written."""
+    size, end = map(int, part.split("/"))
+    return f"{size}/{end // size % PART_FOLDERS}"
+
+
 def batch_log(spark: SparkSession, out_root: str) -> DataFrame:
     """Events handed over by each finished micro-batch, per sink; empty before the first."""
     schema = "sink string, events bigint, batch_id bigint"
@@ -175,11 +154,8 @@ def _fresh_totals(name: str, batch: DataFrame) -> DataFrame:
     if name == "event_type_buckets":
         return timed.groupBy("event_type", bucket.alias("bucket")).agg(
             F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"), F.count(F.lit(1)).alias("n"))
-    if name == "stream_buckets":
-        return timed.groupBy(bucket.alias("bucket")).agg(
-            F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"), F.count(F.lit(1)).alias("n"))
-    if name == "user_last_seen":
-        return timed.groupBy("user_id").agg(F.max("timestamp").alias("last_time"))
+    if name == "user_hours":
+        return ops.user_hours(batch)
     event_type, key = ("page_view", "page") if name == "page_totals" else ("product_view", "product_id")
     return batch.where((F.col("event_type") == event_type) & F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("view_count"))
@@ -187,27 +163,25 @@ def _fresh_totals(name: str, batch: DataFrame) -> DataFrame:
 
 def _combine(name: str, rows: DataFrame) -> DataFrame:
     keys = _TOTAL_KEYS[name]
-    if name in ("event_type_buckets", "stream_buckets"):
+    if name in ("event_type_buckets", "user_hours"):
+        counted = [F.sum("n").cast("bigint").alias("n")] if name == "event_type_buckets" else []
         return rows.groupBy(*keys).agg(
-            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
-            F.sum("n").cast("bigint").alias("n"))
-    if name == "user_last_seen":
-        return rows.groupBy(*keys).agg(F.max("last_time").alias("last_time"))
+            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *counted)
     return rows.groupBy(*keys).agg(F.sum("view_count").cast("bigint").alias("view_count"))
 
 
 def _update_totals(spark: SparkSession, path: str, name: str, batch: DataFrame, batch_id: int) -> None:
     """Write a batch's own counts as a part, and merge parts where the batch completes a larger one.
 
-    Earlier parts never change, so replaying the batch writes the same parts again.
+    The parts it merges are still there if the batch is run again, so that writes the same parts once more.
     """
     end, size = batch_id + 1, 1
-    _fresh_totals(name, batch).write.mode("overwrite").parquet(f"{path}/1/{end}")
+    _fresh_totals(name, batch).write.mode("overwrite").parquet(f"{path}/{part_folder(f'1/{end}')}")
     while end % (size * MERGED_PARTS) == 0:
-        parts = [f"{path}/{size}/{end - k * size}" for k in range(MERGED_PARTS)]
+        parts = [f"{path}/{part_folder(f'{size}/{end - k * size}')}" for k in range(MERGED_PARTS)]
         size *= MERGED_PARTS
         merged = _combine(name, spark.read.schema(_TOTAL_SCHEMAS[name]).parquet(*parts))
-        merged.write.mode("overwrite").parquet(f"{path}/{size}/{end}")
+        merged.write.mode("overwrite").parquet(f"{path}/{part_folder(f'{size}/{end}')}")
 
 
 def fan_out_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
@@ -239,22 +213,14 @@ def start_activity_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     kafka_options: dict[str, str] | None = None,
-    rocksdb_state: bool = True,
 ) -> list[StreamingQuery]:
     """Start every query of the activity job; returns the running queries.
 
     ``available_now`` processes what is there and stops (batch-like runs and
     tests); otherwise the queries run with the default trigger until stopped.
-    With ``rocksdb_state`` the window state lives in RocksDB on local disk
-    (checkpointed to the shared folder) instead of executor memory, so many
-    open windows and keys do not pressure the heap. The provider is a session
-    setting and must stay the same for the life of a checkpoint.
+    ``max_files_per_trigger`` does not limit the window query: files of one
+    batch of raw events have no order among them, so it takes whole batches.
     """
-    if rocksdb_state:
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
     out = out_root.rstrip("/")
     ckpt = checkpoint_root.rstrip("/")
     messages = read_messages(spark, source_path, max_files_per_trigger, kafka_options)
@@ -265,17 +231,15 @@ def start_activity_stream(
         return w.trigger(availableNow=True) if available_now else w
 
     table = f"{out}/events/user_activity_events"
-    raw = ops.raw_events(broker.valid_events(broker.parse_events(messages)))
+    valid = broker.valid_events(broker.parse_events(messages))
+    raw = ops.raw_events(valid, place=PLACE)
     queries = [writer(raw, "raw").format("parquet").start(table)]
     if available_now:  # the others take what is there when they start
         queries[0].awaitTermination()
-    valid = read_raw_events(spark, table, raw.schema, max_files_per_trigger)
-    for name, (event_type, key, measure) in WINDOW_BRANCHES.items():
-        queries.append(writer(_closed_windows(valid, event_type, key, measure), name).format("parquet")
-                       .start(f"{out}/events/{name}"))
-    queries.append(writer(_closed_distinct_users(valid), "distinct_active_users_by_window").format("parquet")
-                   .start(f"{out}/events/distinct_active_users_by_window"))
-    queries.append(writer(valid, "fan_out").foreachBatch(lambda df, bid: fan_out_batch(df, bid, out)).start())
+    ordered = read_raw_events(spark, table, raw.schema)
+    queries.append(writer(ordered, "windows").foreachBatch(lambda df, bid: update_windows(df, bid, out)).start())
+    events = read_raw_events(spark, table, raw.schema, max_files_per_trigger)
+    queries.append(writer(events, "fan_out").foreachBatch(lambda df, bid: fan_out_batch(df, bid, out)).start())
     return queries
 
 
@@ -293,7 +257,7 @@ def read_live(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     last = batch_log(spark, out_root).agg(F.max("batch_id")).first()[0]
     if last is None:
         return spark.createDataFrame([], _TOTAL_SCHEMAS[name])
-    parts = [f"{out_root.rstrip('/')}/live/{name}/{part}" for part in live_parts(last + 1)]
+    parts = [f"{out_root.rstrip('/')}/live/{name}/{part_folder(part)}" for part in live_parts(last + 1)]
     return _combine(name, spark.read.schema(_TOTAL_SCHEMAS[name]).parquet(*parts))
 
 
@@ -313,18 +277,24 @@ def live_popular(spark: SparkSession, out_root: str, key: str = "page", k: int |
     return ranked if k is None else ranked.where(F.col("position") <= k)
 
 
-def live_active_user_set(spark: SparkSession, out_root: str, idle_hours: int = 1) -> DataFrame:
-    """Users seen since the stream was last idle for more than ``idle_hours``,
-    evaluated at the latest event time, from the live minute buckets and
-    per-user last-seen times."""
-    from pyspark.sql import Window
-
-    buckets = read_live(spark, out_root, "stream_buckets")
-    idle = F.expr(f"INTERVAL {int(idle_hours)} HOURS")
-    previous = F.lag("last_time").over(Window.orderBy("bucket"))  # one row per busy minute
-    starts = buckets.withColumn("_starts", previous.isNull() | ((F.col("first_time") - previous) > idle))
-    period_start = starts.where("_starts").agg(F.max("first_time")).scalar()
-    users = read_live(spark, out_root, "user_last_seen")
-    return users.where(F.col("last_time") >= period_start).select(
-        "user_id", utc_wall("last_time").alias("last_seen")
-    )
+def live_active_periods(spark: SparkSession, out_root: str) -> DataFrame:
+    """When each user was in the active-user set, as far as the stream has come."""
+    return ops.periods_from_hours(cut_lineage(read_live(spark, out_root, "user_hours")))
+
+
+def live_active_user_set(spark: SparkSession, out_root: str, at: str | datetime | None = None) -> DataFrame:
+    """The active-user set at any moment (UTC wall time; now, if not given) with each user's last event until then.
+
+    It is empty once the stream has been quiet for an hour. The live totals
+    know whole hours only, so events of the hour asked for come from the raw table.
+    """
+    moment = parse_instant(at) if at is not None else datetime.now(timezone.utc).replace(tzinfo=None)
+    hour = moment.replace(minute=0, second=0, microsecond=0)
+    periods = live_active_periods(spark, out_root)
+    members = periods.where((F.col("joined_at") <= ntz_literal(moment)) & (F.col("left_at") >= ntz_literal(moment)))
+    earlier = read_live(spark, out_root, "user_hours").where(F.col("last_time") < utc_literal(hour))
+    recent = raw_table(spark, out_root).where(F.col("timestamp").between(ntz_literal(hour), ntz_literal(moment)))
+    seen = earlier.select("user_id", utc_wall("last_time").alias("seen")).unionByName(
+        recent.select("user_id", F.col("timestamp").alias("seen")))
+    last = seen.groupBy("user_id").agg(F.max("seen").alias("last_seen"))
+    return members.select("user_id").join(last, "user_id")

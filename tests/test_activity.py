@@ -20,6 +20,8 @@ CASES = [
     (activity.event_type_counters, activity_sql.EVENT_TYPE_COUNTERS_SQL),
     (activity.active_user_set, activity_sql.ACTIVE_USER_SET_SQL),
     (activity.late_events_by_window, activity_sql.LATE_EVENTS_BY_WINDOW_SQL),
+    (activity.active_user_periods, activity_sql.ACTIVE_USER_PERIODS_SQL),
+    (activity.user_visits, activity_sql.USER_VISITS_SQL),
 ]
 
 
@@ -28,7 +30,8 @@ def test_activity_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", [CASES[3], CASES[8], CASES[10]], ids=["windows_odd", "pages_odd", "counters_odd"])
+@pytest.mark.parametrize("job,sql", [CASES[i] for i in (3, 8, 10, 13, 14)],
+                         ids=["windows_odd", "pages_odd", "counters_odd", "periods_odd", "visits_odd"])
 def test_activity_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
 

@@ -1,5 +1,6 @@
 """The activity stream job: restart from checkpoints, closed windows, live totals."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -8,21 +9,17 @@ from lumenflow.functions.common import utc_wall
 from lumenflow.operators import activity as ops
 from lumenflow.sources import broker
 from lumenflow.streaming import activity as stream
+from lumenflow.streaming import windows
 from tests.oracle import spark_rows
 
 
 def _split_messages(spark, root, folder, parts=3):
     """Land the messages as several files in broker order, as a topic would deliver them."""
-    messages = spark.read.parquet(f"{root}/activity_messages.parquet")
-    bounds = messages.approxQuantile("offset", [i / parts for i in range(1, parts)], 0.0)
-    edges = [None, *bounds, None]
+    messages = spark.read.parquet(f"{root}/activity_messages.parquet").withColumn("_at", F.unix_micros("timestamp"))
+    edges = [float("-inf"), *messages.approxQuantile("_at", [i / parts for i in range(1, parts)], 0.0), float("inf")]
     for i in range(parts):
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond &= F.col("offset") > edges[i]
-        if edges[i + 1] is not None:
-            cond &= F.col("offset") <= edges[i + 1]
-        messages.where(cond).coalesce(1).write.parquet(f"{folder}/landing/part{i}")
+        part = messages.where((F.col("_at") > edges[i]) & (F.col("_at") <= edges[i + 1])).drop("_at")
+        part.coalesce(1).write.parquet(f"{folder}/landing/part{i}")
     files = []
     for i in range(parts):
         (name,) = [f for f in os.listdir(f"{folder}/landing/part{i}") if f.endswith(".parquet")]
@@ -47,7 +44,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
     stream.run_until_caught_up(stream.start_activity_stream(spark, source + "/", out, ckpt, max_files_per_trigger=1))
 
     valid = broker.valid_events(broker.parse_events(spark.read.parquet(f"{sf0001}/activity_messages.parquet")))
-    raw = spark.read.parquet(f"{out}/events/user_activity_events").drop("processed_at")
+    raw = stream.raw_table(spark, out).drop("processed_at")
     assert spark_rows(raw) == spark_rows(ops.raw_events(valid).drop("processed_at"))
 
     pages = stream.read_live(spark, out, "page_totals")
@@ -62,15 +59,23 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, scratch):
     latest = valid.agg(F.max("timestamp")).first()[0].strftime("%Y-%m-%d %H:%M:%S.%f")
     assert spark_rows(counters) == spark_rows(ops.event_type_counters(valid, latest))
 
-    # a window is counted once, never with more events than it has
-    windows = spark.read.parquet(f"{out}/events/page_views_by_window").drop("processed_at")
-    timed = valid.where((F.col("event_type") == "page_view") & F.col("timestamp").isNotNull())
-    whole = timed.groupBy(utc_wall(F.window("timestamp", "5 minutes")["start"]).alias("window_start"), "page").agg(
-        F.count(F.lit(1)).alias("most"))
-    assert windows.count() == windows.select("window_start", "page").distinct().count() > 0
-    fitting = windows.join(whole, (windows["window_start"] == whole["window_start"])
-                           & windows["page"].eqNullSafe(whole["page"]) & (F.col("view_count") <= F.col("most")))
-    assert fitting.count() == windows.count()
+    assert_windows_match_batch(spark, out, valid)
+
+
+WINDOW_JOBS = {
+    "active_users_by_window": ops.active_users_by_window,
+    "distinct_active_users_by_window": lambda valid: ops.active_users_by_window(valid, distinct=True),
+    "page_views_by_window": ops.page_views_by_window,
+    "product_views_by_window": ops.product_views_by_window,
+    "cart_adds_by_window": ops.cart_adds_by_window,
+}
+
+
+def assert_windows_match_batch(spark, out, valid):
+    """Each window table of the stream has the rows of its batch job: none missing, none twice."""
+    for table, job in WINDOW_JOBS.items():
+        got = spark_rows(windows.read_windows(spark, out, table).drop("processed_at"))
+        assert got == spark_rows(job(valid)) and got, table
 
 
 def test_live_parts_hold_every_batch_once():
@@ -92,32 +97,38 @@ def test_merged_totals_and_replayed_batches(spark, scratch):
     for batch_id in [*range(16), 15, 16, 17, 17]:
         row = blank | {"event_id": str(batch_id), "user_id": "u", "event_type": "page_view", "page": f"/{batch_id % 2}"}
         stream.fan_out_batch(spark.createDataFrame([tuple(row.values())], fields), batch_id, out)
-    assert os.path.isdir(f"{out}/live/page_totals/16/16")
+    assert os.path.isdir(f"{out}/live/page_totals/16/1")
     totals = stream.read_live(spark, out, "page_totals")
     assert sorted(map(tuple, totals.collect())) == [("/0", 9), ("/1", 9)]
 
 
-def test_distinct_users_stream_matches_batch_on_closed_windows(spark, sf0001, scratch):
-    folder = os.path.join(scratch, "stream_distinct")
-    out, ckpt = f"{folder}/out", f"{folder}/ckpt"
-    stream.run_until_caught_up(stream.start_activity_stream(
-        spark, f"{sf0001}/activity_messages.parquet", out, ckpt))
-    got = spark.read.parquet(f"{out}/events/distinct_active_users_by_window").drop("processed_at")
+def test_parts_are_kept_long_enough_in_bounded_storage():
+    """A part must stay for 40 batches after the batch that last needed it, however long the job runs."""
+    written = {}
+    history = {}
+    for batches in range(1, 5001):
+        size = 1
+        while batches % size == 0:
+            written[stream.part_folder(f"{size}/{batches}")] = f"{size}/{batches}"
+            size *= stream.MERGED_PARTS
+        history[batches] = stream.live_parts(batches)
+        for part in history.get(batches - 40, []):
+            assert written[stream.part_folder(part)] == part
+    assert len(written) <= stream.PART_FOLDERS * 4
+
+
+def test_windows_of_a_backlog_read_at_once_match_batch(spark, sf0001, scratch):
+    out = os.path.join(scratch, "stream_backlog")
     valid = broker.valid_events(broker.parse_events(spark.read.parquet(f"{sf0001}/activity_messages.parquet")))
-    # one micro-batch: nothing is late inside it, and windows closed by its watermark are emitted
-    horizon = valid.agg(F.max("timestamp")).first()[0]
-    timed = valid.where(F.col("timestamp").isNotNull())
-    want = (timed.groupBy(F.window("timestamp", "5 minutes").alias("w"), "event_type")
-            .agg(F.count_distinct("user_id").alias("active_users"))
-            .where(F.col("w.end") <= F.lit(horizon) - F.expr("INTERVAL 10 MINUTES")))
-    want = want.select(utc_wall("w.start").alias("window_start"), utc_wall("w.end").alias("window_end"),
-                       "event_type", F.col("active_users").cast("bigint"))
-    assert spark_rows(got) == spark_rows(want)
+    windows.update_windows(valid, 0, out)
+    assert_windows_match_batch(spark, out, valid)
+    windows.update_windows(valid.limit(0), 1, out)
+    windows.update_windows(valid.limit(0), 1, out)  # run again, as after a failure
+    assert_windows_match_batch(spark, out, valid)
 
 
 def _land(spark, folder, name, times, start_offset):
     """Write one landed broker file of page views at the given event times (made up for the test)."""
-    import datetime as dt
     import json as js
 
     base = dt.datetime(2026, 2, 28, 10, 0, tzinfo=dt.timezone.utc)
@@ -146,8 +157,7 @@ def test_windows_close_with_the_watermark_across_batches(spark, scratch):
     for n, (times, emitted) in enumerate(steps):
         _land(spark, folder, f"f{n}", times, n * 10)
         stream.run_until_caught_up(stream.start_activity_stream(spark, f"{folder}/source/", out, ckpt))
-        path = f"{out}/events/page_views_by_window"
-        rows = spark.read.parquet(path).collect() if os.path.exists(path) else []
+        rows = windows.read_windows(spark, out, "page_views_by_window").collect()
         now = sorted((r["window_start"].strftime("%H:%M"), r["view_count"]) for r in rows)
         assert now == sorted(seen + emitted), (n, now)
         seen = now
@@ -163,4 +173,9 @@ def test_live_reads_match_batch(spark, sf0001, scratch):
     top = stream.live_popular(spark, out, "page", k=3).collect()
     assert sorted(r["position"] for r in top) == [1, 2, 3]
     latest = valid.agg(F.max("timestamp")).first()[0].strftime("%Y-%m-%d %H:%M:%S.%f")
-    assert spark_rows(stream.live_active_user_set(spark, out)) == spark_rows(ops.active_user_set(valid, latest))
+    end = valid.agg(F.max("timestamp")).first()[0].replace(tzinfo=None)
+    for back in (0, 7, 95, 1511, 2900):
+        at = (end - dt.timedelta(minutes=back, seconds=13 * (back > 0))).strftime("%Y-%m-%d %H:%M:%S.%f")
+        assert spark_rows(stream.live_active_user_set(spark, out, at)) == spark_rows(ops.active_user_set(valid, at)), at
+    assert stream.live_active_user_set(spark, out, end + dt.timedelta(minutes=61)).isEmpty()
+    assert spark_rows(stream.live_active_periods(spark, out)) == spark_rows(ops.active_user_periods(valid))
