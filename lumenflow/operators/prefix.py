@@ -1,4 +1,4 @@
-"""Prefix (running) maximum in a global order, computed in parallel."""
+"""Running maxima and neighbouring rows in a global order, computed in parallel."""
 
 from __future__ import annotations
 
@@ -47,6 +47,22 @@ def maxima_before(df: DataFrame, values: dict[str, str], order: Sequence[Column]
     return whole.drop("_range", "_row", *[f"_carried_{name}" for name in values])
 
 
+def neighbour(rows: DataFrame, values: Sequence[str], name: str, following: bool = False) -> DataFrame:
+    """Add ``name``: a struct of ``values`` of the row before (or ``following``) in the order of ``sorted_ranges``.
+
+    Rows may have been filtered since; the neighbour is the nearest one left.
+    Inside a range it comes from a window; across ranges from a table with one
+    row per range. The first (or last) row of all has NULL.
+    """
+    step = F.lead if following else F.lag
+    at_edge = F.min_by if following else F.max_by
+    struct = F.struct(*values)
+    edges = rows.groupBy("_range").agg(at_edge(struct, F.col("_row")).alias("_edge"))
+    across = edges.select("_range", step("_edge").over(Window.orderBy("_range")).alias("_across"))
+    inside = rows.withColumn(name, step(struct).over(Window.partitionBy("_range").orderBy("_row")))
+    return inside.join(across, "_range").withColumn(name, F.coalesce(name, "_across")).drop("_across")
+
+
 def max_before(df: DataFrame, value: str, order: Sequence[Column], name: str = "max_before", overall: str | None = None) -> DataFrame:
     """``maxima_before`` for one value; ``overall`` names the column for its greatest value."""
     return maxima_before(df, {name: value}, order, {name: overall} if overall else None)

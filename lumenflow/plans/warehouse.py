@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lumenflow.config import RUN_AS_OF
 from lumenflow.functions.common import execution_id as make_execution_id
 from lumenflow.functions.common import midnight_days_before, ntz_literal
+from lumenflow.operators import products as product_ops
 from lumenflow.operators import warehouse as ops
 from lumenflow.operators.upsert import merge_upsert
 from lumenflow.plans.customers import customer_dim_upsert
+from lumenflow.publishing import publication
 from lumenflow.session import cut_lineage, folder_name, warehouse_root
 from lumenflow.sinks import publish_snapshot, stamp_run
 from lumenflow.sources.tables import read_table
@@ -71,6 +73,29 @@ def product_dim_upsert(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -
     return merge_upsert(products, staged_products(products, as_of), "product_id", preserve=["created_at"])
 
 
+def product_history(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Load delivered product changes into the product dimension; returns every state of each product with its time.
+
+    The run publishes the history together with the new dimension, in which
+    products keep when they were created. Loading the same deliveries again
+    changes nothing.
+    """
+    products = read_table(spark, root, "products")
+    history = product_ops.product_history(products, read_table(spark, root, "product_extract"))
+    with publication(spark, root, "product_history", make_execution_id("product", as_of), out_root) as run:
+        written = run.write("product_history", history)
+        changes = product_ops.current_products(written).where(F.col("updated_at").isNotNull())
+        stamped = stamp_run(changes, make_execution_id("product", as_of), as_of)
+        run.write("dim_product", merge_upsert(products, stamped, "product_id", target_only=["created_at"]))
+    return written
+
+
+def monthly_category_margins(spark: SparkSession, root: str) -> DataFrame:
+    """Margins per product category and month; a new cost price never changes the months before it."""
+    history = product_ops.product_history(read_table(spark, root, "products"), read_table(spark, root, "product_extract"))
+    return product_ops.monthly_category_margins(sales_fact(spark, root), history)
+
+
 def store_dim_upsert(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, out_root: str | None = None) -> DataFrame:
     """Merge delivered store data into the store dimension; returns the new snapshot as written."""
     merged = ops.upsert_stores(

@@ -89,3 +89,37 @@ ORACLES = {
     "sales_trend": SALES_TREND_SQL,
     "product_performance": PRODUCT_PERFORMANCE_SQL,
 }
+
+PRODUCT_HISTORY_SQL = """
+WITH s AS (
+  SELECT product_id, NULL::TIMESTAMP AS since,
+         product_name, description, category, subcategory, brand, supplier_id, cost_price, retail_price, sku FROM products
+  UNION
+  SELECT product_id, updated_at,
+         product_name, description, category, subcategory, brand, supplier_id, cost_price, retail_price, sku FROM product_extract
+), v AS (
+  SELECT *, row(product_name, description, category, subcategory, brand, supplier_id, cost_price, retail_price, sku) AS state FROM s
+), c AS (
+  SELECT *, row_number() OVER w AS n, lag(state) OVER w AS before FROM v WINDOW w AS (PARTITION BY product_id ORDER BY since NULLS FIRST)
+), kept AS (SELECT * FROM c WHERE n = 1 OR state IS DISTINCT FROM before)
+SELECT product_id, product_name, description, category, subcategory, brand, supplier_id, cost_price, retail_price, sku,
+       since AS valid_from, lead(since) OVER (PARTITION BY product_id ORDER BY since NULLS FIRST) AS valid_to
+FROM kept
+"""
+
+MONTHLY_CATEGORY_MARGINS_SQL = f"""
+WITH h AS MATERIALIZED ({PRODUCT_HISTORY_SQL}), l AS (
+  SELECT h.category, date_trunc('month', t.transaction_date)::DATE AS month,
+         sum(i.line_total) AS revenue, sum(i.quantity * h.cost_price) AS cost
+  FROM transaction_items i JOIN sales_transactions t USING (transaction_id)
+  JOIN h ON h.product_id = i.product_id AND coalesce(h.valid_from <= t.transaction_date, true)
+    AND coalesce(h.valid_to > t.transaction_date, true)
+  WHERE i.quantity IS NOT NULL AND i.line_total IS NOT NULL AND h.cost_price IS NOT NULL AND t.transaction_date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT category, month, revenue, cost, CASE WHEN revenue <> 0 THEN TRY_CAST(
+    sign(revenue - cost) * sign(revenue)
+    * ((2 * 10000 * (abs(revenue - cost) * 100)::HUGEINT + (abs(revenue) * 100)::HUGEINT) // (2 * (abs(revenue) * 100)::HUGEINT))
+    / 10000 AS DECIMAL(10,4)) END
+FROM l
+"""

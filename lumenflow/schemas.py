@@ -32,6 +32,11 @@ RAW_SCHEMAS: dict[str, str] = {
         "brand string, supplier_id string, cost_price decimal(18,2), retail_price decimal(18,2), sku string, "
         "created_at timestamp_ntz, updated_at timestamp_ntz, etl_execution_id string, etl_timestamp timestamp_ntz"
     ),
+    "product_extract": _schema(
+        "product_id string, product_name string, description string, category string, subcategory string, "
+        "brand string, supplier_id string, cost_price decimal(18,2), retail_price decimal(18,2), sku string, "
+        "updated_at timestamp_ntz"
+    ),
     "sales_transactions": _schema(
         "transaction_id string, customer_id string, transaction_date timestamp_ntz, "
         "total_amount decimal(18,2), payment_method string, store_id string"
