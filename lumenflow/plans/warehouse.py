@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenflow.config import RUN_AS_OF
 from lumenflow.functions.common import execution_id as make_execution_id
-from lumenflow.functions.common import midnight_days_before, ntz_literal
+from lumenflow.functions.common import midnight_days_before, ntz_literal, parse_instant
 from lumenflow.operators import products as product_ops
 from lumenflow.operators import warehouse as ops
 from lumenflow.operators.upsert import merge_upsert
@@ -21,6 +23,9 @@ from lumenflow.sources.tables import read_table
 CALENDAR_START = "2025-12-01"
 CALENDAR_END = "2026-03-31"
 
+# The last whole day before the default run time.
+LAST_DAY = "2026-02-28"
+
 
 def sales_fact(spark: SparkSession, root: str, as_of: str = RUN_AS_OF) -> DataFrame:
     return ops.build_sales_fact(
@@ -131,20 +136,61 @@ def sales_warehouse_load(spark: SparkSession, root: str, as_of: str = RUN_AS_OF,
 
 
 def create_warehouse(spark: SparkSession, location: str, prefix: str = "lf") -> dict[str, str]:
-    """Create the schemas, tables and views if absent; returns schema name by role."""
-    from lumenflow.plans.warehouse_ddl import CUSTOMER_360_VIEW, SALES_TREND_VIEW, TABLES
+    """Create the schemas, tables and views if absent; returns schema name by role.
+
+    Tables are named with their folders, so a session whose catalog doesn't
+    outlive it finds what earlier sessions loaded.
+    """
+    from lumenflow.plans.warehouse_ddl import CUSTOMER_360_VIEW, PARTITIONS, SALES_TREND_VIEW, TABLES
 
     names = {role: f"{prefix}_{role}" for role in TABLES}
     for role, tables in TABLES.items():
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {names[role]} LOCATION '{location.rstrip('/')}/{names[role]}'")
+        folder = f"{location.rstrip('/')}/{names[role]}"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {names[role]} LOCATION '{folder}'")
         for table, columns in tables.items():
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {names[role]}.{table} ({columns}) USING parquet")
+            name = f"{names[role]}.{table}"
+            if spark.catalog.tableExists(name):
+                continue
+            by = f"PARTITIONED BY ({PARTITIONS[table]})" if table in PARTITIONS else ""
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {by} LOCATION '{folder}/{table}'")
+            if by:  # appending no rows makes sure that there is a folder to search
+                spark.createDataFrame([], columns).write.mode("append").partitionBy(PARTITIONS[table]).parquet(f"{folder}/{table}")
+                spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     w = names["warehouse"]
     spark.sql(f"CREATE OR REPLACE VIEW {names['analytics']}.customer_360 AS {CUSTOMER_360_VIEW.format(w=w)}")
     spark.sql(f"CREATE OR REPLACE VIEW {names['analytics']}.sales_trend AS {SALES_TREND_VIEW.format(w=w)}")
     return names
 
 
+def daily_sales_load(
+    spark: SparkSession, root: str, day: str = LAST_DAY, as_of: str = RUN_AS_OF, location: str | None = None, prefix: str | None = None,
+) -> DataFrame:
+    """Replace one day in the warehouse's sales fact; returns the day's lines as loaded.
+
+    Only that day's partition is written, also when no sale is left in it, so
+    repeating a load adds nothing and late sales are picked up by loading
+    their day again. New lines are numbered after all existing ones.
+    """
+    names = create_warehouse(spark, location or warehouse_root(spark) + "/lumenflow_sql", prefix or warehouse_prefix(root))
+    target = f"{names['warehouse']}.fact_sales"
+    start = parse_instant(day)
+    at = F.col("transaction_date")
+    headers = read_table(spark, root, "sales_transactions").where(
+        (at >= ntz_literal(start)) & (at < ntz_literal(start + timedelta(days=1))))
+    lines = ops.build_sales_fact(headers, read_table(spark, root, "transaction_items"), make_execution_id("sales", as_of), as_of)
+    last_key = spark.table(target).agg(F.max("sales_key")).first()[0]
+    loaded = cut_lineage(lines.withColumn("sales_key", F.col("sales_key") + F.lit(0 if last_key is None else last_key + 1)))
+    columns = [c for c in spark.table(target).columns if c != "date_key"]
+    spark.sql(f"INSERT OVERWRITE {target} PARTITION (date_key = {start:%Y%m%d}) SELECT * FROM {{lines}}",
+              lines=loaded.select(*columns))
+    return loaded
+
+
+def warehouse_prefix(root: str) -> str:
+    """Start of the schema names of an input folder's own warehouse."""
+    return f"lf_{folder_name(root)[:12]}"
+
+
 def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, location: str | None = None, prefix: str | None = None) -> DataFrame:
     """Create the warehouse, load it from the input tables, and list what exists.
 
@@ -157,7 +203,7 @@ def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, loca
     closed windows, and the chat schema the chat tables. Returns one row per table or view
     with its schema, kind and row count.
     """
-    names = create_warehouse(spark, location or warehouse_root(spark) + "/lumenflow_sql", prefix or f"lf_{folder_name(root)[:12]}")
+    names = create_warehouse(spark, location or warehouse_root(spark) + "/lumenflow_sql", prefix or warehouse_prefix(root))
     run_id = make_execution_id("warehouse", as_of)
 
     def load(role: str, table: str, df: DataFrame) -> None:
@@ -173,7 +219,8 @@ def warehouse_setup(spark: SparkSession, root: str, as_of: str = RUN_AS_OF, loca
     load("warehouse", "dim_customer", t("customer_dim"))
     load("warehouse", "dim_product", t("products"))
     load("warehouse", "dim_date", date_dimension(spark))
-    load("warehouse", "fact_sales", sales_fact(spark, root, as_of))
+    # Rows of a day meet before they are written, else every task would add a file to every day.
+    load("warehouse", "fact_sales", sales_fact(spark, root, as_of).hint("rebalance", "date_key"))
     from lumenflow.operators import sales as sales_ops
     from lumenflow.plans import activity, chat, customers, sales
 

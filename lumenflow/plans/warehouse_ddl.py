@@ -80,6 +80,10 @@ TABLES = {
     },
 }
 
+# Facts are stored by day, so a day can be replaced without touching the others.
+PARTITIONS = {"fact_sales": "date_key"}
+
+
 # The two warehouse views, over the warehouse schema's tables ({w} is its name).
 # Purchases are totalled per customer before the customer's own columns join.
 CUSTOMER_360_VIEW = """

@@ -24,6 +24,36 @@ def test_warehouse_setup_creates_and_loads(spark, sf001, scratch):
     assert spark_rows(loaded) == spark_rows(sales.sales_by_segment(spark, sf001))
 
 
+def test_a_daily_load_replaces_only_its_day(spark, sf0001, scratch):
+    place = {"location": f"{scratch}/dailywh", "prefix": "daily"}
+    fact = "daily_warehouse.fact_sales"
+
+    def files(condition):
+        spark.catalog.refreshTable(fact)
+        return sorted(spark.table(fact).where(condition).inputFiles())
+
+    whole = warehouse.sales_fact(spark, sf0001).drop("sales_key").where("date_key is not null")
+    keys = [r[0] for r in whole.groupBy("date_key").count().orderBy(F.desc("count"), "date_key").limit(2).collect()]
+    first, second = (f"{k // 10000}-{k // 100 % 100:02}-{k % 100:02}" for k in keys)
+    for day, key in zip((first, second), keys):
+        loaded = warehouse.daily_sales_load(spark, sf0001, day, **place)
+        want = spark_rows(whole.where(F.col("date_key") == key))
+        stored = spark.table(fact).where(F.col("date_key") == key)
+        assert spark_rows(loaded.select(*whole.columns)) == spark_rows(stored.select(*whole.columns)) == want != []
+    first_day = files(f"date_key = {keys[0]}")
+    before = spark.table(fact).count()
+    warehouse.daily_sales_load(spark, sf0001, second, **place)
+    assert files(f"date_key = {keys[0]}") == first_day
+    assert spark.table(fact).count() == before == spark.table(fact).select("sales_key").distinct().count()
+    plan = spark.table(fact).where(f"date_key = {keys[0]}")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date_key" in plan
+
+    # a later session whose catalog doesn't know the table finds the loaded days again
+    spark.sql(f"DROP TABLE {fact}")
+    warehouse.create_warehouse(spark, **place)
+    assert spark.table(fact).count() == before
+
+
 def test_product_upsert_is_idempotent_and_keeps_created_at(spark, sf001):
     products = spark.read.parquet(f"{sf001}/products.parquet")
     staged = staged_products(products, "2026-03-01 12:00:00")
