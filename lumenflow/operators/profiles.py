@@ -1,24 +1,26 @@
-"""Profile patches applied in ``seq`` order with unique emails, in parallel rounds.
+"""Profile patches applied in ``seq`` order with unique emails, all at once.
 
 Fields other than email never conflict: after deciding which requests are
 accepted, each field is simply its last non-NULL value among an account's
 accepted requests. Only requests that set an email can be rejected (when
 another account holds that email at that moment), and holding depends on
-earlier decisions, so email requests are decided in rounds: a request is
-ready when it is the lowest undecided claim on its target email and no
-account that may hold that email still has an earlier undecided request. The
-lowest undecided request is always ready, so every round makes progress. Once
-an account has no undecided request left, it keeps its email for good, and all
-claims of others on that email are settled together.
+earlier decisions. So all are first taken as accepted, which says how long each
+account would keep an email; then every email is given out in ``seq`` order,
+and this is repeated with the new decisions until none changes. A decision
+depends on earlier ones only, so the result is that of one request at a time,
+and a chain of accounts that take over each other's emails is settled at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenflow.operators.chat import requests_of
-from lumenflow.session import cut_lineage, cut_lineage_counted, ensure_checkpoint_dir
+from lumenflow.session import ensure_checkpoint_dir
 
 FIELDS = {
     "firstName": "first_name",
@@ -37,116 +39,121 @@ def profile_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     return asks.select("seq", "actor_id", "received_at", *[F.col(f"p.{k}").alias(v) for k, v in FIELDS.items()])
 
 
-def _email_at(history: DataFrame, originals: DataFrame, probes: DataFrame, who: str) -> DataFrame:
-    """Email of account ``who`` just before each probe's ``seq``: the target of its
-    last accepted email request before it, else its original email.
-
-    The "before" test sits in the join condition, so a probe whose account
-    has accepted requests only after it still keeps a row (and its original
-    email) instead of vanishing.
-    """
-    h = history.select(F.col("actor_id").alias("_hwho"), F.col("seq").alias("_hseq"), F.col("target").alias("_ht"))
-    earlier = probes.join(h, (F.col(who) == F.col("_hwho")) & (F.col("_hseq") < F.col("seq")), "left")
-    last = earlier.groupBy("seq", who).agg(F.max_by("_ht", "_hseq").alias("_last"), F.max("_hseq").alias("_any"))
-    return last.join(originals.withColumnRenamed("id", who), who, "left").select(
-        "seq", who, F.when(F.col("_any").isNotNull(), F.col("_last")).otherwise(F.col("orig")).alias(f"{who}_email")
-    )
-
-
 def decide_email_requests(email_requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """``seq, accepted`` for every request that sets an email.
 
-    A request is rejected when another account holds its email at that
-    moment. While an email has at most one holder (true for every email held
-    by one account at the start, since later claims on a held email are
-    rejected), an actor's own earlier requests cannot change that answer, so
-    such a request only waits for earlier claims on the same email and for
-    earlier requests of accounts that may hold it. Only emails shared by
-    several accounts at the start also wait for the actor's own history,
-    because there "it is already my email" decides.
-
-    Signups may take part with a ``username`` (NULL for other requests) and an
-    ``actor_id`` no account has: they also need a username that no earlier
-    accepted signup took.
+    A request is rejected when another account holds its email at that moment
+    and the actor doesn't. Signups may take part with a ``username`` (NULL for
+    other requests) and an ``actor_id`` no account has: they also need a
+    username that no earlier accepted signup took.
     """
     if "username" not in email_requests.columns:
         email_requests = email_requests.withColumn("username", F.lit(None).cast("string"))
-    spark = email_requests.sparkSession
-    ensure_checkpoint_dir(spark)
-    originals = accounts.select("id", F.col("email").alias("orig"))
-    shared = originals.groupBy(F.col("orig").alias("target")).agg(F.count(F.lit(1)).alias("_holders")).where(
-        F.col("_holders") > 1).select("target", F.lit(True).alias("_shared"))
-    holders0 = originals.select(F.col("orig").alias("target"), F.col("id").alias("holder"))
-    claims = email_requests.select("seq", "actor_id", "target", "username").join(shared, "target", "left").withColumn(
-        "_shared", F.coalesce("_shared", F.lit(False)))
-    # A claim is uncontested when no other account holds its email at the
-    # start and no other account ever claims it or its username: nobody else
-    # can hold them, so it is accepted whatever the order. Only contested claims need
-    # rounds; the uncontested ones enter them as already accepted history.
-    claimants = claims.groupBy("target").agg(F.count_distinct("actor_id").alias("_claimants"))
-    held_by_other = claims.join(holders0, "target").where(F.col("holder") != F.col("actor_id")).select(
-        "seq").distinct().withColumn("_held", F.lit(True))
-    names = claims.where(F.col("username").isNotNull()).groupBy("username").agg(F.count(F.lit(1)).alias("_names"))
-    flagged = claims.join(claimants, "target").join(held_by_other, "seq", "left").join(names, "username", "left").withColumn(
-        "_contested", (F.col("_claimants") > 1) | F.col("_held").isNotNull() | (F.coalesce("_names", F.lit(1)) > 1))
-    decided = cut_lineage(flagged.where(~F.col("_contested")).select(
-        "seq", "actor_id", "target", "username", F.lit(True).alias("accepted")))
-    undecided, left = cut_lineage_counted(flagged.where(F.col("_contested")).select(
-        "seq", "actor_id", "target", "username", "_shared"))
-    while left:
-        by_actor = undecided.groupBy("actor_id").agg(F.min("seq").alias("_a"))
-        by_target = undecided.groupBy("target").agg(F.min("seq").alias("_e"))
-        by_name = undecided.groupBy("username").agg(F.min("seq").alias("_n"))
-        cand = (undecided.join(by_actor, "actor_id").join(by_target, "target").join(by_name, "username", "left")
-                .where((F.col("seq") == F.col("_e")) & (~F.col("_shared") | (F.col("seq") == F.col("_a")))
-                       & (F.col("username").isNull() | (F.col("seq") == F.col("_n"))))
-                .select("seq", "actor_id", "target", "username", "_shared"))
-        accepted_hist = decided.where("accepted").select("seq", "actor_id", "target")
-        holders = holders0.unionByName(accepted_hist.select("target", F.col("actor_id").alias("holder"))).distinct()
-        potential = cand.join(holders, "target").where(F.col("holder") != F.col("actor_id"))
-        blocked = (potential.join(by_actor.withColumnRenamed("actor_id", "holder"), "holder")
-                   .where(F.col("_a") < F.col("seq")).select("seq").distinct())
-        # used several times in this round only: cached, released at its end
-        ready = cand.join(blocked, "seq", "left_anti").persist()
-        own = _email_at(accepted_hist, originals, ready.where("_shared").select("seq", "actor_id"), "actor_id")
-        probes = ready.join(holders, "target").where(F.col("holder") != F.col("actor_id")).select("seq", "holder", "target")
-        theirs = _email_at(accepted_hist, originals, probes.select("seq", "holder"), "holder").join(
-            probes, ["seq", "holder"])
-        taken = theirs.where(F.col("holder_email") == F.col("target")).select("seq").distinct().withColumn(
-            "_taken", F.lit(True))
-        email_free = F.coalesce(F.col("target") == F.col("actor_id_email"), F.lit(False)) | F.col("_taken").isNull()
-        verdict = ready.join(own, ["seq", "actor_id"], "left").join(taken, "seq", "left").select(
-            "seq", "actor_id", "target", "username", email_free.alias("accepted"))
-        decided = cut_lineage(decided.unionByName(verdict))
-        before = left
-        rest = cut_lineage(undecided.join(ready.select("seq"), "seq", "left_anti"))
-        ready.unpersist()
-        lost = cut_lineage(_lost_claims(rest, decided.where("accepted"), holders0))
-        decided = decided.unionByName(lost.withColumn("accepted", F.lit(False)))
-        undecided, left = cut_lineage_counted(rest.join(lost.select("seq"), "seq", "left_anti"))
-        if left == before:
-            raise RuntimeError(f"{left} email requests cannot be decided; is seq unique and never NULL?")
-    return decided.select("seq", "accepted")
-
-
-def _lost_claims(undecided: DataFrame, accepted: DataFrame, originals: DataFrame) -> DataFrame:
-    """Undecided claims that must fail: their username is taken, or their email is
-    held by another account that has no undecided request and so keeps it.
-
-    Accepted claims on an email or username are earlier than the undecided ones,
-    since each is decided in order. Emails that several accounts shared at the
-    start are left to the rounds.
+    ensure_checkpoint_dir(email_requests.sparkSession)
+    claims = _contested_claims(email_requests, accounts).checkpoint()
+    if not claims.where("NOT start AND seq IS NULL").isEmpty():
+        raise RuntimeError("email requests whose seq is NULL cannot be decided")
+    while not claims.where("changed").isEmpty():
+        claims = _decide_again(claims).checkpoint()
+    rejected = claims.where("NOT accepted").select("seq", F.lit(False).alias("accepted")).distinct()
+    return email_requests.select("seq").join(rejected, "seq", "left").select(
+        "seq", F.coalesce("accepted", F.lit(True)).alias("accepted"))
+
+
+def _contested_claims(email_requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Claims on emails of everyone who competes for an email or username, all taken as accepted.
+
+    Emails held from the start are claims too (``start``). A claim that nobody
+    competes with is accepted whatever the order; it only matters as the moment
+    when a competitor gives up another email.
+    """
+    asked = email_requests.select("seq", "actor_id", "target", "username", F.lit(False).alias("start"))
+    held = accounts.select(
+        F.lit(None).cast(asked.schema["seq"].dataType).alias("seq"), F.col("id").alias("actor_id"),
+        F.col("email").alias("target"), F.lit(None).cast("string").alias("username"), F.lit(True).alias("start"),
+    ).join(asked.select("target"), "target", "left_semi")
+    email = Window.partitionBy("target")
+    rivals = (F.min("actor_id").over(email) != F.max("actor_id").over(email)) | (F.count("username").over(_same_name()) > 1)
+    return (
+        asked.unionByName(held).distinct()
+        .withColumn("_rivals", rivals)
+        .withColumn("_competes", F.max("_rivals").over(Window.partitionBy("actor_id")))
+        .where(F.col("_competes") & (F.col("_rivals") | F.col("seq").isNotNull()))
+        .select("seq", "actor_id", "target", "username", "start",
+                *[F.lit(True).alias(c) for c in ("accepted", "named", "changed")])
+    )
+
+
+def _same_name() -> Window:
+    """Signups with one username; every other request is on its own."""
+    return Window.partitionBy("username", F.when(F.col("username").isNull(), F.col("seq")))
+
+
+def _decide_again(claims: DataFrame) -> DataFrame:
+    """Decide all claims, given how long each account keeps an email by the decisions so far.
+
+    ``named`` tells whether a claim has its username, ``changed`` whether a decision is new.
     """
-    waiting = undecided.select(F.col("actor_id").alias("holder")).distinct()
-    moved = accepted.groupBy(F.col("actor_id").alias("holder")).agg(F.max_by("target", "seq").alias("target"))
-    keepers = (
-        originals.join(moved.select("holder"), "holder", "left_anti").select("holder", "target")
-        .unionByName(moved).join(waiting, "holder", "left_anti").select("target").distinct()
+    spans = _email_spans(claims)
+    ordered = spans.repartition("target").sortWithinPartitions("target", F.desc("start"), "seq", "actor_id")
+    given = ordered.mapInArrow(_give_out_emails, spans.withColumn("free", F.lit(True)).schema)
+    first = F.min(F.when(F.col("free") & ~F.col("start"), F.col("seq"))).over(_same_name())
+    named = F.col("username").isNull() | F.coalesce(first >= F.col("seq"), F.lit(True))
+    return given.withColumn("_named", named).select(
+        "seq", "actor_id", "target", "username", "start",
+        (F.col("free") & F.col("_named")).alias("accepted"), F.col("_named").alias("named"),
+        ((F.col("accepted") != (F.col("free") & F.col("_named"))) | (F.col("named") != F.col("_named"))).alias("changed"),
+    )
+
+
+def _email_spans(claims: DataFrame) -> DataFrame:
+    """Add to each claim ``until``, when its account would move on to another email (NULL: never),
+    and ``kept``: whether the account still has the email from the start."""
+    account = Window.partitionBy("actor_id")
+    earlier = account.orderBy(F.desc("start"), "seq", "target").rowsBetween(Window.unboundedPreceding, -1)
+    later = account.orderBy("start", F.desc("seq"), F.desc("target")).rowsBetween(Window.unboundedPreceding, -1)
+    accepted, target = F.col("accepted"), F.col("target")
+    before = F.last(F.when(accepted, target), ignorenulls=True).over(earlier)
+    moves = F.when(accepted & ~before.eqNullSafe(target), F.col("seq"))
+    first_email = F.max(F.when(F.col("start"), target)).over(account)
+    # Of the next accepted claim: when it is, on what, and when the account moves on from there.
+    following = F.last(F.when(accepted, F.struct("seq", "target", "_then")), ignorenulls=True).over(later)
+    return (
+        claims.withColumns({"_moves": moves, "_first": first_email})
+        .withColumns({
+            "_then": F.last("_moves", ignorenulls=True).over(later),
+            "_left": F.min(F.when(accepted & (target != F.col("_first")), F.col("seq"))).over(account),
+        })
+        .withColumn("_next", following)
+        .select(
+            "seq", "actor_id", "target", "username", "start", "accepted", "named",
+            F.when(F.col("_next.target") != target, F.col("_next.seq")).otherwise(F.col("_next._then")).alias("until"),
+            F.coalesce((target == F.col("_first")) & (F.col("_left").isNull() | (F.col("_left") >= F.col("seq"))),
+                       F.lit(False)).alias("kept"),
+        )
     )
-    names = accepted.where(F.col("username").isNotNull()).select("username")
-    columns = ["seq", "actor_id", "target", "username"]
-    by_name = undecided.join(names, "username", "left_semi").select(*columns)
-    return undecided.where(~F.col("_shared")).join(keepers, "target", "left_semi").select(*columns).unionByName(by_name).distinct()
+
+
+def _give_out_emails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``free`` to claims sorted by email and time: whether no other account holds the email.
+
+    An account that still has its email from the start may keep it, even if it
+    shares it. Only the two holders who keep an email longest are remembered:
+    at least one of them isn't the account that asks.
+    """
+    email, holders = None, {}
+    for batch in batches:
+        free = []
+        columns = [batch.column(c).to_pylist() for c in ("target", "actor_id", "seq", "until", "start", "kept", "named")]
+        for target, account, seq, until, start, kept, named in zip(*columns):
+            if target != email:
+                email, holders = target, {}
+            free.append(start or kept or all(who == account or end < seq for who, end in holders.items()))
+            if free[-1] and named:
+                holders[account] = float("inf") if until is None else until
+                if len(holders) > 2:
+                    del holders[min(holders, key=holders.get)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(free, pa.bool_())], [*batch.schema.names, "free"])
 
 
 def profile_email_claims(requests: DataFrame, accounts: DataFrame) -> DataFrame:

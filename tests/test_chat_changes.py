@@ -119,3 +119,20 @@ def test_signups_and_updates_share_one_order(spark, seed):
     assert sorted((r["seq"], r["reason"]) for r in decisions.collect()) == signups
     new = {seq for seq, _ in signups}
     assert sorted(r["seq"] for r in verdicts.where("accepted").collect() if r["seq"] not in new) == updates
+
+
+def test_repeated_and_chained_email_changes_take_few_jobs(spark):
+    accounts = _accounts(spark, [(i, f"u{i}", f"e{i}", "A", "A", "1") for i in range(40)])
+    # six accounts ask for two emails again and again, then each account takes over the email of the one before
+    log = [(seq, "update_profile", seq % 6, {"email": f"wanted{seq % 2}"}) for seq in range(120)]
+    log += [(200 + i, "update_profile", i, {"email": f"e{i - 1}" if i > 10 else "free"}) for i in range(10, 40)]
+    requests = _requests(spark, log)
+    want = patch_model(accounts.toPandas(), requests.toPandas())
+    spark.sparkContext.setJobGroup("email changes", "profile patches of one log")
+    try:
+        got = sorted(tuple(r) for r in patch_profiles(requests, accounts).collect())
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("email changes")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == [tuple(None if pd.isna(v) else v for v in w) for w in want]
+    assert 0 < len(jobs) < 100
