@@ -20,6 +20,20 @@ from lumenflow.session import folder_name, warehouse_root
 LOG = "run_id string, path string, tables array<string>"
 
 
+def append_to_log(record: DataFrame, path: str) -> None:
+    """Append to a log that other jobs may append to at the same time.
+
+    Each record has a folder of its own: when a write to a folder ends, it
+    clears away what others are still writing there.
+    """
+    record.coalesce(1).write.parquet(f"{path}/run={uuid.uuid4().hex}")
+
+
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All records of a log, also those that earlier versions wrote to its folder itself."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def job_folder(spark: SparkSession, root: str, job: str, out_root: str | None = None) -> str:
     """Where a job keeps its runs over the input folder ``root``."""
     base = (out_root or warehouse_root(spark) + "/lumenflow").rstrip("/")
@@ -46,12 +60,12 @@ def publication(spark: SparkSession, root: str, job: str, run_id: str, out_root:
     run = Publication(spark, f"{folder}/run={uuid.uuid4().hex}")
     yield run
     entry = spark.createDataFrame([(run_id, run.path, run.tables)], LOG).withColumn("published_at", F.current_timestamp())
-    entry.coalesce(1).write.mode("append").parquet(f"{folder}/published")
+    append_to_log(entry, f"{folder}/published")
 
 
 def published_runs(spark: SparkSession, root: str, job: str, out_root: str | None = None) -> DataFrame:
     """The log of published runs: ``run_id``, ``path``, ``tables``, ``published_at``."""
-    return spark.read.schema(f"{LOG}, published_at timestamp").parquet(f"{job_folder(spark, root, job, out_root)}/published")
+    return read_log(spark, f"{job_folder(spark, root, job, out_root)}/published", f"{LOG}, published_at timestamp")
 
 
 def published_tables(spark: SparkSession, root: str, job: str, out_root: str | None = None, run_id: str | None = None) -> dict[str, DataFrame]:

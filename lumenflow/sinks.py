@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenflow.functions.common import ntz_literal
-from lumenflow.publishing import publication
+from lumenflow.publishing import append_to_log, publication, read_log
+
+
+RUN_RECORD = "status string, execution_id string, run_timestamp timestamp_ntz, records_processed bigint, error string"
 
 
 def publish_snapshot(spark: SparkSession, root: str, job: str, tables: dict[str, DataFrame], out_root: str | None = None) -> dict[str, DataFrame]:
@@ -19,10 +22,6 @@ def publish_snapshot(spark: SparkSession, root: str, job: str, tables: dict[str,
         return {name: run.write(name, df) for name, df in tables.items()}
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def stamp_run(df: DataFrame, execution_id: str, as_of: str) -> DataFrame:
     """Add the run's ``etl_execution_id`` and ``etl_timestamp`` (always TIMESTAMP_NTZ)."""
     return df.withColumns({"etl_execution_id": F.lit(execution_id), "etl_timestamp": ntz_literal(as_of)})
@@ -46,4 +45,9 @@ def run_record(
 
 def append_run_log(record: DataFrame, log_path: str) -> None:
     """Append a run record; the log keeps every run, successful or not."""
-    append_table(record.coalesce(1), log_path)
+    append_to_log(record, log_path)
+
+
+def run_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Every run record appended to the log."""
+    return read_log(spark, log_path, RUN_RECORD)

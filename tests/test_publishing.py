@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lumenflow.plans import customers, sales
 from lumenflow.publishing import publication, published_runs, published_tables
+from lumenflow.sinks import append_run_log, run_log, run_record
 from tests.oracle import spark_rows
 
 
@@ -60,3 +63,14 @@ def test_customer_history(spark, sf0001, scratch):
     expected = sorted((*map(str, row), str(since), str(until)) for own in states.values() for row, since, until in own)
     assert sum(len(own) > 1 for own in states.values()) > 10
     assert sorted(tuple(map(str, row)) for row in history.select(*columns, "valid_from", "valid_to").collect()) == expected
+
+
+def test_jobs_that_end_together_all_reach_the_run_log(spark, scratch):
+    log = f"{scratch}/shared/etl_run_log"
+    # a record as earlier versions wrote it, made up for the test
+    run_record(spark, "earlier", "2026-03-01 12:00:00", 1).write.parquet(log)
+    records = [run_record(spark, f"run {i}", "2026-03-01 12:00:00", i) for i in range(24)]
+    with ThreadPoolExecutor(8) as jobs:
+        list(jobs.map(lambda record: append_run_log(record, log), records))
+    logged = run_log(spark, log)
+    assert sorted(r["execution_id"] for r in logged.collect()) == sorted(["earlier", *(f"run {i}" for i in range(24))])
