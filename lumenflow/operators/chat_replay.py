@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lumenflow.operators import chat_changes as changes
 from lumenflow.operators.chat import record_receipts, user_presence
 from lumenflow.operators.profiles import decide_email_requests, patch_profiles, profile_email_claims
-from lumenflow.session import cut_lineage
+from lumenflow.session import ensure_checkpoint_dir
 
 ACCOUNT_COLUMNS = ["id", "username", "email", "password", "first_name", "last_name", "avatar", "status",
                    "last_seen", "bio", "phone_number", "created_at", "updated_at"]
@@ -45,10 +45,12 @@ def replay_requests(
     accounts: DataFrame, chats: DataFrame, members: DataFrame, messages: DataFrame, requests: DataFrame
 ) -> dict[str, DataFrame]:
     """The six chat tables after applying ``requests``."""
+    ensure_checkpoint_dir(requests.sparkSession)
     signups, verdicts = decide_accounts(requests, accounts)
-    # Each intermediate table is read by several later steps: materialize it
-    # once instead of recomputing its numbering in every consumer.
-    accounts1 = cut_lineage(accounts.select(*ACCOUNT_COLUMNS).unionByName(changes.new_accounts(signups, accounts)))
+    # Decisions and intermediate tables are read by several later steps:
+    # materialize them once instead of recomputing them in every consumer.
+    signups = signups.checkpoint()
+    accounts1 = accounts.select(*ACCOUNT_COLUMNS).unionByName(changes.new_accounts(signups, accounts)).checkpoint()
     patched = patch_profiles(requests, accounts, verdicts).select(
         "id", *[F.col(c).alias(f"_p_{c}") for c in ["first_name", "last_name", "email", "bio", "phone_number",
                                                      "updated_at"]], F.lit(True).alias("_patched"))
@@ -65,16 +67,16 @@ def replay_requests(
         ]
     )
 
-    created = changes.create_chats(requests, accounts1)
+    created = changes.create_chats(requests, accounts1).checkpoint()
     new_chats, new_members = changes.created_chat_rows(created, changes.chat_participants(requests), chats)
-    chats1 = cut_lineage(chats.select(*CHAT_COLUMNS).unionByName(new_chats))
+    chats1 = chats.select(*CHAT_COLUMNS).unionByName(new_chats).checkpoint()
     members1 = changes.apply_membership(requests, chats1, members.unionByName(new_members), accounts1)
     renamed = changes.rename_groups(requests, chats1).select(
         F.col("chat_id").alias("id"), F.col("name").alias("_name"), F.col("updated_at").alias("_renamed_at"))
 
     sends = changes.accepted_sends(requests, chats1, accounts1)
     new_messages, _ = changes.append_messages(sends, messages)
-    messages1 = cut_lineage(messages.select(*new_messages.columns).unionByName(new_messages))
+    messages1 = messages.select(*new_messages.columns).unionByName(new_messages).checkpoint()
     pointers = changes.last_message_pointer(
         chats1.join(renamed, "id").select("id", F.col("_renamed_at").alias("updated_at")), messages1
     ).select(F.col("chat_id").alias("id"), F.col("last_message_id").alias("_last"), F.col("updated_at").alias("_at"))

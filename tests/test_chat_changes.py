@@ -136,3 +136,21 @@ def test_repeated_and_chained_email_changes_take_few_jobs(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert got == [tuple(None if pd.isna(v) else v for v in w) for w in want]
     assert 0 < len(jobs) < 100
+
+
+def test_repeated_signups_and_email_changes_take_few_jobs(spark):
+    accounts = _accounts(spark, [(i, f"u{i}", f"e{i}", "A", "A", "1") for i in range(6)])
+    # the same requests again and again, made up for the test
+    log = [(seq, "update_profile", seq % 6, {"email": f"wanted{seq % 2}"}) if seq % 3 else
+           (seq, "register", None, {"username": f"new{seq % 4}", "email": f"wanted{seq % 5}"}) for seq in range(120)]
+    requests = _requests(spark, log)
+    signups, _ = account_model(accounts.toPandas(), requests.toPandas())
+    spark.sparkContext.setJobGroup("account decisions", "signups and email changes of one log")
+    try:
+        decisions, _ = decide_accounts(requests, accounts)
+        got = sorted((r["seq"], r["reason"]) for r in decisions.collect())
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("account decisions")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == signups
+    assert 0 < len(jobs) < 100
