message_history: number messages without moving them a second time

Symptom: message_history shuffled every message four times on its way to one output row, two of them only for its position.
Evidence: Over 200,000 messages it wrote 101 MB of shuffle data. 27 MB of that went from the window to the join with the bucket offsets, because the null-safe join keys were other expressions than the window's keys.
Fix: position_within names each bucket by one struct and uses it for the window and for the join, so the numbered rows stay where they are. chat_inbox and chat_labels number their rows in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 260 -> 238 s, shuffle 1.05 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 132 MB; at 6 GB of input CPU 578 -> 504 s, shuffle 6.52 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 253 -> 369 MB; with hot keys, at 1 GB of input CPU 234 -> 238 s, shuffle 1.01 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 159 -> 151 MB.

@@ -58,27 +58,21 @@ def position_within(
     that timestamp). Rows are numbered inside each (keys, coarse) bucket, so a
     key holding a third of all rows is still spread over many tasks; bucket
     sizes are summed per key to give each bucket its offset.
+
+    A struct names the bucket. Structs are equal also where fields of both are
+    NULL, so the offsets join on it and the numbered rows stay where they are.
     """
-    bucketed = df.withColumn("_bucket", coarse)
-    local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    bucketed = df.withColumn("_bucket", F.struct(*keys, coarse.alias("_coarse")))
+    local = Window.partitionBy("_bucket").orderBy(*order)
     numbered = bucketed.withColumn("_local", F.row_number().over(local))
-    bucket_col = F.col("_bucket")
+    coarse_col = F.col("_bucket._coarse")
     if coarse_ascending:
-        bucket_order = bucket_col.asc_nulls_last() if coarse_nulls_last else bucket_col.asc_nulls_first()
+        bucket_order = coarse_col.asc_nulls_last() if coarse_nulls_last else coarse_col.asc_nulls_first()
     else:
-        bucket_order = bucket_col.desc_nulls_last() if coarse_nulls_last else bucket_col.desc_nulls_first()
-    sizes = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        F.col("_bucket").alias("_kb"),
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    # NULL keys and NULL buckets are groups of their own, so match null-safely.
-    cond = F.col("_bucket").eqNullSafe(F.col("_kb"))
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
-    joined = numbered.join(offsets, cond, "inner")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_bucket", "_local", "_offset", "_kb", *[f"_k{i}" for i in range(len(keys))]
-    )
+        bucket_order = coarse_col.desc_nulls_last() if coarse_nulls_last else coarse_col.desc_nulls_first()
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*[F.col("_bucket")[k] for k in keys]).orderBy(bucket_order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return numbered.join(offsets, "_bucket").withColumn(
+        name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_bucket", "_local", "_offset")

@@ -48,6 +48,17 @@ def test_position_within_matches_row_number(spark):
     assert got == want
 
 
+def test_position_within_numbers_null_keys_and_repeated_rows(spark):
+    t = dt.datetime(2026, 1, 1, 9, 30)
+    rows = [(None, "a", 1, None), (None, "a", 2, t), (None, None, 3, t), (1, "a", 4, t), (1, None, 5, None),
+            (1, None, 6, t + dt.timedelta(hours=2)), (1, None, 7, t), (1, None, 7, t)]
+    df = spark.createDataFrame(rows, "chat bigint, room string, id bigint, t timestamp_ntz")
+    got = position_within(df, ["chat", "room"], [F.col("t").asc_nulls_last(), F.col("id")], F.date_trunc("hour", "t"))
+    assert got.columns == ["chat", "room", "id", "t", "position"]
+    assert sorted((r["id"], r["position"]) for r in got.collect()) == [
+        (1, 2), (2, 1), (3, 1), (4, 1), (5, 4), (6, 3), (7, 1), (7, 2)]
+
+
 def test_max_before_matches_running_max(spark):
     rng = random.Random(11)
     rows = [(i, rng.choice([None, rng.randint(0, 1000)])) for i in range(300)]

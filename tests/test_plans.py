@@ -2,6 +2,9 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from lumenflow.operators.positions import position_within
 from lumenflow.plans import activity, chat, customers, quality, sales, warehouse
 
 
@@ -9,6 +12,25 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffles_of(df, column: str) -> int:
+    """How many shuffles move the column when no join side is small enough to broadcast."""
+    spark = df.sparkSession
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def members(seq):
+        return [seq.apply(i) for i in range(seq.size())]
+
+    def count(node) -> int:
+        moved = node.nodeName() == "Exchange" and column in [a.name() for a in members(node.output())]
+        return moved + sum(count(child) for child in members(node.children()))
+
+    try:
+        return count(df.select("*")._jdf.queryExecution().executedPlan().initialPlan())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 JOBS = [
     sales.sales_by_category, sales.customer_purchase_frequency, warehouse.customer_360, warehouse.sales_trend,
     warehouse.product_performance, customers.customer_staging, customers.customer_dim_upsert,
@@ -41,6 +63,13 @@ def test_summaries_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<transaction_id:string,line_total:decimal(18,2)>" in plan
 
 
+def test_numbering_moves_rows_once(spark, sf0001):
+    messages = spark.read.parquet(f"{sf0001}/chat_messages.parquet")
+    numbered = position_within(messages, ["chat_id"], [F.col("created_at").asc_nulls_last(), F.col("id")],
+                               F.date_trunc("hour", "created_at"))
+    assert _shuffles_of(numbered, "content") == 1
+
+
 TZ_JOBS = [activity.active_users_by_window, activity.raw_event_sink, chat.chat_labels, customers.crm_contacts_since,
            sales.sales_by_date, activity.event_type_counters]
 
