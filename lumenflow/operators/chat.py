message_history: join receipt counts before sender profiles

Symptom: message_history moved the sender's names and avatar address with every message through two more shuffles after their join.
Evidence: Over 200,000 messages the shuffle for the receipt counts wrote 23 MB, of which 15 MB are the messages themselves and the rest profiles.
Fix: The counts, one number for each message, are joined first and the profiles after them. Positions still count repeated accounts as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 260 -> 238 s, shuffle 1.05 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 132 MB; at 6 GB of input CPU 578 -> 504 s, shuffle 6.52 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 253 -> 369 MB; with hot keys, at 1 GB of input CPU 234 -> 238 s, shuffle 1.01 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 159 -> 151 MB.

@@ -200,9 +200,10 @@ def message_history(messages: DataFrame, accounts: DataFrame, receipts: DataFram
         F.col("avatar").alias("sender_avatar"),
     )
     counts = receipt_counts(receipts).withColumnRenamed("message_id", "id")
-    rows = messages.join(senders, "sender_id", "left").join(counts, "id", "left").withColumn(
+    # The counts come first: their shuffle then carries no profiles.
+    rows = messages.join(counts, "id", "left").withColumn(
         "read_count", F.coalesce("read_count", F.lit(0)).cast("int")
-    )
+    ).join(senders, "sender_id", "left")
     ranked = position_within(
         rows, ["chat_id"], [F.col("created_at").asc_nulls_last(), F.col("id").asc()],
         F.date_trunc("hour", "created_at"),

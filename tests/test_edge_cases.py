@@ -71,6 +71,19 @@ def test_same_receipt_twice_keeps_first_time(spark):
     assert sorted(again.collect()) == sorted(receipts.collect())
 
 
+def test_history_keeps_unknown_senders_and_counts_repeated_rows(spark):
+    accounts, _, _, messages = _chat_world(spark)
+    # made-up rows for the test: a message without sender or time, one of an unknown sender, one stored twice
+    more = spark.createDataFrame([(300, None, None, None, None, T), (301, "?", 42, None, T, T), (100, "hi", 2, 10, T, T)], MESSAGES)
+    messages = messages.unionByName(more)
+    accounts = accounts.unionByName(accounts.where("id = 3"))
+    requests = _requests(spark, [(1, "mark_read", 3, None, {"messageId": 100, "userId": 3})])
+    history = chat_ops.message_history(messages, accounts, chat_ops.record_receipts(messages, accounts, requests))
+    got = sorted((r["id"], r["sender_username"], r["read_count"], r["seen"], r["position"]) for r in history.collect())
+    assert got == [(100, "bob", 2, True, 1), (100, "bob", 2, True, 2), (101, "kara", 1, False, 3), (200, "bob", 1, False, 1),
+                   (201, "cy", 1, False, 2), (201, "cy", 1, False, 3), (300, None, 1, False, 2), (301, None, 1, False, 1)]
+
+
 def test_named_group_matches_on_name_only(spark):
     accounts, chats, members, messages = _chat_world(spark)
     hits = {(r[0], r[1]) for r in chat_ops.search_chats(chats, members, accounts, "ka").collect()}

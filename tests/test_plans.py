@@ -70,6 +70,10 @@ def test_numbering_moves_rows_once(spark, sf0001):
     assert _shuffles_of(numbered, "content") == 1
 
 
+def test_message_history_moves_profiles_once_after_their_join(spark, sf0001):
+    assert _shuffles_of(chat.message_history(spark, sf0001), "sender_avatar") == 2  # for the join, then for the position
+
+
 TZ_JOBS = [activity.active_users_by_window, activity.raw_event_sink, chat.chat_labels, customers.crm_contacts_since,
            sales.sales_by_date, activity.event_type_counters]
 
