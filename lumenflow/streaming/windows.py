@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +94,9 @@ def update_windows(batch: DataFrame, batch_id: int, out_root: str, delay_minutes
     """Count one micro-batch and append the windows that it closes to the window tables.
 
     A window is closed once the watermark of its branch has passed its end; no
-    later event can be on time for it, so it is written once. Batches must
-    follow each other in broker order; inside a batch any order will do.
+    later event can be on time for it, so it is written once, and only the
+    counts of open windows are left for the next batch. Batches must follow
+    each other in broker order; inside a batch any order will do.
     """
     spark = batch.sparkSession
     delay = F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
@@ -112,16 +114,23 @@ def update_windows(batch: DataFrame, batch_id: int, out_root: str, delay_minutes
         if top is not None:
             passed |= (F.col("branch") == branch) & (F.col("window_end") <= ntz_literal(top) - delay)
     after = f"{held}/{batch_id % 2}"
-    counts.withColumn("closed", passed).write.mode("overwrite").partitionBy("closed").parquet(f"{after}/counts")
-    tops = spark.createDataFrame(list(greatest.items()), "branch string, greatest timestamp_ntz")
-    tops.coalesce(1).write.mode("overwrite").parquet(f"{after}/greatest")
-
-    closed = spark.read.schema(COUNTS).parquet(f"{after}/counts").where("closed")
-    for table in WINDOW_TABLES:
-        rows = window_rows(closed, table).withColumns(
-            {"processed_at": utc_wall(F.current_timestamp()), "batch_id": F.lit(batch_id)})
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{out_root}/events/{table}"))
+    # On disk, since there can be nearly as many counts as events in the batch.
+    counts = counts.withColumn("closed", passed).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Few windows are open; rebalanced, their counts fill few files.
+        still_open = counts.where(~F.col("closed")).hint("rebalance")
+        still_open.write.mode("overwrite").partitionBy("closed").parquet(f"{after}/counts")
+        tops = spark.createDataFrame(list(greatest.items()), "branch string, greatest timestamp_ntz")
+        tops.coalesce(1).write.mode("overwrite").parquet(f"{after}/greatest")
+
+        closed = counts.where("closed")
+        for table in WINDOW_TABLES:
+            rows = window_rows(closed, table).withColumns(
+                {"processed_at": utc_wall(F.current_timestamp()), "batch_id": F.lit(batch_id)})
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+             .parquet(f"{out_root}/events/{table}"))
+    finally:
+        counts.unpersist()
 
 
 def read_windows(spark: SparkSession, out_root: str, table: str) -> DataFrame:

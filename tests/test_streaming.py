@@ -127,6 +127,22 @@ def test_windows_of_a_backlog_read_at_once_match_batch(spark, sf0001, scratch):
     assert_windows_match_batch(spark, out, valid)
 
 
+def test_counts_of_a_batch_are_stored_once_and_kept_for_open_windows(spark, sf0001, scratch, monkeypatch):
+    out = os.path.join(scratch, "stream_counts")
+    plans, window_rows = [], windows.window_rows
+
+    def recorded(closed, table):
+        plans.append(closed._jdf.queryExecution().executedPlan().toString())
+        return window_rows(closed, table)
+
+    monkeypatch.setattr(windows, "window_rows", recorded)
+    valid = broker.valid_events(broker.parse_events(spark.read.parquet(f"{sf0001}/activity_messages.parquet")))
+    windows.update_windows(valid, 0, out)
+    assert len(plans) == len(windows.WINDOW_TABLES) and all("InMemoryTableScan" in plan for plan in plans)
+    kept = spark.read.schema(windows.COUNTS).parquet(f"{out}/live/open_windows/0/counts")
+    assert not kept.isEmpty() and kept.where("closed").isEmpty()
+
+
 def _land(spark, folder, name, times, start_offset):
     """Write one landed broker file of page views at the given event times (made up for the test)."""
     import json as js
