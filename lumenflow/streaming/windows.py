@@ -58,6 +58,10 @@ def count_batch(batch: DataFrame, carried: dict[str, datetime | None], delay: Co
     rows = rows.withColumns({f"_time_{t}": F.when(F.col("event_type") == t, F.col("time")) for t in TYPE_KEYS})
     rows = rows.withColumn(f"_time_{ALL}", F.col("time"))
     branches = [ALL, *TYPE_KEYS]
+    # Cached for the greatest times and the sort, which releases the rows.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    tops = rows.agg(*[F.max(f"_time_{b}").alias(b) for b in branches]).first().asDict()
+    greatest = {b: max((t for t in (tops[b], carried.get(b)) if t is not None), default=None) for b in branches}
     marked = maxima_before(rows, {f"_seen_{b}": f"_time_{b}" for b in branches}, [F.col(c) for c in BROKER_ORDER])
 
     def seen(branch: str) -> Column:
@@ -77,8 +81,6 @@ def count_batch(batch: DataFrame, carried: dict[str, datetime | None], delay: Co
         .agg(F.count(F.lit(1)).alias("events"))
         .select("branch", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "key", "user_id", "events")
     )
-    tops = marked.agg(*[F.max(f"_time_{b}").alias(b) for b in branches]).first().asDict()
-    greatest = {b: max((t for t in (tops[b], carried.get(b)) if t is not None), default=None) for b in branches}
     return counts, greatest
 
 

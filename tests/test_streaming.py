@@ -143,6 +143,25 @@ def test_counts_of_a_batch_are_stored_once_and_kept_for_open_windows(spark, sf00
     assert not kept.isEmpty() and kept.where("closed").isEmpty()
 
 
+def test_greatest_times_need_no_running_maxima(spark, monkeypatch):
+    """They come from the batch itself, so the maxima are worked out once, for the counts."""
+    maxima_before = windows.maxima_before
+    monkeypatch.setattr(windows, "maxima_before", lambda rows, values, order: maxima_before(rows, values, order).drop(*values.values()))
+    t = dt.datetime(2026, 2, 28, 10, 0)
+    # made-up events: the latest page view comes first, a later one has no time, and one comes too late
+    rows = [(t, 0, 0, t + dt.timedelta(minutes=30), "u", "page_view", "/a", None), (t, 0, 1, None, "u", "page_view", "/a", None),
+            (t, 0, 2, t, "v", "page_view", "/a", None), (t, 0, 3, t + dt.timedelta(minutes=40), "v", "login", None, None)]
+    batch = spark.createDataFrame(rows, "broker_time timestamp_ntz, partition int, offset bigint, time timestamp_ntz, "
+                                        "user_id string, event_type string, page string, product_id string")
+    batch = batch.withColumn("timestamp", F.col("time").cast("timestamp")).drop("time")
+    carried = {"product_view": t}
+    counts, greatest = windows.count_batch(batch, carried, F.expr("INTERVAL 10 MINUTES"), "5 minutes")
+    assert greatest == {"all": t + dt.timedelta(minutes=40), "page_view": t + dt.timedelta(minutes=30), "product_view": t,
+                        "add_to_cart": None}
+    assert sorted((r["branch"], r["key"], r["events"]) for r in counts.collect()) == [
+        ("all", "login", 1), ("all", "page_view", 1), ("page_view", "/a", 1)]
+
+
 def _land(spark, folder, name, times, start_offset):
     """Write one landed broker file of page views at the given event times (made up for the test)."""
     import json as js
